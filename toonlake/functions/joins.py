@@ -1,0 +1,14 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side broadcast on purpose; anything bigger is left to a shuffle join (and AQE).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting it; above ``max_rows`` it is returned as is."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
