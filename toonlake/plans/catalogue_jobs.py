@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toonlake.functions.keys import dense_rank_keys
-from toonlake.operators import cleaning, marts, measures, nested, quality
+from toonlake.operators import cleaning, explore, marts, measures, nested, quality
 from toonlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from toonlake.sources.tables import read_table
 
@@ -214,3 +214,58 @@ def surrogate_keys(spark, folder):
     return dense_rank_keys(ratings, ["user_id"], "user_key")
 
 
+
+
+def search_titles(spark, folder, q: str = "ka no", limit: int = 10):
+    return explore.search_titles(dim_anime(spark, folder), q, limit)
+
+
+def lookup_titles(spark, folder, ids: DataFrame):
+    return explore.lookup_titles(read_table(spark, folder, "anime_titles"), ids)
+
+
+def lookup_recommendations(spark, folder, n: int = 10):
+    return explore.lookup_recommendations(read_table(spark, folder, "published_similarity"), dim_anime(spark, folder), n)
+
+
+def enrich_recommendations(spark, folder, top_n: int = 10):
+    return explore.enrich_recommendations(
+        read_table(spark, folder, "published_similarity"), read_table(spark, folder, "anime_titles"), top_n
+    )
+
+
+def paginate_titles(spark, folder, limit: int = 100, offset: int = 100):
+    return explore.paginate(dim_anime(spark, folder).select("anime_key", "mal_id", "title"), "anime_key", limit, offset)
+
+
+def recent_syncs(spark, folder, n: int = 10):
+    return explore.recent_syncs(read_table(spark, folder, "sync_log"), n)
+
+
+# A question an analyst asks of the registered tables: the size of each, and how many
+# titles the latest successful sync of each entity covered.
+ADHOC_EXAMPLE = """
+SELECT t.table_name, t.row_count, s.entity, s.last_mal_id
+FROM (
+    SELECT 'anime_titles' AS table_name, COUNT(*) AS row_count FROM anime_titles
+    UNION ALL SELECT 'anime_ratings', COUNT(*) FROM anime_ratings
+    UNION ALL SELECT 'sync_log', COUNT(*) FROM sync_log
+    UNION ALL SELECT 'published_similarity', COUNT(*) FROM published_similarity
+) t
+LEFT JOIN (
+    SELECT entity, max_by(last_mal_id, id) AS last_mal_id FROM sync_log WHERE status = 'success' GROUP BY entity
+) s ON t.table_name = 'sync_log'
+"""
+
+
+def adhoc_sql(spark, folder, sql: str = ADHOC_EXAMPLE):
+    names = ["anime_titles", "anime_ratings", "sync_log", "published_similarity"]
+    return explore.adhoc_sql(spark, {n: read_table(spark, folder, n) for n in names}, sql)
+
+
+def build_warehouse(spark, folder, out_root: str | None = None):
+    """Rebuild the star schema and marts in one run and return the data-check report."""
+    from toonlake.plans.warehouse import build_warehouse as build
+    from toonlake.session import run_folder
+
+    return build(warehouse(spark, folder), out_root or run_folder(spark, "warehouse"))

@@ -103,3 +103,34 @@ def mart(w: Warehouse, name: str) -> DataFrame:
     if name == "agg_genre_cooccurrence":
         return marts.genre_cooccurrence(w.bridge_anime_genre, w.dim_genre)
     raise KeyError(name)
+
+
+BUILD_ORDER = (
+    "stg_anime", "stg_ratings", "dim_anime", "dim_genre", "dim_studio", "dim_user", "bridge_anime_genre",
+    "bridge_anime_studio", "fact_user_ratings", "fact_anime_stats", "agg_anime_scorecard",
+)
+
+
+def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
+    """Rebuild every table under ``out_root`` (each replaced), then run the data checks.
+
+    Each table is written and read back before the tables that depend on it are built, so
+    later stages start from stored data instead of recomputing the lineage. Returns the
+    quality report, also written as ``quality_report``.
+    """
+    from toonlake.operators.quality import quality_report
+    from toonlake.operators.star import calendar
+
+    spark = w.titles.sparkSession
+    root = out_root.rstrip("/")
+
+    def store(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    for name in BUILD_ORDER:
+        w.__dict__[name] = store(name, w.table(name))
+    for name in MART_TABLES:
+        store(name, mart(w, name))
+    store("dim_date", calendar(spark))
+    return store("quality_report", quality_report(w.table))
