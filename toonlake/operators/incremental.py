@@ -103,9 +103,12 @@ def refresh_snapshot_audit(sync_log: DataFrame, titles_dim: DataFrame, ratings_f
 
 
 def dedupe_stats_snapshots(stats: DataFrame) -> DataFrame:
-    """One row per title and day: the latest fetch, then more members, then more votes."""
+    """One row per title and day: the latest fetch, then more members, then more votes; rows still
+    tied prefer known values (rank, popularity, score, favorites), so the choice is deterministic."""
     w = Window.partitionBy("mal_id", "snapshot_date").orderBy(
-        F.col("fetched_at").desc(), F.col("members").desc_nulls_last(), F.col("scored_by").desc_nulls_last()
+        F.col("fetched_at").desc(), F.col("members").desc_nulls_last(), F.col("scored_by").desc_nulls_last(),
+        F.col("rank").desc_nulls_last(), F.col("popularity").desc_nulls_last(), F.col("score").desc_nulls_last(),
+        F.col("favorites").desc_nulls_last(),
     )
     return stats.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
