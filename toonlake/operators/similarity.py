@@ -88,14 +88,16 @@ def sparse_rows(vectors: DataFrame, items: DataFrame | None = None, id_col: str
     return rows, int(dim)
 
 
-def dense_rows(vectors: DataFrame, id_col: str, vec_col: str) -> tuple[DataFrame, int]:
+def dense_rows(vectors: DataFrame, id_col: str, vec_col: str, dim: int | None = None) -> tuple[DataFrame, int]:
     """Dense vectors (e.g. learned factors) as unit-length ``idx``/``val`` rows."""
-    dim = len(vectors.select(vec_col).first()[0])
+    if dim is None:
+        dim = len(vectors.select(vec_col).first()[0])
     norm = F.sqrt(F.aggregate(F.col(vec_col), F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    unit = F.transform(F.col(vec_col), lambda x: F.try_divide(x.cast("double"), norm))
-    rows = vectors.select(
+    with_norm = vectors.select(id_col, vec_col, norm.alias("_norm"))
+    unit = F.transform(F.col(vec_col), lambda x: x.cast("double") / F.col("_norm"))
+    rows = with_norm.select(
         id_col, F.sequence(F.lit(0), F.lit(dim - 1)).alias("idx"),
-        F.when(norm > 0, unit).otherwise(F.array_repeat(F.lit(0.0), dim)).alias("val"),
+        F.when(F.col("_norm") > 0, unit).otherwise(F.array_repeat(F.lit(0.0), dim)).alias("val"),
     )
     return rows, dim
 
@@ -111,18 +113,15 @@ def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str):
         return m
 
     def best(sim: np.ndarray, row_ids: np.ndarray, col_ids: np.ndarray, out: list) -> None:
-        if sim.shape[1] == 0:
+        if sim.shape[1] == 0 or sim.shape[0] == 0:
             return
         ranked = np.argsort(-np.round(sim, 9), axis=1, kind="stable")[:, :keep]
-        for i in range(sim.shape[0]):
-            cols = ranked[i]
-            vals = sim[i, cols]
-            if not include_zero:
-                cols, vals = cols[vals > 0], vals[vals > 0]
-            cols = cols[np.isfinite(vals)]
-            vals = vals[np.isfinite(vals)]
-            if len(cols):
-                out.append(pd.DataFrame({"a": row_ids[i], "b": col_ids[cols], "cos": vals}))
+        vals = np.take_along_axis(sim, ranked, axis=1)
+        rows = np.repeat(row_ids, ranked.shape[1])
+        cols = col_ids[ranked.ravel()]
+        vals = vals.ravel()
+        ok = np.isfinite(vals) if include_zero else np.isfinite(vals) & (vals > 0)
+        out.append(pd.DataFrame({"a": rows[ok], "b": cols[ok], "cos": vals[ok]}))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = int(pdf["lo"].iloc[0]), int(pdf["hi"].iloc[0])
@@ -154,6 +153,7 @@ def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: st
     never appear. With ``include_zero`` a zero dot product still qualifies, so each list fills
     to ``k`` when there are enough rows; otherwise only positive values do.
     """
+    rows = rows.checkpoint()
     n = rows.agg(F.count(F.lit(1))).first()[0]
     blocks = max(1, math.ceil(n / block_size))
     tagged = rows.withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int"))
@@ -180,36 +180,59 @@ def content_similarity_topk(vectors: DataFrame, k: int = 50) -> DataFrame:
 
 
 def pair_cosine(pairs: DataFrame, vectors: DataFrame, a: str = "anime_id", b: str = "recommended_anime_id") -> DataFrame:
-    """Exact content cosine of given pairs (0 when they share no term): the term join is limited
-    to the requested pairs."""
-    va = vectors.select(F.col("mal_id").alias(a), "term", F.col("weight").alias("_wa"))
-    vb = vectors.select(F.col("mal_id").alias(b), "term", F.col("weight").alias("_wb"))
-    dots = pairs.select(a, b).distinct().join(va, a).join(vb, [b, "term"]).groupBy(a, b).agg(
-        F.sum(F.col("_wa") * F.col("_wb")).alias("content")
-    )
-    return pairs.join(dots, [a, b], "left").withColumn("content", F.coalesce("content", F.lit(0.0)))
+    """Exact content cosine of given pairs (0 when they share no term or lack vectors).
+
+    Each pair meets the sparse rows of its two titles and the dot product is taken on Arrow
+    batches with NumPy, so the work is one pass over the pairs rather than a join per term.
+    """
+    rows, _ = sparse_rows(vectors)
+    ra = rows.select(F.col("mal_id").alias(a), F.col("idx").alias("_ia"), F.col("val").alias("_va"))
+    rb = rows.select(F.col("mal_id").alias(b), F.col("idx").alias("_ib"), F.col("val").alias("_vb"))
+    joined = pairs.join(ra, a, "left").join(rb, b, "left")
+    out_cols = pairs.columns
+
+    def dots(batches):
+        for pdf in batches:
+            values = np.zeros(len(pdf))
+            for i, (ia, va, ib, vb) in enumerate(zip(pdf["_ia"], pdf["_va"], pdf["_ib"], pdf["_vb"])):
+                if ia is None or ib is None or len(ia) == 0 or len(ib) == 0:
+                    continue
+                _, pa, pb = np.intersect1d(ia, ib, assume_unique=True, return_indices=True)
+                values[i] = float(np.dot(np.asarray(va)[pa], np.asarray(vb)[pb]))
+            out = pdf[out_cols].copy()
+            out["content"] = values
+            yield out
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pairs.schema.fields) + ", content double"
+    return joined.mapInPandas(dots, schema)
 
 
 def random_projection(vectors: DataFrame, dims: int, seed: int = 7) -> tuple[DataFrame, int]:
-    """Sparse TF-IDF rows projected onto ``dims`` random Gaussian directions (unit length).
+    """TF-IDF rows projected onto ``dims`` random Gaussian directions, as unit-length rows.
 
-    The projection matrix is generated per term from a hash of the term, so no matrix is
-    materialised or broadcast: each (title, term, weight) row expands to ``dims`` products.
+    The projection matrix (vocabulary x ``dims``) is regenerated from ``seed`` inside every task,
+    so it is never shipped; its size is bounded by the vocabulary, not by the number of titles.
+    Each Arrow batch of sparse rows is multiplied by it with NumPy.
     """
-    d = F.sequence(F.lit(0), F.lit(dims - 1))
-    # Box-Muller from two hash-derived uniforms gives a standard normal per (term, dimension).
-    u1 = F.transform(d, lambda j: (F.pmod(F.xxhash64(F.col("term"), j, F.lit(seed)), F.lit(1 << 30)) + 1) / float(1 << 30))
-    u2 = F.transform(d, lambda j: F.pmod(F.xxhash64(F.col("term"), j, F.lit(seed + 1)), F.lit(1 << 30)) / float(1 << 30))
-    gauss = F.zip_with(u1, u2, lambda a, b: F.sqrt(-2 * F.log(a)) * F.cos(2 * math.pi * b))
-    contrib = vectors.select("mal_id", F.transform(gauss, lambda g: g * F.col("weight")).alias("_c"))
-    summed = contrib.select("mal_id", F.posexplode("_c").alias("j", "x")).groupBy("mal_id", "j").agg(
-        F.sum("x").alias("x")
-    ).groupBy("mal_id").agg(F.array_sort(F.collect_list(F.struct("j", "x"))).alias("_v"))
-    projected = summed.select("mal_id", F.col("_v.x").alias("vec"))
-    return dense_rows(projected, "mal_id", "vec")
-
-
-def approx_content_neighbours(vectors: DataFrame, k: int = 10, dims: int = 256, candidates: int = 40) -> DataFrame:
+    rows, dim = sparse_rows(vectors)
+
+    def project(batches):
+        basis = np.random.default_rng(seed).standard_normal((dim, dims))
+        for pdf in batches:
+            dense = np.zeros((len(pdf), dim))
+            for i, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
+                if len(idx):
+                    dense[i, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
+            out = dense @ basis
+            norms = np.linalg.norm(out, axis=1, keepdims=True)
+            out = np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
+            yield pd.DataFrame({"mal_id": pdf["mal_id"].to_numpy(), "vec": list(out)})
+
+    projected = rows.mapInPandas(project, "mal_id long, vec array<double>")
+    return dense_rows(projected, "mal_id", "vec", dims)
+
+
+def approx_content_neighbours(vectors: DataFrame, k: int = 10, dims: int = 1024, candidates: int = 100) -> DataFrame:
     """Approximate top-``k`` content neighbours: candidates from cosine in a random ``dims``-dim
     projection (cost grows with ``dims``, not the vocabulary), re-scored exactly on TF-IDF.
 

@@ -31,12 +31,17 @@ def tfidf_vectors(spark, folder):
     return similarity.tfidf_vectors(similarity.content_text(_titles(spark, folder)))
 
 
+def _vectors(spark, folder) -> DataFrame:
+    """The TF-IDF vectors computed once and pinned, for jobs that read them several times."""
+    return tfidf_vectors(spark, folder).checkpoint()
+
+
 def content_similarity_topk(spark, folder, k: int = 50):
-    return similarity.content_similarity_topk(tfidf_vectors(spark, folder), k)
+    return similarity.content_similarity_topk(_vectors(spark, folder), k)
 
 
 def approx_content_neighbours(spark, folder, k: int = 10):
-    return similarity.approx_content_neighbours(tfidf_vectors(spark, folder), k)
+    return similarity.approx_content_neighbours(_vectors(spark, folder), k)
 
 
 def genre_score_similarity(spark, folder, k: int = 50):
@@ -63,7 +68,7 @@ def train_als(spark, folder, save_to: str | None = None):
 
 
 def recommend_similar(spark, folder, n: int = 10):
-    vectors = tfidf_vectors(spark, folder)
+    vectors = _vectors(spark, folder)
     items = _valid(spark, folder).select("anime_id").distinct()
     return recommend.recommend_similar(vectors, _titles(spark, folder), items, n)
 
@@ -77,7 +82,7 @@ def _candidates(spark, folder, ratings: DataFrame | None = None) -> DataFrame:
     valid = _valid(spark, folder) if ratings is None else ratings
     matrix = als.interaction_matrix(valid).checkpoint()
     factors = fit_factors(matrix).checkpoint()
-    cands = recommend.hybrid_candidates(tfidf_vectors(spark, folder), factors, recommend.rating_counts(valid))
+    cands = recommend.hybrid_candidates(_vectors(spark, folder), factors, recommend.rating_counts(valid))
     return cands.checkpoint()
 
 
