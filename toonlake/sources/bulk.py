@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 TITLE_REQUIRED = ("mal_id", "title")
 RATING_REQUIRED = ("user_id", "anime_id", "rating")
+# Stands for a missing value while parsing; a control character that text fields never hold.
+NULL_MARKER = "\u0000"
 
 
 def require_columns(df: DataFrame, required) -> DataFrame:
@@ -22,7 +24,9 @@ def read_header_csv(spark: SparkSession, path: str, multiline: bool) -> DataFram
     """A header CSV with RFC 4180 quoting; columns are matched by name and kept as text.
 
     ``multiline`` allows quoted line breaks (synopses) at the cost of reading each file whole;
-    without it Spark splits large files across tasks.
+    without it Spark splits large files across tasks. An unquoted empty field is a missing value
+    and a quoted one (``""``) an empty string: the parser reports unquoted empties as the
+    ``nullValue`` marker, so the marker must not be the empty string itself.
     """
     try:
         return (
@@ -30,6 +34,7 @@ def read_header_csv(spark: SparkSession, path: str, multiline: bool) -> DataFram
             .option("multiLine", multiline)
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
+            .option("nullValue", NULL_MARKER)
             .csv(path)
         )
     except AnalysisException as err:

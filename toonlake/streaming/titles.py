@@ -9,7 +9,6 @@ starting catalogue. Versions are named by batch id, so a replay after a restart
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from toonlake.sources.api import latest_records, normalize_records, title_documents, unparseable_responses, upsert_titles
 from toonlake.sources.versioned import VersionedTable
@@ -26,9 +25,7 @@ def start_titles_stream(spark: SparkSession, responses_dir: str, schema, catalog
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if published.has_version(batch_id):
             return
-        unparseable_responses(batch).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(f"{root}/quarantine")
+        unparseable_responses(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
         fresh = normalize_records(title_documents(batch))
         previous = records.current()
         combined = fresh if previous is None else previous.unionByName(fresh)
