@@ -137,10 +137,10 @@ def test_snapshot_append_is_idempotent(spark, sf001, tmp_path):
     stats = incremental.dedupe_stats_snapshots(spark.read.parquet(f"{sf001}/stats_snapshots.parquet"))
     day = F.lit("2026-07-01").cast("date")
     path = str(tmp_path / "history")
-    stats.filter(F.col("snapshot_date") < day).write.partitionBy("snapshot_date").parquet(path)
+    incremental.append_snapshot(stats.filter(F.col("snapshot_date") < day), path)
     snap = stats.filter(F.col("snapshot_date") == day)
     incremental.append_snapshot(snap, path)
     incremental.append_snapshot(snap, path)
-    got = spark.read.parquet(path).select(*incremental.STATS_COLUMNS)
+    got = incremental.read_history(spark, path).select(*incremental.STATS_COLUMNS)
     want = stats.filter(F.col("snapshot_date") <= day)
     assert sorted(got.collect()) == sorted(want.collect())

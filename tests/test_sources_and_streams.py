@@ -102,4 +102,5 @@ def test_titles_stream_equals_batch_upsert(spark, sf001, tmp_path):
     got = VersionedTable(spark, f"{root}/catalogue").current()
     want = api.upsert_titles(catalogue, api.normalize_records(api.title_documents(responses)))
     assert sorted(got.collect()) == sorted(want.collect())
-    assert spark.read.parquet(f"{root}/quarantine").count() == api.unparseable_responses(responses).count()
+    set_aside = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/quarantine")
+    assert set_aside.select("response_id").distinct().count() == api.unparseable_responses(responses).count()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from toonlake.functions.keys import rank_rows
 from toonlake.operators.star import as_timestamp, date_key
+from toonlake.sources.versioned import PartitionedHistory
 
 SYNC_LOG_SCHEMA = (
     "id bigint, entity string, last_synced_at timestamp, last_mal_id bigint, records_synced int, "
@@ -114,11 +115,13 @@ def dedupe_stats_snapshots(stats: DataFrame) -> DataFrame:
 
 
 def append_snapshot(snapshot: DataFrame, history_dir: str) -> None:
-    """Write one day's snapshot into the history partitioned by ``snapshot_date``, replacing only
-    the days present in ``snapshot``; writing the same day twice leaves one copy."""
-    snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "snapshot_date"
-    ).parquet(history_dir)
+    """Add one day's snapshot to the history kept per ``snapshot_date``, replacing only the days
+    present in ``snapshot``; writing the same day twice leaves one copy."""
+    PartitionedHistory(snapshot.sparkSession, history_dir, "snapshot_date").write_partitions(snapshot)
+
+
+def read_history(spark, history_dir: str) -> DataFrame | None:
+    return PartitionedHistory(spark, history_dir, "snapshot_date").read()
 
 
 STATS_COLUMNS = ["mal_id", "snapshot_date", "score", "scored_by", "rank", "popularity", "members", "favorites",

@@ -20,13 +20,15 @@ from toonlake.streaming.titles import start_titles_stream
 
 
 def write_flattened(titles: DataFrame, silver_dir: str) -> DataFrame:
-    """Write the silver metadata, genre and studio datasets (replacing earlier output) and return
-    the metadata as written. Empty input is refused."""
+    """Publish new versions of the silver metadata, genre and studio datasets (replacing the
+    earlier ones for readers) and return the metadata as written. Empty input is refused."""
     cleaning.require_rows(titles, "flatten_metadata")
-    nested.project_metadata(titles).write.mode("overwrite").parquet(f"{silver_dir}/anime_metadata")
-    nested.explode_genres(titles).write.mode("overwrite").parquet(f"{silver_dir}/anime_genres")
-    nested.explode_studios(titles).write.mode("overwrite").parquet(f"{silver_dir}/anime_studios")
-    return titles.sparkSession.read.parquet(f"{silver_dir}/anime_metadata")
+    spark = titles.sparkSession
+    VersionedTable(spark, f"{silver_dir}/anime_genres").publish(nested.explode_genres(titles))
+    VersionedTable(spark, f"{silver_dir}/anime_studios").publish(nested.explode_studios(titles))
+    metadata = VersionedTable(spark, f"{silver_dir}/anime_metadata")
+    metadata.publish(nested.project_metadata(titles))
+    return metadata.current()
 
 
 def flatten_metadata(spark: SparkSession, folder: str, silver_dir: str | None = None) -> DataFrame:
@@ -35,10 +37,11 @@ def flatten_metadata(spark: SparkSession, folder: str, silver_dir: str | None =
 
 
 def write_clean_ratings(ratings: DataFrame, silver_dir: str) -> DataFrame:
-    """Write the silver ratings dataset, replacing it, and return it as written."""
+    """Publish a new version of the silver ratings dataset and return it as written."""
     cleaning.require_rows(ratings, "clean_ratings")
-    cleaning.clean_ratings(ratings).write.mode("overwrite").parquet(f"{silver_dir}/anime_ratings")
-    return ratings.sparkSession.read.parquet(f"{silver_dir}/anime_ratings")
+    table = VersionedTable(ratings.sparkSession, f"{silver_dir}/anime_ratings")
+    table.publish(cleaning.clean_ratings(ratings))
+    return table.current()
 
 
 def clean_ratings(spark: SparkSession, folder: str, silver_dir: str | None = None) -> DataFrame:
@@ -48,7 +51,7 @@ def clean_ratings(spark: SparkSession, folder: str, silver_dir: str | None = Non
 def read_api_payloads(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> DataFrame:
     """Title documents of the saved responses; unparseable bodies are written aside."""
     responses = read_table(spark, folder, "api_responses")
-    api.unparseable_responses(responses).write.mode("overwrite").parquet(
+    api.unparseable_responses(responses).write.parquet(
         quarantine_dir or run_folder(spark, "api-quarantine")
     )
     return api.read_api_payloads(responses)
@@ -109,7 +112,7 @@ def refresh_snapshot_audit(spark: SparkSession, folder: str, root: str | None =
     restamped, row = incremental.refresh_snapshot_audit(
         read_table(spark, folder, "sync_log"), w.dim_anime, w.fact_user_ratings, w.fact_anime_stats, as_of
     )
-    restamped.write.mode("overwrite").parquet(f"{root}/fact_anime_stats")
+    VersionedTable(spark, f"{root}/fact_anime_stats").publish(restamped)
     row.write.mode("append").parquet(f"{root}/sync_log_appended")
     return spark.read.parquet(f"{root}/sync_log_appended")
 

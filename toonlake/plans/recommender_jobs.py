@@ -195,7 +195,7 @@ def model_save_load(spark, folder, root: str | None = None, n: int = 10):
     """Save the content vectors and the collaborative artefacts, reload them in a new session
     and recommend from what was loaded."""
     root = root or run_folder(spark, "models")
-    tfidf_vectors(spark, folder).write.mode("overwrite").parquet(f"{root}/content_vectors")
+    tfidf_vectors(spark, folder).write.parquet(f"{root}/content_vectors")
     matrix = als.interaction_matrix(_valid(spark, folder)).checkpoint()
     model = als.train_als(matrix, **ALS_SETTINGS)
     als.save_collaborative(model, matrix, f"{root}/collaborative")
@@ -223,7 +223,7 @@ def train_and_publish_recommendations(spark, folder, root: str | None = None, as
     model = als.train_als(matrix, **ALS_SETTINGS)
     als.save_collaborative(model, matrix, f"{root}/collaborative")
     vectors = tfidf_vectors(spark, folder).checkpoint()
-    vectors.write.mode("overwrite").parquet(f"{root}/content_vectors")
+    vectors.write.parquet(f"{root}/content_vectors")
     items = matrix.select("anime_id").distinct()
     recs50 = recommend.recommend_similar(vectors, _titles(spark, folder), items, 50).checkpoint()
     recs10 = recs50.filter(F.col("position") <= 10)

@@ -112,7 +112,8 @@ BUILD_ORDER = (
 
 
 def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
-    """Rebuild every table under ``out_root`` (each replaced), then run the data checks.
+    """Rebuild every table under ``out_root`` (each a new version of a versioned table), then run
+    the data checks.
 
     Each table is written and read back before the tables that depend on it are built, so
     later stages start from stored data instead of recomputing the lineage. Returns the
@@ -120,13 +121,15 @@ def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
     """
     from toonlake.operators.quality import quality_report
     from toonlake.operators.star import calendar
+    from toonlake.sources.versioned import VersionedTable
 
     spark = w.titles.sparkSession
     root = out_root.rstrip("/")
 
     def store(name: str, df: DataFrame) -> DataFrame:
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        return spark.read.parquet(f"{root}/{name}")
+        table = VersionedTable(spark, f"{root}/{name}")
+        table.publish(df)
+        return table.current()
 
     for name in BUILD_ORDER:
         w.__dict__[name] = store(name, w.table(name))

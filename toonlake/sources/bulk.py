@@ -44,10 +44,11 @@ def read_header_csv(spark: SparkSession, path: str, multiline: bool) -> DataFram
 
 
 def load_csv(spark: SparkSession, path: str, out_dir: str, required, chunk_size: int, multiline: bool) -> DataFrame:
-    """Validate the header, write Parquet parts of at most ``chunk_size`` rows, and return one row
-    with the number of records loaded (counted from the written files' metadata)."""
+    """Validate the header, write Parquet parts of at most ``chunk_size`` rows into the new folder
+    ``out_dir``, and return one row with the number of records loaded (counted from the written
+    files' metadata)."""
     df = require_columns(read_header_csv(spark, path, multiline), required)
-    df.write.mode("overwrite").option("maxRecordsPerFile", chunk_size).parquet(out_dir)
+    df.write.option("maxRecordsPerFile", chunk_size).parquet(out_dir)
     return spark.read.parquet(out_dir).agg(F.count(F.lit(1)).alias("rows_loaded"))
 
 

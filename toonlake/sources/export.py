@@ -19,13 +19,14 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> int:
     """Write a header CSV with RFC 4180 quoting and return the rows written (counted on the
     written files, so the figure is what a reader sees)."""
-    flatten_for_csv(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    flatten_for_csv(df).write.option("header", True).option("escape", '"').csv(path)
     spark = df.sparkSession
     return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
 
 
 def export_csv(spark: SparkSession, tables: dict[str, object], out_dir: str) -> DataFrame:
-    """Export each table (a DataFrame, or a callable building one) under its own name.
+    """Export each table (a DataFrame, or a callable building one) under its own name into
+    ``out_dir``, which must be new.
 
     A table that fails to build or write is reported with ``ok = false``; the rest still run.
     """

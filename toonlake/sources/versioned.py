@@ -1,46 +1,54 @@
 """Tables published as immutable versions on shared storage.
 
-Parquet cannot be rewritten while it is being read, so a changed table is written to a new
-``version=<n>`` folder and becomes current only when a row naming it is appended to the table's
-``_versions`` log. Readers take the highest logged version. A version that is already logged is
-never written again, which makes replays (a rerun, a restarted stream batch) harmless.
+Parquet cannot be rewritten while it is being read, and a job must never delete what it did not
+create in the same run. So every version is written once into a folder of its own, named with a
+random suffix, and becomes current only when a row naming it is appended to the table's
+``_versions`` log. Readers take the highest logged version. A logged version is never written
+again, which makes replays (a rerun, a restarted stream batch) harmless; a write that failed
+before logging leaves an unreferenced folder and nothing else.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _log(spark: SparkSession, log_path: str, **values) -> None:
+    cols = [F.lit(v).alias(k) for k, v in values.items()] + [F.current_timestamp().alias("published_at")]
+    spark.range(1).select(*cols).write.mode("append").parquet(log_path)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
 
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except AnalysisException:
-            return None
-
     def latest_version(self) -> int | None:
-        log = self._log()
-        if log is None:
-            return None
-        return log.agg(F.max("version")).first()[0]
+        log = _read_log(self.spark, self.log_path)
+        return None if log is None else log.agg(F.max("version")).first()[0]
 
     def has_version(self, version: int) -> bool:
-        log = self._log()
+        log = _read_log(self.spark, self.log_path)
         return log is not None and not log.filter(F.col("version") == version).isEmpty()
 
-    def path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
     def current(self) -> DataFrame | None:
-        v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(self.path(v))
+        log = _read_log(self.spark, self.log_path)
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc(), F.col("published_at").desc()).select("path").first()
+        return None if row is None else self.spark.read.parquet(row.path)
 
     def publish(self, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as ``version`` (default: next) and log it; a logged version is skipped."""
@@ -49,9 +57,44 @@ class VersionedTable:
             version = 0 if latest is None else latest + 1
         elif self.has_version(version):
             return version
-        df.write.mode("overwrite").parquet(self.path(version))
-        entry = self.spark.range(1).select(
-            F.lit(version).cast("long").alias("version"), F.current_timestamp().alias("published_at")
-        )
-        entry.write.mode("append").parquet(self.log_path)
+        path = f"{self.root}/version={version}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        _log(self.spark, self.log_path, version=int(version), path=path)
         return version
+
+
+class PartitionedHistory:
+    """A history table whose ``key`` partitions (e.g. days) are replaced one at a time.
+
+    Writing a partition stores it in a new folder and logs it; readers take the latest logged
+    folder of each partition, so rewriting a day replaces it without deleting anything and a
+    repeated write of the same day never doubles its rows.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.log_path = f"{self.root}/_partitions"
+
+    def write_partitions(self, df: DataFrame) -> None:
+        """Replace every partition present in ``df``, in one write job.
+
+        The rows go into a new folder split by a copy of the key (so the files keep the key
+        column itself); each partition folder is then logged. Only the partition values, one
+        per partition, come back to the driver.
+        """
+        folder = f"{self.root}/parts/{uuid.uuid4().hex[:12]}"
+        df.withColumn("_part", F.col(self.key).cast("string")).write.partitionBy("_part").parquet(folder)
+        written = self.spark.read.parquet(folder).select("_part").distinct()
+        rows = written.select(F.col("_part").alias("value"), F.concat(F.lit(f"{folder}/_part="), F.col("_part")).alias("path"),
+                              F.current_timestamp().alias("published_at"))
+        rows.write.mode("append").parquet(self.log_path)
+
+    def read(self) -> DataFrame | None:
+        log = _read_log(self.spark, self.log_path)
+        if log is None:
+            return None
+        w = Window.partitionBy("value").orderBy(F.col("published_at").desc(), F.col("path").desc())
+        paths = [r.path for r in log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("path").collect()]
+        return self.spark.read.parquet(*paths)

@@ -8,6 +8,8 @@ starting catalogue. Versions are named by batch id, so a replay after a restart
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from toonlake.sources.api import latest_records, normalize_records, title_documents, unparseable_responses, upsert_titles
@@ -25,7 +27,8 @@ def start_titles_stream(spark: SparkSession, responses_dir: str, schema, catalog
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         if published.has_version(batch_id):
             return
-        unparseable_responses(batch).write.mode("overwrite").parquet(f"{root}/quarantine/batch_id={batch_id}")
+        # a replayed batch may set its bodies aside twice; readers take distinct response ids
+        unparseable_responses(batch).write.parquet(f"{root}/quarantine/batch_id={batch_id}/{uuid.uuid4().hex[:12]}")
         fresh = normalize_records(title_documents(batch))
         previous = records.current()
         combined = fresh if previous is None else previous.unionByName(fresh)
