@@ -140,10 +140,14 @@ def bridge_anime_studio(titles_with_key: DataFrame, studios: DataFrame, list_col
 
 
 def fact_user_ratings(clean: DataFrame, users: DataFrame, titles_dim: DataFrame, as_of) -> DataFrame:
-    """Ratings at user x title grain with surrogate keys; ratings of unknown titles drop."""
+    """Ratings at user x title grain with surrogate keys; ratings of unknown titles drop.
+
+    The title side is broadcast when its size allows, since one title can carry a large share of
+    all ratings; beyond that AQE splits the skewed join partition.
+    """
     joined = (
         clean.join(users.select(F.col("mal_user_id_hash").alias("user_key_hash"), "user_key"), "user_key_hash")
-        .join(titles_dim.select(F.col("mal_id").alias("anime_id"), "anime_key"), "anime_id")
+        .join(broadcast_if_small(titles_dim.select(F.col("mal_id").alias("anime_id"), "anime_key")), "anime_id")
         .select("user_key", "anime_key", "score", "watch_status", "episodes_watched")
     )
     keyed = rank_rows(joined, ["user_key", "anime_key"], "rating_sk")
