@@ -124,3 +124,16 @@ def test_quality_report_over_the_warehouse(spark, sf001):
     by = {(r.kind, r.model, r.column_name): r for r in report}
     assert by[("custom", "dim_anime", "anime_key")].failures > 0
     assert all(r.passed for r in report if r.kind == "not_null")
+
+
+def test_jobs_refuse_empty_input(spark, tmp_path):
+    import pytest
+
+    from toonlake.plans.pipeline_jobs import write_clean_ratings, write_flattened
+
+    empty = spark.createDataFrame([], "user_id long, anime_id long, rating int, updated_at timestamp")
+    with pytest.raises(ValueError):
+        write_clean_ratings(empty, str(tmp_path / "silver"))
+    titles = spark.createDataFrame([], "mal_id long, title string")
+    with pytest.raises(ValueError):
+        write_flattened(titles, str(tmp_path / "silver2"))
