@@ -36,10 +36,13 @@ def bayesian_score(titles: DataFrame, min_votes: int = 1000, score_col: str = "m
 
 
 def anime_scorecard(titles_dim: DataFrame, min_votes: int = 1000) -> DataFrame:
-    """Every title with its Bayesian-weighted score; a null score gives a null result."""
-    return titles_dim.select(
-        *SCORECARD_COLUMNS[:-1], bayesian_score(titles_dim, min_votes).alias("bayesian_weighted_score")
-    )
+    """Every title with its Bayesian-weighted score; a null score gives a null result.
+
+    ``anime_key`` is carried when the input has it; measures that never show the key can score
+    titles without building it.
+    """
+    cols = [c for c in SCORECARD_COLUMNS[:-1] if c in titles_dim.columns]
+    return titles_dim.select(*cols, bayesian_score(titles_dim, min_votes).alias("bayesian_weighted_score"))
 
 
 def top_by(df: DataFrame, order: list[Column], n: int, cols: list[str]) -> DataFrame:

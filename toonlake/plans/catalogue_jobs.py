@@ -28,8 +28,12 @@ def scorecard(spark, folder):
     return warehouse(spark, folder).agg_anime_scorecard
 
 
+def title_scores(spark, folder):
+    return warehouse(spark, folder).title_scores
+
+
 def flagship_top_titles(spark, folder):
-    return marts.flagship_top_titles(scorecard(spark, folder))
+    return marts.flagship_top_titles(title_scores(spark, folder))
 
 
 def hidden_gems(spark, folder):
@@ -79,7 +83,7 @@ def studio_performance(spark, folder):
 
 
 def seasonal_rankings(spark, folder):
-    return marts.seasonal_rankings(scorecard(spark, folder))
+    return marts.seasonal_rankings(title_scores(spark, folder))
 
 
 def genre_cooccurrence(spark, folder):
@@ -93,11 +97,11 @@ def catalogue_kpis(spark, folder):
 
 
 def dynamic_bayesian_score(spark, folder):
-    return measures.dynamic_bayesian_score(scorecard(spark, folder), by="type")
+    return measures.dynamic_bayesian_score(title_scores(spark, folder), by="type")
 
 
 def yoy_title_growth(spark, folder):
-    return measures.yoy_title_growth(scorecard(spark, folder))
+    return measures.yoy_title_growth(title_scores(spark, folder))
 
 
 def genre_title_share(spark, folder):
@@ -106,7 +110,7 @@ def genre_title_share(spark, folder):
 
 
 def popularity_score_ratio(spark, folder):
-    return measures.popularity_score_ratio(scorecard(spark, folder), by="type")
+    return measures.popularity_score_ratio(title_scores(spark, folder), by="type")
 
 
 def format_split(spark, folder):
@@ -118,7 +122,7 @@ def score_histogram(spark, folder):
 
 
 def score_percentile_rank(spark, folder):
-    return measures.score_percentile_rank(scorecard(spark, folder))
+    return measures.score_percentile_rank(title_scores(spark, folder))
 
 
 def top_genres(spark, folder):
@@ -140,7 +144,7 @@ def studio_genre_matrix(spark, folder):
 
 
 def season_competition(spark, folder):
-    return measures.season_competition(scorecard(spark, folder))
+    return measures.season_competition(title_scores(spark, folder))
 
 
 def genre_score_volume(spark, folder):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from toonlake.operators import marts, star
 from toonlake.operators.cleaning import clean_ratings
@@ -82,6 +83,16 @@ class Warehouse:
     def agg_anime_scorecard(self) -> DataFrame:
         return marts.anime_scorecard(self.dim_anime, self.min_votes)
 
+    @cached_property
+    def title_scores(self) -> DataFrame:
+        """The scorecard without surrogate keys, for measures that never show them."""
+        titles = self.titles.select(
+            "mal_id", "title", "type", F.col("score").alias("mal_score"), "scored_by",
+            F.col("popularity").alias("popularity_rank"), "members", "season", F.col("year").alias("season_year"),
+            "status",
+        )
+        return marts.anime_scorecard(titles, self.min_votes)
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
