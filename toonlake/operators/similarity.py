@@ -273,7 +273,10 @@ def genre_score_similarity(titles: DataFrame, k: int = 50, weight_genre: float =
     by_genre = groups.select("_g", "_r", "_ids", F.explode("_g").alias("_name"))
     left = by_genre.select(F.col("_g").alias("ga"), F.col("_r").alias("ra"), "_name")
     right = by_genre.select(F.col("_g").alias("gb"), F.col("_r").alias("rb"), F.col("_ids").alias("ids_b"), "_name")
-    gp = left.join(right, "_name").select("ga", "ra", "gb", "rb", "ids_b").distinct()
+    # a pair of groups sharing several genres meets once per shared name; keep the meeting on the
+    # smallest shared name instead of de-duplicating with a shuffle
+    gp = left.join(right, "_name").filter(F.col("_name") == F.array_min(F.array_intersect("ga", "gb"))).select(
+        "ga", "ra", "gb", "rb", "ids_b")
     inter = F.size(F.array_intersect("ga", "gb"))
     union = F.size(F.array_union("ga", "gb"))
     # score * 10000 * |union| is a whole number: 4000*|inter| + 6000*|union| - 6*|ra-rb|*|union|

@@ -96,6 +96,10 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Use ``df`` (e.g. the stored copy) as table ``name`` for everything built after."""
+        self.__dict__[name] = df
+
 
 MART_TABLES = ("agg_hidden_gems", "agg_genre_trends", "agg_studio_performance", "agg_seasonal_rankings",
                "agg_genre_cooccurrence")
@@ -143,7 +147,7 @@ def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
         return table.current()
 
     for name in BUILD_ORDER:
-        w.__dict__[name] = store(name, w.table(name))
+        w.replace(name, store(name, w.table(name)))
     for name in MART_TABLES:
         store(name, mart(w, name))
     store("dim_date", calendar(spark))
