@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from toonlake.operators import cleaning
 from toonlake.sources import api, bulk, export
 from toonlake.sources.versioned import VersionedTable
-from toonlake.streaming.ratings import start_ratings_stream
+from toonlake.streaming.ratings import silver_ratings, start_ratings_stream
 from toonlake.streaming.titles import start_titles_stream
 
 # made-up titles with quotes, commas, line breaks, non-ASCII text and an empty title
@@ -85,11 +85,11 @@ def test_ratings_stream_restarts_and_equals_batch(spark, sf0001, tmp_path):
     for f in files[2:]:
         os.link(os.path.join(staged, f), feed / f)
     _wait(start_ratings_stream(spark, str(feed), ratings.schema, f"{root}/silver", f"{root}/ck"))
-    table = VersionedTable(spark, f"{root}/silver")
-    latest = table.latest_version()
+    log_rows = spark.read.parquet(f"{root}/silver/_partitions").count()
     _wait(start_ratings_stream(spark, str(feed), ratings.schema, f"{root}/silver", f"{root}/ck"))
-    assert table.latest_version() == latest
-    assert sorted(table.current().collect()) == sorted(cleaning.clean_ratings(ratings).collect())
+    assert spark.read.parquet(f"{root}/silver/_partitions").count() == log_rows
+    got = silver_ratings(spark, f"{root}/silver")
+    assert sorted(got.collect()) == sorted(cleaning.clean_ratings(ratings).collect())
 
 
 def test_titles_stream_equals_batch_upsert(spark, sf001, tmp_path):

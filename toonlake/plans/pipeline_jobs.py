@@ -15,7 +15,7 @@ from toonlake.session import run_folder
 from toonlake.sources import api, export, seeds
 from toonlake.sources.tables import read_table
 from toonlake.sources.versioned import VersionedTable
-from toonlake.streaming.ratings import start_ratings_stream
+from toonlake.streaming.ratings import silver_ratings, start_ratings_stream
 from toonlake.streaming.titles import start_titles_stream
 
 
@@ -146,7 +146,7 @@ def stream_clean_ratings(spark: SparkSession, folder: str, root: str | None = No
     schema = read_table(spark, folder, "anime_ratings").schema
     _await(start_ratings_stream(spark, folder, schema, f"{root}/silver", f"{root}/checkpoint",
                                 file_glob="anime_ratings.parquet"))
-    return VersionedTable(spark, f"{root}/silver").current()
+    return silver_ratings(spark, f"{root}/silver")
 
 
 def stream_refresh_titles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

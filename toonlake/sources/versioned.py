@@ -77,24 +77,37 @@ class PartitionedHistory:
         self.key = key
         self.log_path = f"{self.root}/_partitions"
 
-    def write_partitions(self, df: DataFrame) -> None:
+    def write_partitions(self, df: DataFrame, tag: int | None = None) -> None:
         """Replace every partition present in ``df``, in one write job.
 
         The rows go into a new folder split by a copy of the key (so the files keep the key
-        column itself); each partition folder is then logged. Only the partition values, one
-        per partition, come back to the driver.
+        column itself); each partition folder is then logged, with ``tag`` (e.g. a stream batch
+        id) when given.
         """
         folder = f"{self.root}/parts/{uuid.uuid4().hex[:12]}"
         df.withColumn("_part", F.col(self.key).cast("string")).write.partitionBy("_part").parquet(folder)
         written = self.spark.read.parquet(folder).select("_part").distinct()
-        rows = written.select(F.col("_part").alias("value"), F.concat(F.lit(f"{folder}/_part="), F.col("_part")).alias("path"),
-                              F.current_timestamp().alias("published_at"))
+        rows = written.select(
+            F.col("_part").alias("value"), F.concat(F.lit(f"{folder}/_part="), F.col("_part")).alias("path"),
+            F.lit(tag).cast("long").alias("tag"), F.current_timestamp().alias("published_at"),
+        )
         rows.write.mode("append").parquet(self.log_path)
 
-    def read(self) -> DataFrame | None:
+    def has_tag(self, tag: int) -> bool:
+        log = _read_log(self.spark, self.log_path)
+        return log is not None and not log.filter(F.col("tag") == tag).isEmpty()
+
+    def _latest_paths(self, values: list[str] | None = None) -> list[str]:
         log = _read_log(self.spark, self.log_path)
         if log is None:
-            return None
+            return []
+        if values is not None:
+            log = log.filter(F.col("value").isin(values))
         w = Window.partitionBy("value").orderBy(F.col("published_at").desc(), F.col("path").desc())
-        paths = [r.path for r in log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("path").collect()]
-        return self.spark.read.parquet(*paths)
+        latest = log.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("path")
+        return [r.path for r in latest.collect()]
+
+    def read(self, values: list[str] | None = None) -> DataFrame | None:
+        """The latest copy of every partition (or of the given partition values)."""
+        paths = self._latest_paths(values)
+        return self.spark.read.parquet(*paths) if paths else None

@@ -3,8 +3,9 @@
 The current rating of each (user, title) lives in Structured Streaming's state store: a
 streaming aggregation keeps the minimum of an ordering key that sorts the current rating first
 (newest time, nulls last, then higher rating, status, progress). Late rows with an older time
-lose by construction. Each micro-batch's changed pairs are merged into a versioned silver table,
-versioned by batch id, so a replayed batch after a restart changes nothing.
+lose by construction. The silver table is stored in hash buckets of (user, title); each
+micro-batch rewrites only the buckets its changed pairs fall in, and logs them with its batch id,
+so a replayed batch after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from toonlake.operators.cleaning import CLEAN_COLUMNS, filter_valid_ratings, user_hash
 from toonlake.operators.incremental import merge_by_key
-from toonlake.sources.versioned import VersionedTable
+from toonlake.sources.versioned import PartitionedHistory
+
+KEYS = ["raw_user_id", "anime_id"]
 
 
 def current_rating_key() -> Column:
@@ -43,22 +46,34 @@ def current_ratings(valid: DataFrame) -> DataFrame:
     )
 
 
+def silver_ratings(spark: SparkSession, silver_root: str) -> DataFrame | None:
+    """The maintained silver ratings (all buckets, latest copy of each)."""
+    stored = PartitionedHistory(spark, silver_root, "_bucket").read()
+    return None if stored is None else stored.select(*CLEAN_COLUMNS)
+
+
 def start_ratings_stream(spark: SparkSession, feed_dir: str, schema, silver_root: str, checkpoint: str,
-                         file_glob: str = "*.parquet", max_files_per_trigger: int = 1, available_now: bool = True):
+                         file_glob: str = "*.parquet", max_files_per_trigger: int = 1, available_now: bool = True,
+                         buckets: int = 64):
     """Start the stream over the rating feed's Parquet files in ``feed_dir`` matching ``file_glob``;
-    returns the query."""
-    silver = VersionedTable(spark, silver_root)
-    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option("pathGlobFilter", file_glob).parquet(feed_dir)
+    returns the query. ``buckets`` sets how finely the stored table is split for rewrites."""
+    silver = PartitionedHistory(spark, silver_root, "_bucket")
+    feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option(
+        "pathGlobFilter", file_glob).parquet(feed_dir)
     changed = current_ratings(filter_valid_ratings(feed))
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if silver.has_version(batch_id):
+        if silver.has_tag(batch_id):
             return
-        previous = silver.current()
-        merged = batch.select(*CLEAN_COLUMNS) if previous is None else merge_by_key(
-            previous, batch.select(*CLEAN_COLUMNS), ["raw_user_id", "anime_id"]
-        )
-        silver.publish(merged, batch_id)
+        rows = batch.select(*CLEAN_COLUMNS).withColumn(
+            "_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
+        ).persist()
+        touched = [str(r[0]) for r in rows.select("_bucket").distinct().collect()]
+        if touched:
+            stored = silver.read(touched)
+            merged = rows if stored is None else merge_by_key(stored.select(*rows.columns), rows, KEYS)
+            silver.write_partitions(merged, tag=batch_id)
+        rows.unpersist()
 
     writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
