@@ -136,3 +136,39 @@ def test_genre_similarity_worked_case(spark):
     )
     got = {(r.anime_id, r.recommended_anime_id): r.similarity_score for r in similarity.genre_score_similarity(titles).collect()}
     assert got == {(1, 2): 0.67, (2, 1): 0.67}
+
+
+def test_hybrid_blend_matches_brute_force_given_factors(spark):
+    from toonlake.operators.recommend import hybrid_blend, hybrid_candidates
+
+    rng = np.random.default_rng(5)
+    ids = list(range(1, 41))
+    # made-up documents and factors for forty titles
+    words = ["space", "ninja", "pirate", "village", "robot", "idol", "school", "dragon"]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words, 4))) for i in ids], "mal_id long, content_text string")
+    vec = similarity.tfidf_vectors(docs, stop_words=[]).checkpoint()
+    fac = {i: rng.standard_normal(6).astype(np.float32) for i in ids[:30]}
+    factors = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in fac.items()], "anime_id long, factors array<float>")
+    counts = spark.createDataFrame([(i, 25 if i % 2 else 3) for i in ids], "anime_id long, ratings long")
+    got = hybrid_blend(hybrid_candidates(vec, factors, counts, per_side=5), 0.7, 20, 3).collect()
+    w = {(r.mal_id, r.term): r.weight for r in vec.collect()}
+    def content(a, b):
+        return sum(x * w.get((b, t), 0.0) for (i, t), x in w.items() if i == a)
+    def collab(a, b):
+        if a not in fac or b not in fac:
+            return 0.0
+        x, y = fac[a].astype(float), fac[b].astype(float)
+        return min(max(float(x @ y / (np.linalg.norm(x) * np.linalg.norm(y))), 0.0), 1.0)
+    want = {}
+    for a in ids:
+        others = [b for b in ids if b != a]
+        by_content = [b for b in sorted(others, key=lambda b: (-round(content(a, b), 9), b)) if content(a, b) > 0][:5]
+        by_collab = sorted((b for b in others if a in fac and b in fac), key=lambda b: (-round(collab(a, b), 9), b))[:5]
+        cands = set(by_content) | set(by_collab)
+        score = {b: (0.7 * collab(a, b) + 0.3 * content(a, b)) if a % 2 else content(a, b) for b in cands}
+        for pos, b in enumerate(sorted(cands, key=lambda b: (-score[b], b))[:3], 1):
+            want[(a, pos)] = (b, score[b])
+    assert set(want) == {(r.anime_id, r.position) for r in got}
+    for r in got:
+        b, s = want[(r.anime_id, r.position)]
+        assert r.recommended_anime_id == b and abs(r.score - s) < 1e-9

@@ -102,7 +102,7 @@ def dense_rows(vectors: DataFrame, id_col: str, vec_col: str, dim: int | None =
     return rows, dim
 
 
-def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str):
+def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str, floor: float | None = None):
     keep = k + 2
 
     def dense(part: pd.DataFrame) -> np.ndarray:
@@ -130,6 +130,8 @@ def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str):
         lm, rm = dense(left), dense(right)
         lid, rid = left[id_col].to_numpy(), right[id_col].to_numpy()
         sim = lm @ rm.T
+        if floor is not None:
+            sim = np.maximum(sim, floor)
         out: list = []
         if lo == hi:
             np.fill_diagonal(sim, -np.inf)
@@ -146,12 +148,13 @@ def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str):
 
 
 def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: str = "mal_id",
-               block_size: int = 512) -> DataFrame:
+               block_size: int = 512, floor: float | None = None) -> DataFrame:
     """Exact top-``k`` neighbours ``(a, position, b, cos)`` of every row by dot product.
 
     Ranking is by the dot product at 9 decimals, descending, ties by neighbour id. Self pairs
     never appear. With ``include_zero`` a zero dot product still qualifies, so each list fills
-    to ``k`` when there are enough rows; otherwise only positive values do.
+    to ``k`` when there are enough rows; otherwise only positive values do. ``floor`` raises
+    every value below it to it before ranking (a clamp), so such values tie and go by id.
     """
     rows = rows.checkpoint()
     n = rows.agg(F.count(F.lit(1))).first()[0]
@@ -161,7 +164,7 @@ def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: st
         id_col, "idx", "val", "block",
         F.least("block", "_other").alias("lo"), F.greatest("block", "_other").alias("hi"),
     )
-    kernel = _block_kernel(k, dim, include_zero, id_col)
+    kernel = _block_kernel(k, dim, include_zero, id_col, floor)
     cands = spread.groupBy("lo", "hi").applyInPandas(kernel, "a long, b long, cos double")
     w = Window.partitionBy("a").orderBy(F.round("cos", 9).desc(), F.col("b").asc())
     return cands.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k).select(
