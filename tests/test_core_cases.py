@@ -137,3 +137,30 @@ def test_jobs_refuse_empty_input(spark, tmp_path):
     titles = spark.createDataFrame([], "mal_id long, title string")
     with pytest.raises(ValueError):
         write_flattened(titles, str(tmp_path / "silver2"))
+
+
+def test_calendar_dimension(spark):
+    from toonlake.operators.star import calendar
+
+    days = calendar(spark)
+    assert days.count() == 25933
+    first = days.orderBy("date_key").first()
+    assert (first.date_key, first.quarter, first.anime_season, len(first.month_name)) == (19600101, 1, "Winter", 9)
+    seasons = {r.quarter: r.anime_season for r in days.select("quarter", "anime_season").distinct().collect()}
+    assert seasons == {1: "Winter", 2: "Spring", 3: "Summer", 4: "Fall"}
+
+
+def test_pages_and_list_length_limits(spark):
+    import pytest
+
+    from toonlake.operators.explore import enrich_recommendations, paginate
+
+    df = spark.range(1, 251).withColumnRenamed("id", "anime_key")
+    assert [r.anime_key for r in paginate(df, "anime_key", 100, 200).collect()] == list(range(201, 251))
+    assert paginate(df, "anime_key", 100, 300).count() == 0
+    assert {r.total_rows for r in paginate(df, "anime_key", 10, 0).collect()} == {250}
+    edges = spark.createDataFrame([(1, 2, 0.5)], "anime_id long, recommended_anime_id long, similarity_score double")
+    titles = spark.createDataFrame([(3, "t")], "mal_id long, title string")
+    with pytest.raises(ValueError):
+        enrich_recommendations(edges, titles, 51)
+    assert enrich_recommendations(edges, titles, 1).first().title == "Anime #2"
