@@ -76,3 +76,16 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = JOBS[name](spark, sf001)
     want = duckdb_rows(sf001, reference_sql(name))
     assert_same_rows(got.collect(), want)
+
+
+@pytest.mark.parametrize("name", sorted(set(reference_names())))
+def test_job_matches_reference_sql_on_odd_rows(spark, name):
+    """The same comparison on the small copy of the tables with nulls, repeated rows and keys."""
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables")
+    assert_same_rows(JOBS[name](spark, odd).collect(), duckdb_rows(odd, reference_sql(name)))
