@@ -40,6 +40,7 @@ JOBS = {
     "studio_genre_matrix": cat.studio_genre_matrix,
     "season_competition": cat.season_competition,
     "genre_score_volume": cat.genre_score_volume,
+    "genre_share_by_year": cat.genre_share_by_year,
     "releases_per_year": cat.releases_per_year,
     "check_titles_have_genre": cat.check_titles_have_genre,
     "check_domains": cat.check_domains,

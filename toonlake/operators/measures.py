@@ -196,3 +196,19 @@ def releases_per_year(titles_dim: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("titles"),
         F.count_if(F.col("status") == "Currently Airing").alias("airing"),
     )
+
+
+def genre_share_by_year(bridge: DataFrame, genres: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Per release year and genre name: distinct titles of that year carrying the genre, and their
+    share of that year's titles with any genre (the genre-popularity-over-time view)."""
+    years = scorecard.filter(F.col("season_year").isNotNull()).select("anime_key", "season_year")
+    named = bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name")), "genre_key").select(
+        "anime_key", "genre_name"
+    ).distinct().join(years, "anime_key")
+    cells = named.groupBy("season_year", "genre_name").agg(F.count(F.lit(1)).alias("titles"))
+    totals = named.select("season_year", "anime_key").distinct().groupBy("season_year").agg(
+        F.count(F.lit(1)).alias("_with_genre")
+    )
+    return cells.join(totals, "season_year").select(
+        "season_year", "genre_name", "titles", (F.col("titles") / F.col("_with_genre")).alias("share")
+    )

@@ -273,3 +273,8 @@ def build_warehouse(spark, folder, out_root: str | None = None):
     from toonlake.session import run_folder
 
     return build(warehouse(spark, folder), out_root or run_folder(spark, "warehouse"))
+
+
+def genre_share_by_year(spark, folder):
+    w = warehouse(spark, folder)
+    return measures.genre_share_by_year(w.bridge_anime_genre, w.dim_genre, w.agg_anime_scorecard)
