@@ -54,9 +54,12 @@ def silver_ratings(spark: SparkSession, silver_root: str) -> DataFrame | None:
 
 def start_ratings_stream(spark: SparkSession, feed_dir: str, schema, silver_root: str, checkpoint: str,
                          file_glob: str = "*.parquet", max_files_per_trigger: int = 1, available_now: bool = True,
-                         buckets: int = 64):
+                         buckets: int | None = None):
     """Start the stream over the rating feed's Parquet files in ``feed_dir`` matching ``file_glob``;
-    returns the query. ``buckets`` sets how finely the stored table is split for rewrites."""
+    returns the query. ``buckets`` sets how finely the stored table is split for rewrites
+    (default: the session's shuffle partitions, which track the cluster's size)."""
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     silver = PartitionedHistory(spark, silver_root, "_bucket")
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option(
         "pathGlobFilter", file_glob).parquet(feed_dir)
