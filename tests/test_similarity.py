@@ -172,3 +172,14 @@ def test_hybrid_blend_matches_brute_force_given_factors(spark):
     for r in got:
         b, s = want[(r.anime_id, r.position)]
         assert r.recommended_anime_id == b and abs(r.score - s) < 1e-9
+
+
+def test_block_size_does_not_change_results(spark, sf001):
+    vec = similarity.tfidf_vectors(similarity.content_text(spark.read.parquet(f"{sf001}/anime_titles.parquet"))).checkpoint()
+    small = similarity.content_similarity_topk(vec, 20, block_size=32).collect()
+    whole = similarity.content_similarity_topk(vec, 20).collect()
+    assert sorted(small) == sorted(whole)
+    titles = spark.read.parquet(f"{sf001}/anime_titles.parquet")
+    a = recommend_similar(vec, titles, None, 10, block_size=40).collect()
+    b = recommend_similar(vec, titles, None, 10).collect()
+    assert sorted(a) == sorted(b)

@@ -147,18 +147,33 @@ def _block_kernel(k: int, dim: int, include_zero: bool, id_col: str, floor: floa
     return run
 
 
+# Memory for one dense block in a task, and the largest block (its similarity matrix is block^2).
+BLOCK_BYTES = 128 * 1024 * 1024
+MAX_BLOCK = 4096
+
+
+def default_block_size(dim: int, rows: int, parallelism: int) -> int:
+    """Rows per block: within :data:`BLOCK_BYTES` for a dense block, and small enough that the
+    ``B*(B+1)/2`` block pairs give every core a task."""
+    by_memory = max(64, min(MAX_BLOCK, BLOCK_BYTES // (8 * max(dim, 1))))
+    min_blocks = max(1, math.ceil(math.sqrt(2 * max(parallelism, 1))))
+    return max(64, min(by_memory, math.ceil(rows / min_blocks)))
+
+
 def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: str = "mal_id",
-               block_size: int = 512, floor: float | None = None) -> DataFrame:
+               block_size: int | None = None, floor: float | None = None) -> DataFrame:
     """Exact top-``k`` neighbours ``(a, position, b, cos)`` of every row by dot product.
 
     Ranking is by the dot product at 9 decimals, descending, ties by neighbour id. Self pairs
-    never appear. With ``include_zero`` a zero dot product still qualifies, so each list fills
+    never appear. Each row is copied once per block, so larger blocks (bounded by memory per
+    task) mean less data shuffled. With ``include_zero`` a zero dot product still qualifies, so each list fills
     to ``k`` when there are enough rows; otherwise only positive values do. ``floor`` raises
     every value below it to it before ranking (a clamp), so such values tie and go by id.
     """
     rows = rows.checkpoint()
     n = rows.agg(F.count(F.lit(1))).first()[0]
-    blocks = max(1, math.ceil(n / block_size))
+    size = block_size or default_block_size(dim, n, rows.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(1, math.ceil(n / size))
     tagged = rows.withColumn("block", F.pmod(F.xxhash64(id_col), F.lit(blocks)).cast("int"))
     spread = tagged.withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
         id_col, "idx", "val", "block",
@@ -172,10 +187,10 @@ def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: st
     )
 
 
-def content_similarity_topk(vectors: DataFrame, k: int = 50) -> DataFrame:
+def content_similarity_topk(vectors: DataFrame, k: int = 50, block_size: int | None = None) -> DataFrame:
     """Each title's ``k`` most similar other titles by positive content cosine (4 dp output)."""
     rows, dim = sparse_rows(vectors)
-    top = block_topk(rows, dim, k, include_zero=False)
+    top = block_topk(rows, dim, k, include_zero=False, block_size=block_size)
     return top.select(
         F.col("a").alias("anime_id"), "position", F.col("b").alias("recommended_anime_id"),
         F.round("cos", 4).alias("cosine"),
