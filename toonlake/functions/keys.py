@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toonlake.session import ensure_checkpoint_dir
+from toonlake.session import checkpointed
 
 
 def _partitions(df: DataFrame) -> int:
@@ -24,13 +24,7 @@ def rank_rows(df: DataFrame, order_cols: list[str], rank_col: str, base: int = 1
     Rows must be unique on ``order_cols`` for the numbers to be a dense rank; use
     :func:`dense_rank_keys` otherwise.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    ranged = (
-        df.repartitionByRange(_partitions(df), *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .checkpoint(eager=True)
-    )
+    ranged = checkpointed(df.repartitionByRange(_partitions(df), *order_cols).sortWithinPartitions(*order_cols))
     tagged = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     )

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from toonlake.functions.exact import cents, half_up_ratio
 from toonlake.functions.joins import broadcast_if_small
 from toonlake.operators.nested import entity_names
+from toonlake.session import checkpointed
 
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
@@ -170,7 +171,7 @@ def block_topk(rows: DataFrame, dim: int, k: int, include_zero: bool, id_col: st
     to ``k`` when there are enough rows; otherwise only positive values do. ``floor`` raises
     every value below it to it before ranking (a clamp), so such values tie and go by id.
     """
-    rows = rows.checkpoint()
+    rows = checkpointed(rows)
     n = rows.agg(F.count(F.lit(1))).first()[0]
     size = block_size or default_block_size(dim, n, rows.sparkSession.sparkContext.defaultParallelism)
     blocks = max(1, math.ceil(n / size))
@@ -301,9 +302,9 @@ def genre_score_similarity(titles: DataFrame, k: int = 50, weight_genre: float =
         F.array_sort(F.array_distinct(F.filter(entity_names("genres"), lambda x: x.isNotNull()))).alias("_g"),
     ).filter(F.size("_g") > 0)
     w_ids = Window.partitionBy("_g", "_r").orderBy("mal_id")
-    groups = scored.withColumn("_i", F.row_number().over(w_ids)).filter(F.col("_i") <= k + 1).groupBy("_g", "_r").agg(
+    groups = checkpointed(scored.withColumn("_i", F.row_number().over(w_ids)).filter(F.col("_i") <= k + 1).groupBy("_g", "_r").agg(
         F.array_sort(F.collect_list("mal_id")).alias("_ids")
-    ).checkpoint()
+    ))
     right = groups.select(
         F.col("_g").alias("gb"), F.col("_r").alias("rb"), F.col("_ids").alias("ids_b"), F.explode("_g").alias("_name"),
         F.floor(F.col("_r") / width).alias("_bucket"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toonlake.operators import als, cleaning, evaluation, incremental, recommend, similarity
 from toonlake.plans.warehouse import DEFAULT_AS_OF
-from toonlake.session import run_folder
+from toonlake.session import checkpointed, run_folder
 from toonlake.sources.tables import read_table
 from toonlake.sources.versioned import VersionedTable
 
@@ -33,7 +33,7 @@ def tfidf_vectors(spark, folder):
 
 def _vectors(spark, folder) -> DataFrame:
     """The TF-IDF vectors computed once and pinned, for jobs that read them several times."""
-    return tfidf_vectors(spark, folder).checkpoint()
+    return checkpointed(tfidf_vectors(spark, folder))
 
 
 def content_similarity_topk(spark, folder, k: int = 50):
@@ -63,7 +63,7 @@ def fit_factors(matrix: DataFrame, save_to: str | None = None) -> DataFrame:
 
 def train_als(spark, folder, save_to: str | None = None):
     """Fit ALS on the interaction matrix; item and user factors and index maps are saved."""
-    matrix = als.interaction_matrix(_valid(spark, folder)).checkpoint()
+    matrix = checkpointed(als.interaction_matrix(_valid(spark, folder)))
     return fit_factors(matrix, save_to or run_folder(spark, "als"))
 
 
@@ -80,10 +80,10 @@ def explain_recommendation(spark, folder):
 
 def _candidates(spark, folder, ratings: DataFrame | None = None) -> DataFrame:
     valid = _valid(spark, folder) if ratings is None else ratings
-    matrix = als.interaction_matrix(valid).checkpoint()
-    factors = fit_factors(matrix).checkpoint()
+    matrix = checkpointed(als.interaction_matrix(valid))
+    factors = checkpointed(fit_factors(matrix))
     cands = recommend.hybrid_candidates(_vectors(spark, folder), factors, recommend.rating_counts(valid))
-    return cands.checkpoint()
+    return checkpointed(cands)
 
 
 def hybrid_blend(spark, folder, alpha: float = 0.7, min_ratings: int = 20, n: int = 10):
@@ -91,7 +91,7 @@ def hybrid_blend(spark, folder, alpha: float = 0.7, min_ratings: int = 20, n: in
 
 
 def explain_shared_attributes(spark, folder):
-    factors = fit_factors(als.interaction_matrix(_valid(spark, folder)).checkpoint())
+    factors = fit_factors(checkpointed(als.interaction_matrix(_valid(spark, folder))))
     return recommend.explain_shared_attributes(read_table(spark, folder, "published_similarity"), _titles(spark, folder),
                                                factors)
 
@@ -105,7 +105,7 @@ def leave_last_n_out(spark, folder, n: int = 2):
 
 
 def _split(spark, folder) -> DataFrame:
-    return leave_last_n_out(spark, folder).checkpoint()
+    return checkpointed(leave_last_n_out(spark, folder))
 
 
 def popularity_baseline(spark, folder, k: int = 10):
@@ -122,7 +122,7 @@ def ranking_metrics_at_k(spark, folder, k: int = 10):
 
 def evaluate(spark, folder, k: int = 10) -> DataFrame:
     split = _split(spark, folder)
-    recs = recommend_similar(spark, folder, k).checkpoint()
+    recs = checkpointed(recommend_similar(spark, folder, k))
     return evaluation.evaluate_recommender(split, recs, evaluation.popularity_baseline(split, k), k)
 
 
@@ -143,7 +143,7 @@ def export_similarity(spark, folder, root: str | None = None, as_of=DEFAULT_AS_O
 def publish_similarity(spark: SparkSession, published: DataFrame, recs: DataFrame, root: str,
                        as_of=DEFAULT_AS_OF) -> tuple[DataFrame, int]:
     """Publish the upserted table as a version under ``root``; returns it and the pairs upserted."""
-    recs = recs.checkpoint()
+    recs = checkpointed(recs)
     upserted = recs.count()
     table = VersionedTable(spark, root)
     table.publish(incremental.upsert_similarity(published, recs, as_of))
@@ -196,7 +196,7 @@ def model_save_load(spark, folder, root: str | None = None, n: int = 10):
     and recommend from what was loaded."""
     root = root or run_folder(spark, "models")
     tfidf_vectors(spark, folder).write.parquet(f"{root}/content_vectors")
-    matrix = als.interaction_matrix(_valid(spark, folder)).checkpoint()
+    matrix = checkpointed(als.interaction_matrix(_valid(spark, folder)))
     model = als.train_als(matrix, **ALS_SETTINGS)
     als.save_collaborative(model, matrix, f"{root}/collaborative")
     return recommend_from_artefacts(spark.newSession(), folder, root, n)
@@ -219,15 +219,15 @@ def train_and_publish_recommendations(spark, folder, root: str | None = None, as
     split = _split(spark, folder)
     train = split.filter(F.col("split") == "train").select("user_id", "anime_id", F.col("score").alias("rating"))
     train = evaluation.training_filter(train, 5, user_col="user_id")
-    matrix = als.interaction_matrix(train).checkpoint()
+    matrix = checkpointed(als.interaction_matrix(train))
     model = als.train_als(matrix, **ALS_SETTINGS)
     als.save_collaborative(model, matrix, f"{root}/collaborative")
-    vectors = tfidf_vectors(spark, folder).checkpoint()
+    vectors = checkpointed(tfidf_vectors(spark, folder))
     vectors.write.parquet(f"{root}/content_vectors")
     items = matrix.select("anime_id").distinct()
-    recs50 = recommend.recommend_similar(vectors, _titles(spark, folder), items, 50).checkpoint()
+    recs50 = checkpointed(recommend.recommend_similar(vectors, _titles(spark, folder), items, 50))
     recs10 = recs50.filter(F.col("position") <= 10)
-    verdict = evaluation.evaluate_recommender(split, recs10, evaluation.popularity_baseline(split, 10), 10).checkpoint()
+    verdict = checkpointed(evaluation.evaluate_recommender(split, recs10, evaluation.popularity_baseline(split, 10), 10))
     published, upserted = False, 0
     if verdict.first()["beats_baseline"]:
         _, upserted = publish_similarity(spark, read_table(spark, folder, "published_similarity"), recs50,
