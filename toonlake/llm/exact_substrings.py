@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toonlake.llm import text
 from toonlake.llm.suffixes import common_prefixes, suffix_array
-from toonlake.session import stored
 from toonlake.sources.tables import read_table
 
 # Each string is sent where its anchor leads: the part of this many bytes with the least hash.
@@ -43,42 +42,34 @@ def remove_repeats(docs: DataFrame, length: int = 100, as_text: bool = False) ->
     by side, and all but the earliest of them are removed.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            partial(_anchors, length=length, parts=parts),
-            "block long, doc_id long, text string, part int, anchors array<long>, counts array<int>",
-        ),
-        "anchors",
-    )
-    texts = blocks.where("part is null").select("block", "doc_id", "text")
-    repeated = (
-        blocks.where("part is not null")
-        .select("block", "part", "anchors", "counts")
-        .groupBy("part")
-        .applyInArrow(_repeated_anchors, "block long, anchors array<long>, split array<boolean>")
-    )
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / text.SLICE_BYTES) or 1))
+    # Three steps read the texts by block; Spark moves them once and reuses that exchange.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("block", block)
+
+    def name(texts: pa.Table) -> pa.Table:
+        return _anchors(texts, length, parts)
 
     def cut(texts: pa.Table, anchors: pa.Table) -> pa.Table:
         return _surroundings(texts, anchors, length)
 
-    pieces = stored(
+    def keep(texts: pa.Table, spans: pa.Table) -> pa.Table:
+        return _kept(texts, spans, as_text)
+
+    repeated = (
         texts.groupBy("block")
-        .cogroup(repeated.groupBy("block"))
-        .applyInArrow(cut, "block long, anchor long, doc_id long, start int, end int, piece binary"),
-        "surroundings",
+        .applyInArrow(name, "block long, part int, anchors array<long>, counts array<int>")
+        .groupBy("part")
+        .applyInArrow(_repeated_anchors, "block long, anchors array<long>, split array<boolean>")
     )
-    within = pieces.where("piece is null").select("block", "doc_id", "start", "end")
-    across = (
-        pieces.where("piece is not null")
+    spans = (
+        texts.groupBy("block")
+        .cogroup(repeated.groupBy("block"))
+        .applyInArrow(cut, "block long, anchor long, doc_id long, start int, end int, piece binary")
         .repartition(parts, "anchor")
         .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(partial(_repeats, length=length), "block long, doc_id long, start int, end int")
     )
-    spans = within.union(across)
-
-    def keep(texts: pa.Table, spans: pa.Table) -> pa.Table:
-        return _kept(texts, spans, as_text)
-
     kind = "string" if as_text else "binary"
     return (
         texts.groupBy("block")
@@ -117,41 +108,30 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     return new, new + count + length - 1, grams[place[new + 1]], text.span_hashes(data, new, new + count + length - 1)
 
 
-def _in_order(batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
-    return batch.take(pc.sort_indices(batch.column("doc_id")))
-
-
-def _anchors(batches: Iterator[pa.RecordBatch], length: int, parts: int) -> Iterator[pa.RecordBatch]:
-    """Number blocks of texts, and list the anchors of each with their numbers of distinct surroundings."""
-    block = TaskContext.get().partitionId() << 32
-    for batch in text.slices(batches, "text"):
-        _, _, anchors, hashes = _pieces(*text.utf8(_in_order(batch).column("text")), length)
-        n, block = batch.num_rows, block + 1
-        distinct = anchors[np.unique(hashes, return_index=True)[1]]
-        copies = len(distinct) < len(anchors)
-        names, counts = np.unique(distinct, return_counts=True)
-        if copies:
-            alone, times = np.unique(anchors, return_counts=True)
-            # An anchor that occurs twice here is repeated, even in equal surroundings.
-            counts = np.where((times > 1) & (counts == 1), 2, counts)
-        part = (text.mix(names) % np.uint64(parts)).astype(np.int32)
-        order = np.argsort(part, kind="stable")
-        used, starts = np.unique(part[order], return_index=True)
-        ends, k = np.append(starts, len(names)).astype(np.int32), len(used)
-        lists = [
-            pa.ListArray.from_arrays(ends, pa.array(names[order].view(np.int64))),
-            pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int32))),
-        ]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.full(n + k, block)),
-                pa.concat_arrays([batch.column("doc_id"), pa.nulls(k, pa.int64())]),
-                pa.concat_arrays([pc.fill_null(batch.column("text"), ""), pa.nulls(k, pa.string())]),
-                pa.concat_arrays([pa.nulls(n, pa.int32()), pa.array(used, pa.int32())]),
-                *(pa.concat_arrays([pa.nulls(n, x.type), x]) for x in lists),
-            ],
-            names=["block", "doc_id", "text", "part", "anchors", "counts"],
-        )
+def _in_order(table: pa.Table) -> pa.Table:
+    return table.take(pc.sort_indices(table.column("doc_id")))
+
+
+def _anchors(texts: pa.Table, length: int, parts: int) -> pa.Table:
+    """List the anchors of a block of texts, by part, with their numbers of distinct surroundings."""
+    _, _, anchors, hashes = _pieces(*text.utf8(_in_order(texts).column("text")), length)
+    names, times = np.unique(anchors, return_counts=True)
+    distinct = np.searchsorted(names, anchors[np.unique(hashes, return_index=True)[1]])
+    counts = np.bincount(distinct, minlength=len(names))
+    # An anchor that occurs twice here is repeated, even in equal surroundings.
+    counts = np.maximum(counts, np.minimum(times, 2))
+    part = (text.mix(names) % np.uint64(parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    used, starts = np.unique(part[order], return_index=True)
+    ends = np.append(starts, len(names)).astype(np.int32)
+    return pa.table(
+        {
+            "block": pa.array([texts.column("block")[0].as_py()] * len(used), pa.int64()),
+            "part": used,
+            "anchors": pa.ListArray.from_arrays(ends, pa.array(names[order].view(np.int64))),
+            "counts": pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int32))),
+        }
+    )
 
 
 def _flat(table: pa.Table, column: str, kind: type) -> np.ndarray:
@@ -198,6 +178,16 @@ def _surroundings(texts: pa.Table, repeated: pa.Table, length: int) -> pa.Table:
         starts, ends = np.append(starts[small], single), np.append(ends[small], single + length)
         anchors = np.append(anchors[small], text.span_hashes(data, single, single + length))
         first = np.append(first[small], np.ones(len(single), bool))
+    copies = np.flatnonzero(~first)
+    if len(copies):
+        # Copies that touch become one range.
+        reach = np.maximum.accumulate(ends[copies])
+        owner = np.searchsorted(offsets, starts[copies], side="right")
+        new = np.flatnonzero(np.append(True, (starts[copies][1:] > reach[:-1]) | (owner[1:] != owner[:-1])))
+        ends = np.append(ends[first], reach[np.append(new[1:], len(copies)) - 1])
+        starts = np.append(starts[first], starts[copies][new])
+        anchors = np.append(anchors[first], anchors[copies][new])
+        first = np.arange(len(starts)) < first.sum()
     row = np.searchsorted(offsets, starts, side="right") - 1
     sizes = np.where(first, ends - starts, 0)
     pieces = pa.Array.from_buffers(
@@ -240,6 +230,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for shard in _shards(batches):
+        done = pc.is_null(shard.column("piece"))
+        yield from shard.filter(done).select(["block", "doc_id", "start", "end"]).to_batches()
+        shard = shard.filter(pc.invert(done))
         data, offsets = text.utf8(shard.column("piece"))
         sizes = np.diff(offsets)
         hashes = text.span_hashes(data, offsets[:-1], offsets[1:])
