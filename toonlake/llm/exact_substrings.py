@@ -87,25 +87,27 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     n = len(data)
     if n < length:
         return none
-    at = np.arange(n - ANCHOR + 1)
-    grams = text.span_hashes(data, at, at + ANCHOR)
+    grams = text.gram_hashes(data, ANCHOR)
     bits = np.uint64(max(24, n.bit_length()))
-    least = (grams >> bits << bits) | at.astype(np.uint64)
+    least = (grams >> bits << bits) | np.arange(len(grams), dtype=np.uint64)
     choices, width = length - ANCHOR + 1, 1
     while width * 2 <= choices:
         least = np.minimum(least[:-width], least[width:])
         width *= 2
-    rest = choices - width
-    least = np.minimum(least[: len(least) - rest], least[rest:]) if rest else least
-    place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(place)]
-    whole = np.append(False, np.arange(len(place)) + length <= offsets[1:][row])
-    place = np.append(-1, place)
-    new = np.flatnonzero(whole[1:] & ((place[1:] != place[:-1]) | ~whole[:-1] | np.append(True, row[1:] != row[:-1])))
+    if rest := choices - width:
+        least = np.minimum(least[:-rest], least[rest:])
+    place = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int32 if n < 1 << 31 else np.int64)
+    # A string that starts in the last bytes of a text would leave it.
+    whole = np.ones(len(place), bool)
+    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        whole[max(start, end - length + 1) : end] = False
+    new = whole.copy()
+    new[1:] &= (place[1:] != place[:-1]) | ~whole[:-1]
+    new = np.flatnonzero(new)
     if not len(new):
         return none
-    count = np.add.reduceat(whole[1:].astype(np.int64), new)
-    return new, new + count + length - 1, grams[place[new + 1]], text.span_hashes(data, new, new + count + length - 1)
+    ends = new + np.add.reduceat(whole, new, dtype=np.int64) + length - 1
+    return new, ends, grams[place[new]], text.span_hashes(data, new, ends)
 
 
 def _in_order(table: pa.Table) -> pa.Table:

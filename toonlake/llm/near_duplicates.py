@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toonlake.llm import text
@@ -17,8 +17,8 @@ from toonlake.sources.tables import read_table
 
 # At a similarity of 0.85, 20 bands of 4 rows miss a pair in fewer than one of a million cases.
 BANDS, ROWS = 20, 4
-# Pairs compared directly for each row of the buckets; beyond that, another round of stars comes first.
-PAIRS_PER_ROW = 16
+# 64-bit numbers of a set's parity sketch.
+PARITY = 16
 
 
 def near_duplicates(docs: DataFrame, threshold: int = 80, words: int = 5) -> DataFrame:
@@ -33,14 +33,14 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, words: int = 5) -> Dat
     Documents of equal sets are one class from the start, so copies never meet in a bucket. Classes
     that share a band are candidates. In each bucket all members are compared with one centre, the
     member found in the fullest buckets: in a group of edited copies that is their common original.
-    Only members left in different components are compared further, so a bucket of n linked classes
-    costs about n comparisons. Every link is confirmed on the full sets.
+    Only members left in different components are compared with others, and only if their parity
+    sketches allow a link. Every link is confirmed on the full sets.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = stored(
         docs.mapInArrow(
             partial(_sketch, words=words),
-            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
+            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>",
         ),
         "sketches",
     )
@@ -48,10 +48,10 @@ def near_duplicates(docs: DataFrame, threshold: int = 80, words: int = 5) -> Dat
     classes = stored(
         sketches.where("n_shingles > 0")
         .groupBy(*by_set)
-        .agg(F.min("doc_id").alias("class"), F.any_value("bands").alias("bands")),
+        .agg(F.min("doc_id").alias("class"), F.any_value("bands").alias("bands"), F.any_value("parity").alias("parity")),
         "classes",
     )
-    components = connected_components(_links(docs, classes.select("class", "bands"), threshold, words))
+    components = connected_components(_links(docs, classes, threshold, words))
     classes = classes.select("class", *by_set).join(
         components.withColumnRenamed("node", "class"), "class", "left"
     )
@@ -70,48 +70,50 @@ def _links(docs: DataFrame, classes: DataFrame, threshold: int, words: int) -> D
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     rows = stored(rows.join(shared, "bucket"), "buckets")
     weights = rows.groupBy("class").agg(F.sum("size").alias("weight"))
-    texts = stored(docs.join(weights.withColumnRenamed("class", "doc_id"), "doc_id"), "candidate-texts")
-    confirm = partial(_confirmed, texts=texts.select("doc_id", "text"), threshold=threshold, words=words)
-    rows = stored(rows.join(weights, "class").select("class", "bucket", "weight"), "buckets")
-
-    tested = links = None
-    while True:
-        centres = rows.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("class")).alias("negative"))).alias("centre")
-        )
-        rows = rows.join(centres.select("bucket", (-F.col("centre.negative")).alias("centre")), "bucket")
-        pairs = _pairs(rows.where("class <> centre"), "class", "centre", tested)
-        found = stored(confirm(pairs), "links")
-        tested = found if tested is None else tested.union(found)
-        links = tested.where("linked").select("a", "b")
-
-        members = connected_components(links).withColumnRenamed("node", "class")
-        rows = rows.where("class <> centre").select("class", "bucket", "weight").join(members, "class", "left")
-        rows = rows.withColumn("component", F.coalesce("component", "class"))
-        parts = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
-        largest = parts.groupBy("bucket").agg(
-            F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")
-        )
-        rows = stored(
-            rows.join(
-                largest.where("parts > 1").select("bucket", "n", F.col("largest.component").alias("main")), "bucket"
-            ),
-            "buckets",
-        )
-        size, work = rows.agg(F.count("*"), F.sum(F.when(F.col("component") != F.col("main"), F.col("n")))).first()
-        if not size:
-            return links
-        if work <= PAIRS_PER_ROW * size:
-            apart = rows.where("component <> main").select(
-                "bucket", F.col("class").alias("other"), F.col("component").alias("other_component")
-            )
-            pairs = rows.join(apart, "bucket").where("component <> other_component")
-            return links.union(confirm(_pairs(pairs, "class", "other", tested)).where("linked").select("a", "b"))
+    members = stored(classes.select("class", "n_shingles", "parity").join(weights, "class"), "members")
+    rows = rows.select("class", "bucket").join(members, "class")
+    texts = stored(docs.join(members.select(F.col("class").alias("doc_id")), "doc_id"), "candidate-texts")
+
+    centres = rows.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("class")).alias("negative"))).alias("best"))
+    centres = centres.select("bucket", (-F.col("best.negative")).alias("class")).join(_renamed(members), "class")
+    stars = _pairs(rows, centres.withColumnRenamed("class", "other"), F.lit(True), threshold)
+    found = stored(_confirmed(stars, texts, threshold, words), "links")
+    links = found.where("linked").select("a", "b")
+
+    components = connected_components(links).withColumnRenamed("node", "class")
+    rows = rows.join(components, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    parts = rows.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    largest = largest.where("parts > 1").select("bucket", F.col("main.component").alias("main"))
+    rows = stored(rows.join(largest, "bucket"), "buckets-apart")
+    apart = _renamed(rows.where("component <> main").drop("main", "weight")).withColumnsRenamed(
+        {"class": "other", "component": "other_component"}
+    )
+    rest = _pairs(rows, apart, F.col("component") != F.col("other_component"), threshold)
+    rest = _confirmed(rest.join(found, ["a", "b"], "left_anti"), texts, threshold, words)
+    return links.union(rest.where("linked").select("a", "b"))
+
 
+def _renamed(members: DataFrame) -> DataFrame:
+    return members.drop("weight").withColumnsRenamed({"n_shingles": "other_shingles", "parity": "other_parity"})
 
-def _pairs(rows: DataFrame, left: str, right: str, tested: DataFrame | None) -> DataFrame:
-    pairs = rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
-    return pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti")
+
+def _pairs(rows: DataFrame, others: DataFrame, wanted: Column, threshold: int) -> DataFrame:
+    """Distinct pairs of classes that share a bucket and may be similar enough.
+
+    Each shingle flips one bit of a set's parity sketch, so two sketches differ in at most as many
+    bits as the sets differ in shingles. That rules pairs out without ever losing a link.
+    """
+    bits = F.zip_with("parity", "other_parity", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differing = F.aggregate(bits, F.lit(0), lambda n, x: n + x)
+    both = F.col("n_shingles") + F.col("other_shingles")
+    possible = (100 + threshold) * differing <= (100 - threshold) * both
+    return (
+        rows.join(others, "bucket")
+        .where((F.col("class") != F.col("other")) & wanted & possible)
+        .select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b"))
+        .distinct()
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: int, words: int) -> DataFrame:
@@ -177,6 +179,11 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
             source = donors[b][some[:, donors[b]].argmax(axis=1)]
             dense[:, b] = np.where(some[:, b], dense[:, b], sketch[sparse, source])
         sketch[sparse] = dense
+        bits = np.bincount(
+            rows * (64 * PARITY) + (text.mix(values) % np.uint64(64 * PARITY)).astype(np.int64),
+            minlength=n * 64 * PARITY,
+        )
+        parity = np.packbits((bits & 1).astype(np.uint8)).view(np.int64)
         keys = (sketch.reshape(n, BANDS, ROWS) * text.seeds(ROWS)).sum(axis=2, dtype=np.uint64)
         keys = text.mix(keys + text.seeds(BANDS, 500)).view(np.int64)
         counts = np.where(sizes > 0, BANDS, 0)
@@ -188,8 +195,9 @@ def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Record
                 pa.ListArray.from_arrays(
                     np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), keys[sizes > 0].ravel()
                 ),
+                pa.ListArray.from_arrays((np.arange(n + 1) * PARITY).astype(np.int32), parity),
             ],
-            names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+            names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"],
         )
 
 

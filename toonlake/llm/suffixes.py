@@ -128,6 +128,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
         np.append(True, (previous[1:] != previous[:-1] + 1) | (data[:-1] != padded[previous[:-1]]))
     )
     lengths, active = np.zeros(len(starts), np.int64), np.arange(len(starts))
+    # Eight bytes at a time first, then the last ones singly.
+    eights = np.ndarray(max(0, n - 7), "<u8", buffer=data.tobytes(), strides=(1,)) if n > 7 else None
+    while eights is not None and len(active):
+        left, right = starts[active] + lengths[active], previous[starts[active]] + lengths[active]
+        inside = np.maximum(left, right) <= n - 8
+        active, left, right = active[inside], left[inside], right[inside]
+        active = active[eights[left] == eights[right]]
+        lengths[active] += 8
+    active = np.arange(len(starts))
     while len(active):
         left, right = starts[active] + lengths[active], previous[starts[active]] + lengths[active]
         inside = (left < n) & (right < n)

@@ -37,6 +37,9 @@ def seeds(n: int, start: int = 1) -> np.ndarray:
     return mix(np.arange(start, start + n, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
 
 
+_BYTE_VALUES = seeds(256)
+
+
 @lru_cache(maxsize=2)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
@@ -123,10 +126,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     """64-bit polynomial hashes of the byte ranges [start, end)."""
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(seeds(256)[data] * up[: len(data)], out=sums[1:])
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """64-bit hashes of all runs of ``size`` bytes."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[: len(data) - size + 1])
+
+
 def windows(w: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first word and row of each run of ``size`` words; a shorter row that has words is one run."""
     weights, n, counts = seeds(size, 1000), len(w.hashes), w.counts
