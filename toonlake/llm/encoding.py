@@ -7,19 +7,19 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from toonlake.llm import text
-from toonlake.session import stored
 from toonlake.sources.tables import read_table
 
 # How a text is cut into words before merging, as published with the vocabulary.
@@ -66,34 +66,24 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataF
     empty texts have no tokens. Strings of special tokens are ordinary text.
 
     Texts are cut into words, and each block of texts keeps its words' numbers by position beside
-    one list of its distinct words. Those lists are shuffled by word, so that every task encodes
+    one list of its distinct words, both compressed. Those lists are shuffled by word, so that every task encodes
     the distinct words of its share once; the ids return to the blocks and take their positions.
     A word that fills a third of the corpus is one entry per block.
     """
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = stored(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-            partial(_split, pattern=pattern, parts=parts),
-            "block long, part int, words array<string>, doc_ids array<long>, sizes array<int>, codes array<int>",
-        ),
-        "words",
+    # In a fixed order, so that a block read again after the loss of an executor is the same block.
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").sortWithinPartitions("doc_id", "text")
+    # Blocks have keys from 0 on, and shares of words negative ones: both move in one exchange.
+    pieces = docs.mapInArrow(
+        partial(_split, pattern=pattern, parts=parts),
+        "key long, block long, packed binary, doc_ids array<long>, sizes array<int>",
     )
 
     def encode_words(table: pa.Table) -> pa.Table:
         return _encode_words(table, ranks)
 
-    ids = (
-        pieces.where("part >= 0")
-        .select("block", "part", "words")
-        .groupBy("part")
-        .applyInArrow(encode_words, "block long, part int, sizes array<int>, ids array<int>")
-    )
-    blocks = pieces.where("part < 0").select("block", "doc_ids", "sizes", "codes")
-    return (
-        blocks.groupBy("block")
-        .cogroup(ids.groupBy("block"))
-        .applyInArrow(_assemble, "doc_id long, tokens binary")
-    )
+    ids = pieces.groupBy("key").applyInArrow(encode_words, "block long, share long, packed binary")
+    return pieces.groupBy("key").cogroup(ids.groupBy("block")).applyInArrow(_assemble, "doc_id long, tokens binary")
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -114,63 +104,76 @@ def _split(batches: Iterator[pa.RecordBatch], pattern: str, parts: int) -> Itera
         words = list(numbers)
         part = np.array([zlib.crc32(w.encode()) % parts for w in words], dtype=np.int32)
         order = np.argsort(part, kind="stable")
-        place = np.empty(len(words), dtype=np.int32)
-        place[order] = np.arange(len(words), dtype=np.int32)
         used, starts = np.unique(part[order], return_index=True)
-        lists = pa.ListArray.from_arrays(
-            np.append(starts, len(words)).astype(np.int32), pa.array(words, pa.string()).take(pa.array(order))
-        )
+        lists = [_pack_words([words[i] for i in some]) for some in np.split(order, starts[1:])] if len(used) else []
         n = len(used)
         yield pa.RecordBatch.from_pydict(
             {
+                "key": pa.array([*(-1 - used.astype(np.int64)).tolist(), block], pa.int64()),
                 "block": pa.array([block] * (n + 1), pa.int64()),
-                "part": pa.array([*used.tolist(), -1], pa.int32()),
-                "words": pa.concat_arrays([lists.cast(pa.list_(pa.string())), pa.nulls(1, pa.list_(pa.string()))]),
+                "packed": pa.array([*lists, _pack_numbers(np.concatenate([[len(words)], part, *codes]))], pa.binary()),
                 "doc_ids": pa.array([None] * n + [batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "sizes": pa.array([None] * n + [np.array(sizes, np.int32)], pa.list_(pa.int32())),
-                "codes": pa.array([None] * n + [place[np.concatenate(codes)]], pa.list_(pa.int32())),
             }
         )
         block += 1
 
 
-def _flat(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    return np.concatenate([np.zeros(0, kind), *(np.asarray(c.flatten()) for c in column.chunks)]).astype(kind, copy=False)
+def _pack_words(words: list[str]) -> bytes:
+    """Words in one compressed string, parted by a byte that UTF-8 never uses."""
+    return zstandard.compress(b"\xff".join(w.encode() for w in words))
+
+
+def _unpack_words(packed: bytes) -> list[str]:
+    return [w.decode() for w in zstandard.decompress(packed).split(b"\xff")]
+
+
+def _pack_numbers(values: np.ndarray) -> bytes:
+    """Numbers compressed with their lowest bytes first, then the next ones, which are mostly alike."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
 
 
 def _encode_words(table: pa.Table, ranks: bytes) -> pa.Table:
-    """Ids of the words of one share, for each block that holds them; a word is encoded once."""
-    encoder = _word_encoder(ranks)
-    found = pa.chunked_array([c.flatten() for c in table.column("words").chunks], pa.string()).combine_chunks()
-    found = found.dictionary_encode()
-    ids = [np.array(encoder.encode_ordinary(w), dtype=np.int32) for w in found.dictionary.to_pylist()]
-    lengths, flat = np.array([len(i) for i in ids], np.int64), np.concatenate(ids)
-    at, codes = np.cumsum(lengths) - lengths, np.asarray(found.indices)
-    sizes = lengths[codes]
-    per_row = np.append(0, np.cumsum(np.asarray(pc.list_value_length(table.column("words")))))
-    ends = np.append(0, np.cumsum(sizes))[per_row]
-    return pa.table(
-        {
-            "block": table.column("block"),
-            "part": table.column("part"),
-            "sizes": pa.ListArray.from_arrays(per_row.astype(np.int32), sizes.astype(np.int32)),
-            "ids": pa.ListArray.from_arrays(ends.astype(np.int32), flat[text.ranges(at[codes], sizes)]),
-        }
-    )
+    """For the words of one share in each block, their numbers of ids and then the ids; a word is encoded once."""
+    if table.column("key")[0].as_py() >= 0:
+        return pa.schema({"block": pa.int64(), "share": pa.int64(), "packed": pa.binary()}).empty_table()
+    encode_word = lru_cache(maxsize=None)(_word_encoder(ranks).encode_ordinary)
+    packed = []
+    for words in table.column("packed").to_pylist():
+        ids = [encode_word(w) for w in _unpack_words(words)]
+        sizes = [len(i) for i in ids]
+        packed.append(_pack_numbers(np.fromiter(chain([len(ids)], sizes, *ids), np.int64)))
+    return pa.table({"block": table.column("block"), "share": table.column("key"), "packed": pa.array(packed, pa.binary())})
 
 
 def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
     """Put the ids of a block's words at the words' positions."""
-    words = words.sort_by("part")
-    lengths, ids = _flat(words.column("sizes"), np.int64), _flat(words.column("ids"), np.int32)
-    at, codes = np.cumsum(lengths) - lengths, _flat(blocks.column("codes"), np.int32)
-    sizes = lengths[codes]
-    tokens = ids[text.ranges(at[codes], sizes)].astype("<u4")
-    ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(_flat(blocks.column("sizes"), np.int64)))]
+    if not blocks.num_rows or blocks.column("key")[0].as_py() < 0:
+        return pa.schema({"doc_id": pa.int64(), "tokens": pa.binary()}).empty_table()
+    none = np.zeros(0, np.int64)
+    shares = [_unpack_numbers(p) for p in words.sort_by([("share", "descending")]).column("packed").to_pylist()]
+    lengths = np.concatenate([none, *(s[1 : 1 + s[0]] for s in shares)])
+    ids = np.concatenate([none, *(s[1 + s[0] :] for s in shares)]).astype("<u4")
+    # Shares come by part; words are numbered by first use, so frequent ones have small numbers.
+    codes = _unpack_numbers(blocks.column("packed")[0].as_py())
+    parts, codes = codes[1 : 1 + codes[0]], codes[1 + codes[0] :]
+    number = np.argsort(parts, kind="stable")
+    at, sizes = np.empty_like(lengths), np.empty_like(lengths)
+    at[number], sizes[number] = np.cumsum(lengths) - lengths, lengths
+    at, sizes = at[codes], sizes[codes]
+    tokens = ids[text.ranges(at, sizes)]
+    per_text = np.asarray(blocks.column("sizes").combine_chunks().flatten()).astype(np.int64)
+    ends = np.append(0, np.cumsum(sizes))[np.append(0, np.cumsum(per_text))]
     packed = pa.Array.from_buffers(
         pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int64) * 4), pa.py_buffer(tokens)]
     )
-    return pa.table({"doc_id": _flat(blocks.column("doc_ids"), np.int64), "tokens": packed.cast(pa.binary())})
+    doc_ids = blocks.column("doc_ids").combine_chunks().flatten()
+    return pa.table({"doc_id": doc_ids, "tokens": packed.cast(pa.binary())})
 
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
