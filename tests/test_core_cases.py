@@ -142,12 +142,27 @@ def test_jobs_refuse_empty_input(spark, tmp_path):
 def test_calendar_dimension(spark):
     from toonlake.operators.star import calendar
 
-    days = calendar(spark)
+    months = [(m, ["Winter", "Spring", "Summer", "Fall"][(m - 1) // 3]) for m in range(1, 13)]
+    seeds = spark.createDataFrame([*months, (13, "None")], "month_num int, anime_season string")
+    days = calendar(seeds)
     assert days.count() == 25933
     first = days.orderBy("date_key").first()
     assert (first.date_key, first.quarter, first.anime_season, len(first.month_name)) == (19600101, 1, "Winter", 9)
     seasons = {r.quarter: r.anime_season for r in days.select("quarter", "anime_season").distinct().collect()}
     assert seasons == {1: "Winter", 2: "Spring", 3: "Summer", 4: "Fall"}
+    changed = calendar(seeds.where("month_num <> 2").union(spark.sql("SELECT 5, 'Rainy'")).where(
+        "month_num <> 5 OR anime_season = 'Rainy'"))
+    by_month = {r.month: r.anime_season for r in changed.select("month", "anime_season").distinct().collect()}
+    assert (by_month[2], by_month[5], by_month[6], changed.count()) == (None, "Rainy", "Spring", 25933)
+
+
+def test_entity_lists_keep_names_and_decode_escapes(spark):
+    from toonlake.operators.nested import parse_entity_list
+
+    # Cells made up for this test.
+    cells = [r"[{'mal_id': 1, 'name': 'A\xa0B'}]", "[{'mal_id': 2, 'name': 'One, None, Two'}]", "[{'mal_id': 3, 'name': None}]"]
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string").select(parse_entity_list(F.col("cell")).alias("e"))
+    assert [r.e[0].name for r in rows.collect()] == ["A\xa0B", "One, None, Two", None]
 
 
 def test_pages_and_list_length_limits(spark):

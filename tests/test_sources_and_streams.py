@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from toonlake.operators import cleaning
+from toonlake.operators.incremental import incremental_title_sync
 from toonlake.sources import api, bulk, export
 from toonlake.sources.versioned import VersionedTable
-from toonlake.streaming.ratings import silver_ratings, start_ratings_stream
+from toonlake.streaming.ratings import compact_ratings, silver_ratings, start_ratings_stream
 from toonlake.streaming.titles import start_titles_stream
 
 # made-up titles with quotes, commas, line breaks, non-ASCII text and an empty title
@@ -85,11 +86,42 @@ def test_ratings_stream_restarts_and_equals_batch(spark, sf0001, tmp_path):
     for f in files[2:]:
         os.link(os.path.join(staged, f), feed / f)
     _wait(start_ratings_stream(spark, str(feed), ratings.schema, f"{root}/silver", f"{root}/ck"))
-    log_rows = spark.read.parquet(f"{root}/silver/_partitions").count()
+    log_rows = spark.read.parquet(f"{root}/silver/_batches").count()
     _wait(start_ratings_stream(spark, str(feed), ratings.schema, f"{root}/silver", f"{root}/ck"))
-    assert spark.read.parquet(f"{root}/silver/_partitions").count() == log_rows
-    got = silver_ratings(spark, f"{root}/silver")
-    assert sorted(got.collect()) == sorted(cleaning.clean_ratings(ratings).collect())
+    assert spark.read.parquet(f"{root}/silver/_batches").count() == log_rows
+    expected = sorted(cleaning.clean_ratings(ratings).collect())
+    assert sorted(silver_ratings(spark, f"{root}/silver").collect()) == expected
+    compact_ratings(spark, f"{root}/silver")
+    assert sorted(silver_ratings(spark, f"{root}/silver").collect()) == expected
+    # A last batch of one row, with fewer shuffle partitions than before.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        late = ratings.where("rating = 5 and user_id is not null and anime_id is not null").limit(1).withColumn(
+            "updated_at", F.lit("2030-01-01").cast("timestamp")).withColumn("rating", F.lit(9)).coalesce(1)
+        late.write.parquet(str(tmp_path / "late"))
+        file = next(f for f in os.listdir(tmp_path / "late") if f.endswith(".parquet"))
+        os.link(tmp_path / "late" / file, feed / file)
+        _wait(start_ratings_stream(spark, str(feed), ratings.schema, f"{root}/silver", f"{root}/ck"))
+        every = ratings.union(spark.read.parquet(str(tmp_path / "late")))
+        assert sorted(silver_ratings(spark, f"{root}/silver").collect()) == sorted(cleaning.clean_ratings(every).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+
+
+def test_csv_keeps_spaces_at_the_ends_of_values(spark, tmp_path):
+    df = spark.createDataFrame([(" padded ",), ("",)], "txt string")
+    assert export.write_csv(df, str(tmp_path / "out")) == 2
+    back = spark.read.options(**export.CSV_OPTIONS).csv(str(tmp_path / "out"))
+    assert " padded " in [r.txt for r in back.collect()]
+
+
+def test_landed_titles_keep_null_fields(spark, sf0001, tmp_path):
+    titles = spark.read.parquet(f"{sf0001}/anime_titles.parquet").withColumn("score", F.lit(None).cast("double"))
+    log = spark.read.parquet(f"{sf0001}/sync_log.parquet").withColumn("last_mal_id", F.lit(0).cast("long"))
+    incremental_title_sync(log, titles, str(tmp_path / "landed"), as_of="2027-01-01")
+    landed = spark.read.text(str(tmp_path / "landed"))
+    assert landed.count() and landed.where("value not like '%\"score\":null%'").isEmpty()
 
 
 def test_titles_stream_equals_batch_upsert(spark, sf001, tmp_path):

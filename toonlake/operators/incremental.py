@@ -49,7 +49,8 @@ def incremental_title_sync(sync_log: DataFrame, titles: DataFrame, landing_dir:
     batches = next_title_batches(titles, cursor, max_titles, batch_size)
     ts = as_timestamp(as_of) if as_of is not None else F.current_timestamp()
     landed = batches.withColumn("ingest_date", F.date_format(ts, "yyyy-MM-dd")).withColumn("sync_batch", F.col("batch"))
-    landed.drop("batch").write.mode("append").partitionBy("ingest_date", "sync_batch").json(landing_dir)
+    landed.drop("batch").write.mode("append").option("ignoreNullFields", False).partitionBy(
+        "ingest_date", "sync_batch").json(landing_dir)
     previous = sync_log.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     return batches.groupBy("batch").agg(F.max("mal_id").alias("last_mal_id"), F.count(F.lit(1)).alias("n")).select(
         (previous + F.col("batch")).cast("long").alias("id"),

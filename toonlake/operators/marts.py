@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toonlake.functions.exact import WHOLE, cents, half_up_ratio
-from toonlake.functions.joins import broadcast_if_small
 
 SCORECARD_COLUMNS = [
     "anime_key", "mal_id", "title", "type", "mal_score", "scored_by", "popularity_rank", "members",
@@ -92,7 +91,7 @@ def genre_trends(bridge: DataFrame, genres: DataFrame, scorecard: DataFrame) ->
     """Per genre and release year: titles, mean score and members (each title counts fully in
     each of its genres)."""
     joined = (
-        bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name", "parent_category")), "genre_key")
+        bridge.join(genres.select("genre_key", "genre_name", "parent_category"), "genre_key")
         .join(scorecard.select("anime_key", "season_year", "mal_score", "members"), "anime_key")
         .filter(F.col("season_year").isNotNull())
     )
@@ -107,7 +106,7 @@ def genre_trends(bridge: DataFrame, genres: DataFrame, scorecard: DataFrame) ->
 def studio_performance(bridge: DataFrame, studios: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Per studio and release year: titles, mean score, mean (rounded) Bayesian score, members."""
     joined = (
-        bridge.join(broadcast_if_small(studios.select("studio_key", "studio_name")), "studio_key")
+        bridge.join(studios.select("studio_key", "studio_name"), "studio_key")
         .join(scorecard.select("anime_key", "season_year", "mal_score", "bayesian_weighted_score", "members"),
               "anime_key")
         .filter(F.col("season_year").isNotNull())
@@ -151,7 +150,7 @@ def genre_cooccurrence(bridge: DataFrame, genres: DataFrame) -> DataFrame:
         .select("_keys", "_titles", "a_key", F.explode("_keys").alias("b_key"))
         .filter(F.col("a_key") < F.col("b_key"))
     )
-    names = broadcast_if_small(genres.select("genre_key", "genre_name").distinct())
+    names = genres.select("genre_key", "genre_name").distinct()
     a = names.select(F.col("genre_key").alias("a_key"), F.col("genre_name").alias("genre_a_name"))
     b = names.select(F.col("genre_key").alias("b_key"), F.col("genre_name").alias("genre_b_name"))
     named = pairs.join(a, "a_key").join(b, "b_key").select("_keys", "_titles", "genre_a_name", "genre_b_name").distinct()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toonlake.functions.exact import WHOLE, cents, truncate_ratio
-from toonlake.functions.joins import broadcast_if_small
 from toonlake.functions.keys import dense_rank_keys
 from toonlake.operators.marts import _mean_score, _mean_weighted, _score_sums, _weighted_sums, top_by
 from toonlake.operators.nested import explode_genres
@@ -54,7 +53,7 @@ def yoy_title_growth(scorecard: DataFrame) -> DataFrame:
 def genre_title_share(bridge: DataFrame, genres: DataFrame) -> DataFrame:
     """Distinct titles per genre name over distinct titles with any genre."""
     with_any = bridge.select("anime_key").distinct().agg(F.count(F.lit(1))).scalar()
-    named = bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name")), "genre_key").select(
+    named = bridge.join(genres.select("genre_key", "genre_name"), "genre_key").select(
         "genre_name", "anime_key"
     ).distinct()
     return named.groupBy("genre_name").agg(F.count(F.lit(1)).alias("titles")).select(
@@ -105,7 +104,7 @@ def score_percentile_rank(scorecard: DataFrame) -> DataFrame:
     ranks = dense_rank_keys(scored, ["mal_score"], "_r")
     n = ranks.agg(F.count(F.lit(1)).cast(WHOLE)).scalar()
     pr = F.when(n == 1, F.lit(1.0)).otherwise(truncate_ratio(F.col("_r") - 1, n - 1, 3))
-    return scored.join(broadcast_if_small(ranks), "mal_score").select("mal_id", "mal_score", pr.alias("percentile_rank"))
+    return scored.join(ranks, "mal_score").select("mal_id", "mal_score", pr.alias("percentile_rank"))
 
 
 def top_genres(titles: DataFrame, n: int = 15) -> DataFrame:
@@ -125,6 +124,16 @@ def top_studios(titles: DataFrame, n: int = 15) -> DataFrame:
     return top_by(counts, order, n, ["studio_name", "count", "avg_score"])
 
 
+def studio_titles(bridge: DataFrame, studios: DataFrame, scorecard: DataFrame) -> DataFrame:
+    """Every title of every studio, once for each studio key, with the title's scorecard figures."""
+    names = studios.groupBy("studio_key").agg(F.min("studio_name").alias("studio_name"))
+    cards = scorecard.select("anime_key", "mal_id", "title", "type", "season", "season_year", "mal_score",
+                             "bayesian_weighted_score", "members")
+    return bridge.select("studio_key", "anime_key").distinct().join(cards, "anime_key").join(names, "studio_key").select(
+        "studio_key", "studio_name", *cards.columns[1:]
+    )
+
+
 def studio_leaderboard(bridge: DataFrame, studios: DataFrame, scorecard: DataFrame) -> DataFrame:
     """All-time figures per studio from its distinct titles (not from yearly means)."""
     names = studios.groupBy("studio_key").agg(F.min("studio_name").alias("studio_name"))
@@ -145,7 +154,7 @@ def studio_genre_matrix(studio_bridge: DataFrame, genre_bridge: DataFrame, genre
     """Per studio and genre name: distinct titles, and their share of the studio's titles with
     any genre."""
     by_studio = studio_bridge.select("studio_key", "anime_key").distinct()
-    by_genre = genre_bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name")), "genre_key").select(
+    by_genre = genre_bridge.join(genres.select("genre_key", "genre_name"), "genre_key").select(
         "anime_key", "genre_name"
     ).distinct()
     linked = by_studio.join(by_genre, "anime_key")
@@ -181,7 +190,7 @@ def season_competition(scorecard: DataFrame, strong_score: float = 7.8) -> DataF
 
 def genre_score_volume(bridge: DataFrame, genres: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Per genre name: distinct titles and their mean score (each title once)."""
-    named = bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name")), "genre_key").select(
+    named = bridge.join(genres.select("genre_key", "genre_name"), "genre_key").select(
         "genre_name", "anime_key"
     ).distinct()
     rows = named.join(scorecard.select("anime_key", "mal_score"), "anime_key")
@@ -202,7 +211,7 @@ def genre_share_by_year(bridge: DataFrame, genres: DataFrame, scorecard: DataFra
     """Per release year and genre name: distinct titles of that year carrying the genre, and their
     share of that year's titles with any genre (the genre-popularity-over-time view)."""
     years = scorecard.filter(F.col("season_year").isNotNull()).select("anime_key", "season_year")
-    named = bridge.join(broadcast_if_small(genres.select("genre_key", "genre_name")), "genre_key").select(
+    named = bridge.join(genres.select("genre_key", "genre_name"), "genre_key").select(
         "anime_key", "genre_name"
     ).distinct().join(years, "anime_key")
     cells = named.groupBy("season_year", "genre_name").agg(F.count(F.lit(1)).alias("titles"))

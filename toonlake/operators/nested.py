@@ -54,10 +54,11 @@ def explode_producers(titles: DataFrame) -> DataFrame:
 def parse_entity_list(text: Column) -> Column:
     """Parse a list of ``{mal_id, name}`` objects written as JSON or as a Python literal.
 
-    Single quotes are accepted and a bare ``None`` value becomes JSON null. A cell that does not
+    Single quotes and ``\\xNN`` escapes are accepted, and ``None`` as the value of a key becomes JSON null. A cell that does not
     start with ``[`` or does not parse gives null, so it contributes no rows.
     """
-    as_json = F.regexp_replace(text, r"(?<=[:\[,]\s{0,8})None(?=\s*[,}\]])", "null")
+    as_json = F.regexp_replace(text, r"(?<=(mal_id|name|type)['\"]\s{0,8}:\s{0,8})None(?=\s*[,}])", "null")
+    as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
     parsed = F.from_json(
         as_json,
         ENTITY_LIST_SCHEMA,

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toonlake.functions.exact import cents, half_up_ratio
-from toonlake.functions.joins import broadcast_if_small
 from toonlake.operators.nested import entity_names
 from toonlake.session import checkpointed
 
@@ -278,8 +277,7 @@ def _score_parts(ga: str, ra: str, gb: str, rb: str) -> tuple:
     return num.cast("long"), (F.lit(10000) * union).cast("long")
 
 
-def genre_score_similarity(titles: DataFrame, k: int = 50, weight_genre: float = 0.4,
-                           bucket_cents: int = 25) -> DataFrame:
+def genre_score_similarity(titles: DataFrame, k: int = 50) -> DataFrame:
     """``0.4*Jaccard(genres) + 0.6*(1 - |score_a - score_b|/10)`` for titles sharing a genre name,
     best ``k`` per title, with the first two shared names as the explanation.
 
@@ -287,16 +285,7 @@ def genre_score_similarity(titles: DataFrame, k: int = 50, weight_genre: float =
     groups, so groups are paired instead of titles, each group offers only its ``k+1`` smallest
     ids (the only ones that can make a top list), and the ranked list is built once per group
     and then handed to its titles.
-
-    Pairs are further limited by score distance, exactly: a pair scores at most
-    ``1 - 0.0006*|score gap in hundredths|``. A first pass pairs each group with groups in nearby
-    score buckets only and takes its ``(k+1)``-th best score T, a lower bound of the final one; the
-    full pass then joins only buckets within the gap that can still reach T. The bound tightens
-    as the catalogue grows, so the pairs examined per group shrink relative to the catalogue.
     """
-    if abs(weight_genre - 0.4) > 1e-12:
-        raise ValueError("only the 0.4 / 0.6 weighting is supported")
-    width = F.lit(bucket_cents)
     scored = titles.filter(F.col("score").isNotNull()).select(
         "mal_id", cents("score").cast("long").alias("_r"),
         F.array_sort(F.array_distinct(F.filter(entity_names("genres"), lambda x: x.isNotNull()))).alias("_g"),
@@ -305,45 +294,21 @@ def genre_score_similarity(titles: DataFrame, k: int = 50, weight_genre: float =
     groups = checkpointed(scored.withColumn("_i", F.row_number().over(w_ids)).filter(F.col("_i") <= k + 1).groupBy("_g", "_r").agg(
         F.array_sort(F.collect_list("mal_id")).alias("_ids")
     ))
+    left = groups.select(F.col("_g").alias("ga"), F.col("_r").alias("ra"), F.explode("_g").alias("_name"))
     right = groups.select(
-        F.col("_g").alias("gb"), F.col("_r").alias("rb"), F.col("_ids").alias("ids_b"), F.explode("_g").alias("_name"),
-        F.floor(F.col("_r") / width).alias("_bucket"),
-    )
-    first_bucket = groups.agg(F.min(F.floor(F.col("_r") / width))).scalar()
-    last_bucket = groups.agg(F.max(F.floor(F.col("_r") / width))).scalar()
-
-    def candidates(left: DataFrame) -> DataFrame:
-        """``left`` holds (ga, ra, _lo, _hi, _gap): pair it with groups sharing a genre whose score
-        bucket lies in ``_lo.._hi`` and whose score is within ``_gap`` (null: any)."""
-        spread = left.select("ga", "ra", "_gap", F.explode("ga").alias("_name"), "_lo", "_hi").select(
-            "ga", "ra", "_gap", "_name", F.explode(F.sequence("_lo", "_hi")).alias("_bucket")
-        )
-        gp = spread.join(right, ["_name", "_bucket"]).filter(
-            (F.col("_name") == F.array_min(F.array_intersect("ga", "gb")))
-            & (F.col("_gap").isNull() | (F.abs(F.col("ra") - F.col("rb")) <= F.col("_gap")))
-        )
-        num, den = _score_parts("ga", "ra", "gb", "rb")
-        # decimal(18,0) / decimal(18,0) keeps 19 fractional digits: enough to order any two ratios
-        exact = num.cast("decimal(18,0)") / den.cast("decimal(18,0)")
-        scored_pairs = gp.select("ga", "ra", "gb", "ids_b", num.alias("_num"), den.alias("_den"), exact.alias("_raw"))
-        cand = scored_pairs.select("ga", "ra", "gb", "_num", "_den", "_raw", F.explode("ids_b").alias("b"))
-        w_best = Window.partitionBy("ga", "ra").orderBy(F.col("_raw").desc(), F.col("b").asc())
-        return cand.withColumn("_p", F.row_number().over(w_best)).filter(F.col("_p") <= k + 1)
-
-    own = F.floor(F.col("_r") / width)
-    near = groups.select(F.col("_g").alias("ga"), F.col("_r").alias("ra"), (own - 1).alias("_lo"), (own + 1).alias("_hi"),
-                         F.lit(None).cast("long").alias("_gap"))
-    bound = candidates(near).filter(F.col("_p") == k + 1).select(
-        "ga", "ra", F.floor((F.col("_den") - F.col("_num")) * 10000 / (F.col("_den") * 6)).cast("long").alias("_gap")
+        F.col("_g").alias("gb"), F.col("_r").alias("rb"), F.col("_ids").alias("ids_b"), F.explode("_g").alias("_name")
     )
-    full = groups.select(F.col("_g").alias("ga"), F.col("_r").alias("ra")).join(bound, ["ga", "ra"], "left")
-    lo = F.when(F.col("_gap").isNull(), F.lit(first_bucket)).otherwise(
-        F.greatest(F.floor((F.col("ra") - F.col("_gap")) / width), F.lit(first_bucket)))
-    hi = F.when(F.col("_gap").isNull(), F.lit(last_bucket)).otherwise(
-        F.least(F.floor((F.col("ra") + F.col("_gap")) / width), F.lit(last_bucket)))
-    best = candidates(full.select("ga", "ra", lo.alias("_lo"), hi.alias("_hi"), "_gap"))
+    # Groups that share several genres meet once, at the first of them.
+    paired = left.join(right, "_name").filter(F.col("_name") == F.array_min(F.array_intersect("ga", "gb")))
+    num, den = _score_parts("ga", "ra", "gb", "rb")
+    # decimal(18,0) / decimal(18,0) keeps 19 fractional digits: enough to order any two ratios
+    exact = num.cast("decimal(18,0)") / den.cast("decimal(18,0)")
+    scored_pairs = paired.select("ga", "ra", "gb", "ids_b", num.alias("_num"), den.alias("_den"), exact.alias("_raw"))
+    cand = scored_pairs.select("ga", "ra", "gb", "_num", "_den", "_raw", F.explode("ids_b").alias("b"))
+    w_best = Window.partitionBy("ga", "ra").orderBy(F.col("_raw").desc(), F.col("b").asc())
+    best = cand.withColumn("_p", F.row_number().over(w_best)).filter(F.col("_p") <= k + 1)
     members = scored.select(F.col("mal_id").alias("a"), F.col("_g").alias("ga"), F.col("_r").alias("ra"))
-    pairs = members.join(broadcast_if_small(best), ["ga", "ra"]).filter(F.col("a") != F.col("b"))
+    pairs = members.join(best, ["ga", "ra"]).filter(F.col("a") != F.col("b"))
     w_a = Window.partitionBy("a").orderBy(F.col("_raw").desc(), F.col("b").asc())
     top = pairs.withColumn("_q", F.row_number().over(w_a)).filter(F.col("_q") <= k)
     shared = F.slice(F.array_sort(F.array_intersect("ga", "gb")), 1, 2)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toonlake.functions.exact import half_up_ratio
-from toonlake.functions.joins import broadcast_if_small
 from toonlake.functions.keys import attach_dense_rank, dense_rank_keys, rank_rows
 from toonlake.operators.nested import explode_genres, explode_studios
 
@@ -53,7 +52,7 @@ def dim_genre(titles: DataFrame, genre_mapping: DataFrame) -> DataFrame:
         .select("genre_id", "genre_name", "genre_type")
         .distinct()
     )
-    seed = broadcast_if_small(genre_mapping.select(F.col("genre_id"), F.col("parent_category")), 100_000)
+    seed = genre_mapping.select(F.col("genre_id"), F.col("parent_category"))
     enriched = seen.join(seed, "genre_id", "left").select(
         F.col("genre_id").alias("mal_genre_id"),
         "genre_name",
@@ -95,22 +94,28 @@ def dim_user(clean: DataFrame, power: int = 100, active: int = 20) -> DataFrame:
     )
 
 
-def calendar(spark, start: str = "1960-01-01", end: str = "2030-12-31") -> DataFrame:
-    """Date dimension: one row per day with its key, parts and broadcast season."""
-    days = spark.range(1).select(
+def calendar(seasons: DataFrame, start: str = "1960-01-01", end: str = "2030-12-31") -> DataFrame:
+    """Date dimension: one row per day with its key, parts and broadcast season.
+
+    ``seasons`` gives the season of each month (``month_num``, ``anime_season``); it is null for a
+    month without one.
+    """
+    days = seasons.sparkSession.range(1).select(
         F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end)), F.expr("interval 1 day"))).alias("d")
     )
-    q = F.quarter("d")
-    return days.select(
+    by_month = seasons.groupBy(F.col("month_num").alias("month")).agg(F.min("anime_season").alias("anime_season"))
+    dates = days.select(
         date_key(F.col("d")).alias("date_key"),
         F.col("d").alias("full_date"),
         F.year("d").alias("year"),
-        q.alias("quarter"),
+        F.quarter("d").alias("quarter"),
         F.month("d").alias("month"),
         F.rpad(F.date_format("d", "MMMM"), 9, " ").alias("month_name"),
-        F.when(q == 1, "Winter").when(q == 2, "Spring").when(q == 3, "Summer").otherwise("Fall").alias("anime_season"),
         F.year("d").alias("season_year"),
     )
+    return dates.join(by_month, "month", "left").select(
+        "date_key", "full_date", "year", "quarter", "month", "month_name", "anime_season", "season_year"
+    )
 
 
 def bridge_anime_genre(titles_with_key: DataFrame, genres: DataFrame) -> DataFrame:
@@ -147,7 +152,7 @@ def fact_user_ratings(clean: DataFrame, users: DataFrame, titles_dim: DataFrame,
     """
     joined = (
         clean.join(users.select(F.col("mal_user_id_hash").alias("user_key_hash"), "user_key"), "user_key_hash")
-        .join(broadcast_if_small(titles_dim.select(F.col("mal_id").alias("anime_id"), "anime_key")), "anime_id")
+        .join(titles_dim.select(F.col("mal_id").alias("anime_id"), "anime_key"), "anime_id")
         .select("user_key", "anime_key", "score", "watch_status", "episodes_watched")
     )
     keyed = rank_rows(joined, ["user_key", "anime_key"], "rating_sk")

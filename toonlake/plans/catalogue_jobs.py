@@ -21,6 +21,7 @@ def warehouse(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> Warehous
         read_table(spark, folder, "anime_ratings"),
         read_table(spark, folder, "genre_mapping"),
         as_of,
+        seasons=read_table(spark, folder, "season_calendar"),
     )
 
 
@@ -138,6 +139,15 @@ def studio_leaderboard(spark, folder):
     return measures.studio_leaderboard(w.bridge_anime_studio, w.dim_studio, w.agg_anime_scorecard)
 
 
+def studio_titles(spark, folder):
+    w = warehouse(spark, folder)
+    return measures.studio_titles(w.bridge_anime_studio, w.dim_studio, w.agg_anime_scorecard)
+
+
+def calendar_dimension(spark, folder):
+    return warehouse(spark, folder).dim_date
+
+
 def studio_genre_matrix(spark, folder):
     w = warehouse(spark, folder)
     return measures.studio_genre_matrix(w.bridge_anime_studio, w.bridge_anime_genre, w.dim_genre)
@@ -246,8 +256,8 @@ def recent_syncs(spark, folder, n: int = 10):
     return explore.recent_syncs(read_table(spark, folder, "sync_log"), n)
 
 
-# A question an analyst asks of the registered tables: the size of each, and how many
-# titles the latest successful sync of each entity covered.
+# A question an analyst asks of the registered tables: the size of each, and for the log the last
+# title of each entity's latest successful sync.
 ADHOC_EXAMPLE = """
 SELECT t.table_name, t.row_count, s.entity, s.last_mal_id
 FROM (

@@ -4,7 +4,6 @@ read back from what it wrote, or the rows it reports."""
 
 from __future__ import annotations
 
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -132,10 +131,9 @@ def scd2_titles(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.scd2_history(stats)
 
 
-def _await(query, timeout_s: int = 1800) -> None:
-    deadline = time.time() + timeout_s
-    while query.isActive and time.time() < deadline:
-        query.awaitTermination(5)
+def _await(query) -> None:
+    """Wait until a stream has caught up, however long that takes."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 

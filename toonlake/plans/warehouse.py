@@ -28,12 +28,14 @@ class Warehouse:
     """Tables of the star schema over raw titles, ratings and the genre seed."""
 
     def __init__(self, titles: DataFrame, ratings: DataFrame | None = None,
-                 genre_mapping: DataFrame | None = None, as_of=DEFAULT_AS_OF, min_votes: int = 1000):
+                 genre_mapping: DataFrame | None = None, as_of=DEFAULT_AS_OF, min_votes: int = 1000,
+                 seasons: DataFrame | None = None):
         self.titles = titles
         self.ratings = ratings
         self.genre_mapping = genre_mapping
         self.as_of = as_of
         self.min_votes = min_votes
+        self.seasons = seasons
 
     @cached_property
     def keyed_titles(self) -> DataFrame:
@@ -63,6 +65,10 @@ class Warehouse:
     def dim_user(self) -> DataFrame:
         return star.dim_user(self.stg_ratings)
 
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return star.calendar(self.seasons)
+
     @cached_property
     def bridge_anime_genre(self) -> DataFrame:
         return star.bridge_anime_genre(self.keyed_titles, self.dim_genre)
@@ -135,7 +141,6 @@ def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
     quality report, also written as ``quality_report``.
     """
     from toonlake.operators.quality import quality_report
-    from toonlake.operators.star import calendar
     from toonlake.sources.versioned import VersionedTable
 
     spark = w.titles.sparkSession
@@ -150,5 +155,5 @@ def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
         w.replace(name, store(name, w.table(name)))
     for name in MART_TABLES:
         store(name, mart(w, name))
-    store("dim_date", calendar(spark))
+    store("dim_date", w.dim_date)
     return store("quality_report", quality_report(w.table))

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Header and RFC 4180 quoting, with spaces at either end of a value kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def flatten_for_csv(df: DataFrame) -> DataFrame:
     """Nested columns (arrays, structs, maps) become JSON text; CSV holds scalars only."""
     nested = (T.ArrayType, T.StructType, T.MapType)
@@ -19,9 +25,9 @@ def flatten_for_csv(df: DataFrame) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> int:
     """Write a header CSV with RFC 4180 quoting and return the rows written (counted on the
     written files, so the figure is what a reader sees)."""
-    flatten_for_csv(df).write.option("header", True).option("escape", '"').csv(path)
+    flatten_for_csv(df).write.options(**CSV_OPTIONS).csv(path)
     spark = df.sparkSession
-    return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path).count()
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(path).count()
 
 
 def export_csv(spark: SparkSession, tables: dict[str, object], out_dir: str) -> DataFrame:
@@ -36,6 +42,7 @@ def export_csv(spark: SparkSession, tables: dict[str, object], out_dir: str) ->
             df = source() if callable(source) else source
             results.append((name, write_csv(df, f"{out_dir.rstrip('/')}/{name}"), True))
         except Exception:
+            logging.getLogger(__name__).exception("table %s was not exported", name)
             results.append((name, None, False))
     return spark.createDataFrame(results, "table_name string, rows_written long, ok boolean")
 
@@ -52,5 +59,6 @@ def copy_tables_jdbc(spark: SparkSession, tables: dict[str, object], url: str,
             copied = spark.read.jdbc(url, name, properties=properties or {}).count()
             results.append((name, copied, True))
         except Exception:
+            logging.getLogger(__name__).exception("table %s was not exported", name)
             results.append((name, None, False))
     return spark.createDataFrame(results, "table_name string, rows_copied long, ok boolean")

@@ -85,7 +85,9 @@ class PartitionedHistory:
         id) when given.
         """
         folder = f"{self.root}/parts/{uuid.uuid4().hex[:12]}"
-        df.withColumn("_part", F.col(self.key).cast("string")).write.partitionBy("_part").parquet(folder)
+        # A partition's rows go to few files; Spark splits large partitions by size.
+        rows = df.withColumn("_part", F.col(self.key).cast("string")).hint("rebalance", "_part")
+        rows.write.partitionBy("_part").parquet(folder)
         written = self.spark.read.parquet(folder).select("_part").distinct()
         rows = written.select(
             F.col("_part").alias("value"), F.concat(F.lit(f"{folder}/_part="), F.col("_part")).alias("path"),

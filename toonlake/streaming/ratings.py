@@ -1,83 +1,81 @@
 """The silver ratings dataset maintained from the rating feed read as a stream.
 
-The current rating of each (user, title) lives in Structured Streaming's state store: a
-streaming aggregation keeps the minimum of an ordering key that sorts the current rating first
-(newest time, nulls last, then higher rating, status, progress). Late rows with an older time
-lose by construction. The silver table is stored in hash buckets of (user, title); each
-micro-batch rewrites only the buckets its changed pairs fall in, and logs them with its batch id,
-so a replayed batch after a restart changes nothing.
+Each micro-batch appends its valid rows in a folder of its own and logs it with its batch id, so a
+replayed batch changes nothing and no batch rewrites what others wrote. Readers choose the current
+rating of each (user, title) among all stored rows, which gives the same result however the feed was
+cut into batches, and needs no streaming state. :func:`compact_ratings` replaces the batches so far
+by one folder of current ratings.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toonlake.operators.cleaning import CLEAN_COLUMNS, filter_valid_ratings, user_hash
-from toonlake.operators.incremental import merge_by_key
-from toonlake.sources.versioned import PartitionedHistory
+from toonlake.operators.cleaning import clean_ratings, dedupe_latest, filter_valid_ratings
+
 
-KEYS = ["raw_user_id", "anime_id"]
+def _log(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return spark.read.schema("first long, last long, path string").parquet(f"{root}/_batches")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def current_rating_key() -> Column:
-    """Ordering key whose minimum is the current rating (see :func:`latest_rating_order`)."""
-    t = F.col("updated_at")
-    return F.struct(
-        t.isNull().alias("t_missing"),
-        (-F.coalesce(F.unix_micros(t), F.lit(0))).alias("t"),
-        F.col("rating").isNull().alias("r_missing"),
-        (-F.coalesce(F.col("rating"), F.lit(0))).alias("r"),
-        F.col("watch_status").isNull().alias("s_missing"),
-        F.coalesce(F.col("watch_status"), F.lit("")).alias("s"),
-        F.col("episodes_watched").isNull().alias("e_missing"),
-        (-F.coalesce(F.col("episodes_watched"), F.lit(0))).alias("e"),
-        F.struct("user_id", "anime_id", "rating", "watch_status", "episodes_watched", "updated_at").alias("row"),
-    )
+def _append(rows: DataFrame, root: str, first: int, last: int) -> None:
+    """Store rows as those of the batches ``first`` to ``last``; they count once the log names them."""
+    path = f"{root}/batches/{first}-{last}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(path)
+    entry = rows.sparkSession.range(1).select(F.lit(first).alias("first"), F.lit(last).alias("last"), F.lit(path).alias("path"))
+    entry.select(F.col("first").cast("long"), F.col("last").cast("long"), "path").write.mode("append").parquet(f"{root}/_batches")
 
 
-def current_ratings(valid: DataFrame) -> DataFrame:
-    """Per (user, title) the current rating, as a (streaming or batch) aggregation."""
-    best = valid.groupBy("user_id", "anime_id").agg(F.min(current_rating_key()).alias("_k"))
-    return best.select(
-        F.col("user_id").alias("raw_user_id"), user_hash(F.col("user_id")).alias("user_key_hash"), "anime_id",
-        F.col("_k.row.rating").alias("score"), F.col("_k.row.watch_status").alias("watch_status"),
-        F.col("_k.row.episodes_watched").alias("episodes_watched"),
-    )
+def _stored(spark: SparkSession, root: str) -> tuple[int, DataFrame] | None:
+    """The last batch and the rows of all batches, each read from the widest folder that holds it."""
+    log = _log(spark, root)
+    if log is None:
+        return None
+    paths, last = [], -1
+    for entry in log.orderBy("first", F.desc("last"), "path").toLocalIterator():
+        if entry.last > last:
+            paths.append(entry.path)
+            last = entry.last
+    return last, spark.read.parquet(*paths)
 
 
 def silver_ratings(spark: SparkSession, silver_root: str) -> DataFrame | None:
-    """The maintained silver ratings (all buckets, latest copy of each)."""
-    stored = PartitionedHistory(spark, silver_root, "_bucket").read()
-    return None if stored is None else stored.select(*CLEAN_COLUMNS)
+    """The maintained silver ratings: one current rating for each user and title."""
+    stored = _stored(spark, silver_root)
+    return None if stored is None else clean_ratings(stored[1])
+
+
+def compact_ratings(spark: SparkSession, silver_root: str) -> None:
+    """Store the current ratings of all batches so far as one folder, which readers use from then on.
+
+    Run it while no stream writes. The older folders stay; nothing reads them any more.
+    """
+    stored = _stored(spark, silver_root)
+    if stored is not None:
+        _append(dedupe_latest(stored[1]), silver_root, 0, stored[0])
 
 
 def start_ratings_stream(spark: SparkSession, feed_dir: str, schema, silver_root: str, checkpoint: str,
-                         file_glob: str = "*.parquet", max_files_per_trigger: int = 1, available_now: bool = True,
-                         buckets: int | None = None):
+                         file_glob: str = "*.parquet", max_files_per_trigger: int = 256, available_now: bool = True):
     """Start the stream over the rating feed's Parquet files in ``feed_dir`` matching ``file_glob``;
-    returns the query. ``buckets`` sets how finely the stored table is split for rewrites
-    (default: the session's shuffle partitions, which track the cluster's size)."""
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    silver = PartitionedHistory(spark, silver_root, "_bucket")
+    returns the query."""
     feed = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option(
         "pathGlobFilter", file_glob).parquet(feed_dir)
-    changed = current_ratings(filter_valid_ratings(feed))
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if silver.has_tag(batch_id):
-            return
-        rows = batch.select(*CLEAN_COLUMNS).withColumn(
-            "_bucket", F.pmod(F.xxhash64(*KEYS), F.lit(buckets)).cast("int")
-        ).persist()
-        touched = [str(r[0]) for r in rows.select("_bucket").distinct().collect()]
-        if touched:
-            stored = silver.read(touched)
-            merged = rows if stored is None else merge_by_key(stored.select(*rows.columns), rows, KEYS)
-            silver.write_partitions(merged, tag=batch_id)
-        rows.unpersist()
-
-    writer = changed.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge_batch)
+
+    def append_batch(batch: DataFrame, batch_id: int) -> None:
+        log = _log(spark, silver_root)
+        if log is None or log.filter(F.col("last") >= batch_id).isEmpty():
+            _append(batch, silver_root, batch_id, batch_id)
+
+    writer = filter_valid_ratings(feed).writeStream.option("checkpointLocation", checkpoint).foreachBatch(append_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
