@@ -16,7 +16,7 @@ from toonlake.session import stored
 from toonlake.sources.tables import read_table
 
 # Elements whose content is never text of the page.
-HIDDEN = "script style noscript template svg math iframe object head select textarea button canvas audio video"
+HIDDEN = "title script style noscript template svg math iframe object head select textarea button canvas audio video"
 # Elements that hold a page's other parts.
 OTHER_PARTS = set("nav header footer aside form dialog menu fieldset".split())
 # Words in the class, id or role of elements that hold a page's other parts.
@@ -30,6 +30,8 @@ INLINE = set(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr""".split()
 )
+# Elements that every page has, written or not.
+PAGE = {"html", "body"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks of text, which are not part of the path of the element that holds them.
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
@@ -50,7 +52,7 @@ class Page:
     """Blocks of text by the path of the element that holds them, in page order, and all paths seen."""
 
     blocks: list[tuple[str, str]] = field(default_factory=list)
-    paths: set[str] = field(default_factory=set)
+    paths: set[str] = field(default_factory=lambda: {""})
 
     def best_path(self) -> str | None:
         """The path that holds most text outside links; of equals, the first in the alphabet."""
@@ -105,7 +107,7 @@ def read_page(source: str) -> Page:
             parts.append(" " if not hidden else "")
             continue
         finish()
-        if tag in VOID or tag in LEAVES and not token["attributes"]:
+        if tag in VOID or tag in PAGE or tag in LEAVES and not token["attributes"]:
             continue
         if not token["end"]:
             name, other = _element(tag, token["attributes"])

@@ -81,10 +81,10 @@ def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    query_ids, a = _matrix(queries)
-    ids, b = _matrix(candidates)
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(query_ids) and len(ids):
+    if queries.num_rows and candidates.num_rows:
+        query_ids, a = _matrix(queries)
+        ids, b = _matrix(candidates)
         values_a, scale_a, missed_a, norms_a = _rounded(a)
         values_b, scale_b, missed_b, norms_b = _rounded(b)
         # Floats hold sums of 8-bit products exactly: up to 1,040 of them in single precision.
