@@ -26,7 +26,7 @@ from toonlake.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes of text whose words are numbered together.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 class _Numbers(dict):
@@ -178,7 +178,7 @@ def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     table = _token_bytes(ranks)
-    for batch in text.slices(batches, "tokens", BLOCK_BYTES):
+    for batch in text.slices(batches, "tokens"):
         packed = batch.column("tokens")
         decoded = [
             None if t is None else b"".join(map(table.__getitem__, np.frombuffer(t, "<u4").tolist()))

@@ -29,7 +29,7 @@ BYTE_KINDS = (
     b"'\"()-",
     bytes(range(128, 256)),
 )
-STEPS = 25
+STEPS = 15
 RIDGE = 1e-4
 
 

@@ -8,14 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once; NumPy needs about forty bytes of memory for each.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 # Rows of a slice are numbered in this many bits, beside which a hash keeps the other 52.
 ROW_BITS = 12
 
@@ -40,19 +39,24 @@ def seeds(n: int, start: int = 1) -> np.ndarray:
 _BYTE_VALUES = seeds(256)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+_tables: list[np.ndarray] = []
+
+
+def _power_tables(n: int) -> list[np.ndarray]:
+    """Powers of the hash base and of its inverse, at least ``n``; one pair of tables serves all slices."""
+    if not _tables or len(_tables[0]) < n:
+        _tables[:] = _powers(max(n + n // 4, SLICE_BYTES + SLICE_BYTES // 2))
+    return _tables
+
+
+def _powers(size: int) -> list[np.ndarray]:
     inverse = pow(_BASE, -1, 1 << 64)
     out = []
     for base in (_BASE, inverse):
         p = np.full(size, base & _MASK, dtype=np.uint64)
         p[0] = 1
         out.append(np.cumprod(p, dtype=np.uint64))
-    return out[0], out[1]
-
-
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    return _powers(max(SLICE_BYTES, 1 << (n - 1).bit_length()) if n else SLICE_BYTES)
+    return out
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
