@@ -166,7 +166,7 @@ def test_hybrid_blend_matches_brute_force_given_factors(spark):
         by_collab = sorted((b for b in others if a in fac and b in fac), key=lambda b: (-round(collab(a, b), 9), b))[:5]
         cands = set(by_content) | set(by_collab)
         score = {b: (0.7 * collab(a, b) + 0.3 * content(a, b)) if a % 2 else content(a, b) for b in cands}
-        for pos, b in enumerate(sorted(cands, key=lambda b: (-score[b], b))[:3], 1):
+        for pos, b in enumerate(sorted(cands, key=lambda b: (-round(score[b], 9), b))[:3], 1):
             want[(a, pos)] = (b, score[b])
     assert set(want) == {(r.anime_id, r.position) for r in got}
     for r in got:

@@ -86,7 +86,11 @@ def registered_tables(spark: SparkSession) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables() if t.isTemporary)
 
 
-def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
-    """Run an analyst's Spark SQL over the given tables, registered as views."""
+def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str | None = None) -> DataFrame:
+    """Run an analyst's Spark SQL over the given tables, registered as views.
+
+    Without SQL, the answer lists the session's registered tables with their row counts.
+    """
     register_tables(spark, tables)
-    return spark.sql(sql)
+    sizes = (f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM `{name}`" for name in registered_tables(spark))
+    return spark.sql(sql or " UNION ALL ".join(sizes))

@@ -256,23 +256,7 @@ def recent_syncs(spark, folder, n: int = 10):
     return explore.recent_syncs(read_table(spark, folder, "sync_log"), n)
 
 
-# A question an analyst asks of the registered tables: the size of each, and for the log the last
-# title of each entity's latest successful sync.
-ADHOC_EXAMPLE = """
-SELECT t.table_name, t.row_count, s.entity, s.last_mal_id
-FROM (
-    SELECT 'anime_titles' AS table_name, COUNT(*) AS row_count FROM anime_titles
-    UNION ALL SELECT 'anime_ratings', COUNT(*) FROM anime_ratings
-    UNION ALL SELECT 'sync_log', COUNT(*) FROM sync_log
-    UNION ALL SELECT 'published_similarity', COUNT(*) FROM published_similarity
-) t
-LEFT JOIN (
-    SELECT entity, max_by(last_mal_id, id) AS last_mal_id FROM sync_log WHERE status = 'success' GROUP BY entity
-) s ON t.table_name = 'sync_log'
-"""
-
-
-def adhoc_sql(spark, folder, sql: str = ADHOC_EXAMPLE):
+def adhoc_sql(spark, folder, sql: str | None = None):
     names = ["anime_titles", "anime_ratings", "sync_log", "published_similarity"]
     return explore.adhoc_sql(spark, {n: read_table(spark, folder, n) for n in names}, sql)
 

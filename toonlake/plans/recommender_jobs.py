@@ -121,9 +121,14 @@ def ranking_metrics_at_k(spark, folder, k: int = 10):
 
 
 def evaluate(spark, folder, k: int = 10) -> DataFrame:
+    return _evaluation(spark, folder, checkpointed(recommend_similar(spark, folder, k)), k)
+
+
+def _evaluation(spark, folder, recs: DataFrame, k: int = 10) -> DataFrame:
+    """Evaluate the first ``k`` of each title's recommendations against the popularity baseline."""
     split = _split(spark, folder)
-    recs = checkpointed(recommend_similar(spark, folder, k))
-    return evaluation.evaluate_recommender(split, recs, evaluation.popularity_baseline(split, k), k)
+    first = recs.filter(F.col("position") <= k)
+    return evaluation.evaluate_recommender(split, first, evaluation.popularity_baseline(split, k), k)
 
 
 def coverage_novelty(spark, folder, k: int = 10):
@@ -152,16 +157,18 @@ def publish_similarity(spark: SparkSession, published: DataFrame, recs: DataFram
 
 def gated_publish(spark, folder, root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Evaluate first; publish the new edges only when the model beats the baseline."""
-    verdict = evaluate(spark, folder).first()
+    recs = checkpointed(recommend_similar(spark, folder, 50))
+    wins = _evaluation(spark, folder, recs).first()["beats_baseline"]
     published = read_table(spark, folder, "published_similarity")
-    if verdict["beats_baseline"]:
-        table, upserted = publish_similarity(spark, published, recommend_similar(spark, folder, 50),
-                                             root or run_folder(spark, "similarity"), as_of)
-        return table.agg(F.count(F.lit(1)).alias("total_rows")).select(
-            F.lit(True).alias("published"), F.lit(upserted).cast("long").alias("rows_upserted"), "total_rows"
-        )
-    return published.agg(F.count(F.lit(1)).alias("total_rows")).select(
-        F.lit(False).alias("published"), F.lit(0).cast("long").alias("rows_upserted"), "total_rows"
+    return publish_if(wins, spark, published, recs, root or run_folder(spark, "similarity"), as_of)
+
+
+def publish_if(wins: bool, spark: SparkSession, published: DataFrame, recs: DataFrame, root: str,
+               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Publish ``recs`` under ``root`` if the model ``wins``, else write nothing; one row says what was done."""
+    table, upserted = publish_similarity(spark, published, recs, root, as_of) if wins else (published, 0)
+    return table.agg(F.count(F.lit(1)).alias("total_rows")).select(
+        F.lit(wins).alias("published"), F.lit(upserted).cast("long").alias("rows_upserted"), "total_rows"
     )
 
 
@@ -176,7 +183,7 @@ def tune_hybrid_alpha(spark, folder, alphas=ALPHAS, min_ratings: int = 20, k: in
     cands = _candidates(spark, folder, train)
     grid = F.explode(F.array(*[F.lit(float(a)) for a in alphas]))
     per_alpha = cands.withColumn("alpha", grid).withColumn("score", recommend.blend_score(F.col("alpha"), min_ratings))
-    w = Window.partitionBy("alpha", "anime_id").orderBy(F.col("score").desc(), F.col("recommended_anime_id"))
+    w = Window.partitionBy("alpha", "anime_id").orderBy(F.round("score", 9).desc(), F.col("recommended_anime_id"))
     lists = per_alpha.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k).select(
         "alpha", "anime_id", F.col("recommended_anime_id").alias("rec")
     )
