@@ -179,6 +179,8 @@ def test_longest_url_rule_wins(spark):
     got = url_rules.judge_urls(pages, url_rules.page_rules(spark)).collect()
     assert len(got) == len(urls) + 1
     assert all((r.host, r.path, r.rule, r.verdict) == urls[r.url] for r in got)
+    unruled = url_rules.judge_urls(pages, url_rules.page_rules(spark).where("false")).collect()
+    assert {(r.rule, r.verdict) for r in unruled} == {(None, url_rules.DEFAULT_VERDICT)} and len(unruled) == len(got)
 
 
 def test_main_text_leaves_out_other_parts(spark):

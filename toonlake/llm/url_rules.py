@@ -30,10 +30,10 @@ def _path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _ends(parts: Column) -> Column:
-    """The last one, two, ... labels of a host, each joined by dots."""
-    numbers = F.sequence(F.lit(1), F.size(parts))
-    return F.transform(numbers, lambda i: F.array_join(F.slice(parts, i, F.size(parts)), "."))
+def _ends(host: Column, counts: list[int]) -> Column:
+    """The endings of a host that have as many labels as the hosts of some rules."""
+    labels = F.size(F.split(host, r"\."))
+    return F.array_compact(F.array(*[F.when(labels >= n, F.substring_index(host, ".", -n)) for n in counts]))
 
 
 def _starts(path: Column, lengths: list[int]) -> Column:
@@ -57,15 +57,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     endings and path starts are hashed, joined with the rules on the first digits of the hash, and
     confirmed on the whole hash.
     """
-    rules = rules.select(
-        F.concat("host", "path").alias("rule"), "verdict", F.char_length("path").alias("length")
-    ).withColumn("digest", F.sha2("rule", 256))
-    lengths = sorted(row[0] for row in rules.select("length").distinct().collect())
+    shape = rules.agg(
+        F.sort_array(F.collect_set(F.size(F.split("host", r"\.")))).alias("labels"),
+        F.sort_array(F.collect_set(F.char_length("path"))).alias("lengths"),
+    ).first()
+    rules = rules.select(F.concat("host", "path").alias("rule"), "verdict").withColumn("digest", F.sha2("rule", 256))
     pages = pages.withColumns({"host": _host(F.col("url")), "path": _path(F.col("url"))}).drop("rule", "verdict")
     places = pages.select("host", "path").where("host <> ''").distinct()
     expressions = (
-        places.withColumn("ending", F.explode(_ends(F.split("host", r"\."))))
-        .withColumn("start", F.explode(_starts(F.col("path"), lengths)))
+        places.withColumn("ending", F.explode(_ends(F.col("host"), shape.labels)))
+        .withColumn("start", F.explode(_starts(F.col("path"), shape.lengths)))
         .select("host", "path", F.sha2(F.concat("ending", "start"), 256).alias("found"))
     )
     first = F.substring("found", 1, PREFIX_DIGITS)
