@@ -39,6 +39,8 @@ JOBS = {
     "studio_leaderboard": cat.studio_leaderboard,
     "studio_genre_matrix": cat.studio_genre_matrix,
     "season_competition": cat.season_competition,
+    "crowded_out_titles": cat.crowded_out_titles,
+    "genre_popularity_history": cat.genre_popularity_history,
     "genre_score_volume": cat.genre_score_volume,
     "genre_share_by_year": cat.genre_share_by_year,
     "releases_per_year": cat.releases_per_year,

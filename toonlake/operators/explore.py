@@ -86,6 +86,15 @@ def registered_tables(spark: SparkSession) -> list[str]:
     return sorted(t.name for t in spark.catalog.listTables() if t.isTemporary)
 
 
+def table_sizes(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Name and row count of those of the named tables that SQL can find, by name."""
+    there = sorted(name for name in names if spark.catalog.tableExists(name))
+    if not there:
+        return spark.createDataFrame([], "table_name string, total_rows bigint")
+    counts = (f"SELECT '{name}' AS table_name, COUNT(*) AS total_rows FROM `{name}`" for name in there)
+    return spark.sql(" UNION ALL ".join(counts)).orderBy("table_name")
+
+
 def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str | None = None) -> DataFrame:
     """Run an analyst's Spark SQL over the given tables, registered as views.
 

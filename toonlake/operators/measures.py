@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from toonlake.functions.exact import WHOLE, cents, truncate_ratio
 from toonlake.functions.keys import dense_rank_keys
 from toonlake.operators.marts import _mean_score, _mean_weighted, _score_sums, _weighted_sums, top_by
-from toonlake.operators.nested import explode_genres
+from toonlake.operators.nested import entity_names, explode_genres
 
 
 def catalogue_kpis(scorecard: DataFrame, ratings_fact: DataFrame) -> DataFrame:
@@ -221,3 +221,59 @@ def genre_share_by_year(bridge: DataFrame, genres: DataFrame, scorecard: DataFra
     return cells.join(totals, "season_year").select(
         "season_year", "genre_name", "titles", (F.col("titles") / F.col("_with_genre")).alias("share")
     )
+
+
+def crowded_out_titles(scorecard: DataFrame, strong_score: float = 7.8) -> DataFrame:
+    """How much of its season's audience each strong title drew: its share of members, and its rank by them.
+
+    Share and rank count all titles of the season, strong or not. Both are null for a title whose
+    members are unknown; the share is null in a season without any members.
+    """
+    season = Window.partitionBy("season_year", "season")
+    strong = F.col("mal_score") >= strong_score
+    audience = F.sum(F.coalesce("members", F.lit(0)).cast("long")).over(season)
+    by_members = F.rank().over(season.orderBy(F.col("members").desc_nulls_last()))
+    return (
+        scorecard.filter(F.col("season_year").isNotNull() & F.col("season").isNotNull())
+        .select(
+            "season_year", "season", "mal_id", "title", "mal_score", "members",
+            F.count_if(strong).over(season).alias("strong_titles"),
+            F.try_divide(F.col("members").cast("double"), audience).alias("audience_share"),
+            F.when(F.col("members").isNotNull(), by_members).alias("audience_rank"),
+        )
+        .filter(strong)
+    )
+
+
+def genre_popularity_history(snapshots: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each genre's audience by month: titles, members, mean score, and members gained since the month before.
+
+    A title stands in a month with its latest snapshot up to then, so months without a snapshot keep
+    the one before. Only titles with a standing in both months count as gain, so a newly tracked title
+    never looks like growth. Snapshots without members are ignored, as are titles without a genre.
+    """
+    month = F.trunc("snapshot_date", "month")
+    known = snapshots.filter(F.col("members").isNotNull() & F.col("snapshot_date").isNotNull())
+    end = known.agg(F.max(month)).scalar()
+    latest = Window.partitionBy("mal_id", "month").orderBy(
+        F.col("snapshot_date").desc(), F.col("fetched_at").desc_nulls_last(), F.col("members").desc(),
+        F.col("score").desc_nulls_last(),
+    )
+    monthly = known.select("mal_id", "snapshot_date", "fetched_at", F.col("members").cast("long"), "score",
+                           month.alias("month")).withColumn("_rn", F.row_number().over(latest)).filter("_rn = 1")
+    history = Window.partitionBy("mal_id").orderBy("month")
+    spans = monthly.select(
+        "mal_id", "members", "score", F.col("month").alias("first"),
+        F.coalesce(F.add_months(F.lead("month").over(history), -1), end).alias("last"),
+        (F.col("members") - F.lag("members").over(history)).alias("gained"),
+    )
+    standings = spans.select(
+        "mal_id", "members", "score", "first", "gained",
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"),
+    ).withColumn("gained", F.when(F.col("month") == F.col("first"), F.col("gained")).otherwise(0))
+    genres = titles.select("mal_id", F.explode(entity_names("genres")).alias("genre_name")).filter(
+        F.col("genre_name").isNotNull()).distinct()
+    return standings.join(genres, "mal_id").groupBy("genre_name", "month").agg(
+        F.count(F.lit(1)).alias("titles"), F.sum("members").alias("total_members"),
+        F.sum("gained").alias("members_gained"), F.avg("score").alias("avg_score"),
+    )

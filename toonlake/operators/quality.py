@@ -74,6 +74,32 @@ def check_titles_have_genre(titles_dim: DataFrame, genre_bridge: DataFrame) -> D
     return titles_dim.select("anime_key", "mal_id").join(genre_bridge.select("anime_key"), "anime_key", "left_anti")
 
 
+# Columns that identify a row of each fact and mart.
+GRAINS = {
+    "fact_user_ratings": ["user_key", "anime_key"],
+    "fact_anime_stats": ["anime_key", "snapshot_date_key"],
+    "agg_anime_scorecard": ["anime_key"],
+    "agg_hidden_gems": ["anime_key"],
+    "agg_studio_performance": ["studio_key", "season_year"],
+    "agg_genre_trends": ["genre_key", "season_year"],
+    "agg_seasonal_rankings": ["season_year", "season"],
+    "agg_genre_cooccurrence": ["genre_a_name", "genre_b_name"],
+}
+
+
+def check_table_grain(tables, declared=GRAINS) -> DataFrame:
+    """Per table, the key combinations that occur in several rows and the rows beyond the first of each.
+
+    Nulls compare as values. Both counts are 0 for a table that keeps its grain.
+    """
+    frames = []
+    for model, keys in declared.items():
+        repeated = tables(model).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+        frames.append(repeated.agg(F.count(F.lit(1)).alias("failures"), F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias(
+            "surplus_rows")).select(F.lit(model).alias("model"), "failures", "surplus_rows"))
+    return _union(frames)
+
+
 def quality_report(tables) -> DataFrame:
     """All declared checks, one row each, with the failure count and whether it passed."""
     not_null = check_not_null(tables).select(F.lit("not_null").alias("kind"), "model", "column_name", "failures")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from toonlake.functions.keys import dense_rank_keys
 from toonlake.operators import cleaning, explore, marts, measures, nested, quality
-from toonlake.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from toonlake.plans.warehouse import CHECKED_TABLES, DEFAULT_AS_OF, MART_TABLES, Warehouse, store_tables
 from toonlake.sources.tables import read_table
 
 
@@ -157,6 +157,16 @@ def season_competition(spark, folder):
     return measures.season_competition(title_scores(spark, folder))
 
 
+def crowded_out_titles(spark, folder):
+    return measures.crowded_out_titles(title_scores(spark, folder))
+
+
+def genre_popularity_history(spark, folder):
+    return measures.genre_popularity_history(
+        read_table(spark, folder, "stats_snapshots"), read_table(spark, folder, "anime_titles")
+    )
+
+
 def genre_score_volume(spark, folder):
     w = warehouse(spark, folder)
     return measures.genre_score_volume(w.bridge_anime_genre, w.dim_genre, w.agg_anime_scorecard)
@@ -184,7 +194,25 @@ def check_titles_have_genre(spark, folder):
 
 
 def quality_report(spark, folder):
-    return quality.quality_report(warehouse(spark, folder).table)
+    w = warehouse(spark, folder)
+    store_tables(w, names=CHECKED_TABLES)
+    return quality.quality_report(w.table)
+
+
+def check_table_grain(spark, folder):
+    w = warehouse(spark, folder)
+    store_tables(w, names=(*CHECKED_TABLES, "agg_anime_scorecard", *MART_TABLES))
+    return quality.check_table_grain(w.table)
+
+
+def list_warehouse_tables(spark, folder):
+    """Build the warehouse, open its tables, the sync log and the stored recommendations to SQL, and list them."""
+    tables = store_tables(warehouse(spark, folder))
+    tables = {name: df for name, df in tables.items() if not name.startswith("stg_")}
+    tables["sync_log"] = read_table(spark, folder, "sync_log")
+    tables["recommendation_similarity"] = read_table(spark, folder, "published_similarity")
+    explore.register_tables(spark, tables)
+    return explore.table_sizes(spark, list(tables))
 
 
 def check_domains(spark, folder):
@@ -229,7 +257,6 @@ def surrogate_keys(spark, folder):
 
 
 
-
 def search_titles(spark, folder, q: str = "ka no", limit: int = 10):
     return explore.search_titles(dim_anime(spark, folder), q, limit)
 

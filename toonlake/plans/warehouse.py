@@ -6,6 +6,7 @@ builds only what that mart depends on. :func:`build_warehouse` materialises all
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 from toonlake.operators import marts, star
 from toonlake.operators.cleaning import clean_ratings
 from toonlake.operators.nested import project_metadata
+from toonlake.operators.quality import quality_report
+from toonlake.session import stored
+from toonlake.sources.versioned import VersionedTable
 
 # Run time used when a job is given none: the start of the day after the data's last day.
 DEFAULT_AS_OF = "2027-01-01 00:00:00"
@@ -130,30 +134,35 @@ BUILD_ORDER = (
     "stg_anime", "stg_ratings", "dim_anime", "dim_genre", "dim_studio", "dim_user", "bridge_anime_genre",
     "bridge_anime_studio", "fact_user_ratings", "fact_anime_stats", "agg_anime_scorecard",
 )
+WAREHOUSE_TABLES = BUILD_ORDER + MART_TABLES + ("dim_date",)
+# Tables that the data checks read more than once and that are costly to build.
+CHECKED_TABLES = (
+    "stg_ratings", "dim_anime", "dim_genre", "dim_studio", "dim_user", "bridge_anime_genre", "bridge_anime_studio",
+    "fact_user_ratings",
+)
 
 
-def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
-    """Rebuild every table under ``out_root`` (each a new version of a versioned table), then run
-    the data checks.
+def store_tables(w: Warehouse, store: Callable[[DataFrame, str], DataFrame] = stored,
+                 names: tuple[str, ...] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """Compute each named table once, in the given order, and return the stored copies by name.
 
-    Each table is written and read back before the tables that depend on it are built, so
-    later stages start from stored data instead of recomputing the lineage. Returns the
-    quality report, also written as ``quality_report``.
+    Tables that depend on one already stored start from its copy instead of recomputing it.
     """
-    from toonlake.operators.quality import quality_report
-    from toonlake.sources.versioned import VersionedTable
+    tables = {}
+    for name in names:
+        tables[name] = store(mart(w, name) if name in MART_TABLES else w.table(name), name)
+        w.replace(name, tables[name])
+    return tables
 
-    spark = w.titles.sparkSession
-    root = out_root.rstrip("/")
 
-    def store(name: str, df: DataFrame) -> DataFrame:
-        table = VersionedTable(spark, f"{root}/{name}")
+def build_warehouse(w: Warehouse, out_root: str) -> DataFrame:
+    """Rebuild every table under ``out_root`` (each a new version of a versioned table), then run
+    the data checks. Returns the quality report, also written as ``quality_report``."""
+
+    def publish(df: DataFrame, name: str) -> DataFrame:
+        table = VersionedTable(df.sparkSession, f"{out_root.rstrip('/')}/{name}")
         table.publish(df)
         return table.current()
 
-    for name in BUILD_ORDER:
-        w.replace(name, store(name, w.table(name)))
-    for name in MART_TABLES:
-        store(name, mart(w, name))
-    store("dim_date", w.dim_date)
-    return store("quality_report", quality_report(w.table))
+    store_tables(w, publish)
+    return publish(quality_report(w.table), "quality_report")
