@@ -169,14 +169,16 @@ def scd2_history(snapshots: DataFrame, key: str = "mal_id", order: str = "snapsh
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
+def extend_keys(existing: DataFrame, candidates: DataFrame, key_col: str, *id_cols: str) -> DataFrame:
+    """Existing ``(key, ids)`` rows unchanged, plus new ids numbered from the existing maximum + 1 in
+    their own order. Null ids get no key."""
+    known = existing.select(key_col, *id_cols).distinct()
+    top = known.agg(F.coalesce(F.max(key_col), F.lit(0))).scalar()
+    fresh = candidates.select(*id_cols).dropna().distinct().join(known, list(id_cols), "left_anti")
+    numbered = rank_rows(fresh, list(id_cols), "_n", base=0)
+    return known.unionByName(numbered.select((top + 1 + F.col("_n")).cast("long").alias(key_col), *id_cols))
+
+
 def extend_user_keys(existing: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Existing ``(user_key, mal_user_id_hash)`` rows unchanged, plus new hashes numbered from the
-    existing maximum + 1 in hash order."""
-    top = existing.agg(F.coalesce(F.max("user_key"), F.lit(0))).scalar()
-    fresh = candidates.select("mal_user_id_hash").distinct().join(
-        existing.select("mal_user_id_hash"), "mal_user_id_hash", "left_anti"
-    )
-    numbered = rank_rows(fresh, ["mal_user_id_hash"], "_n", base=0)
-    return existing.select("user_key", "mal_user_id_hash").unionByName(
-        numbered.select((top + 1 + F.col("_n")).cast("long").alias("user_key"), "mal_user_id_hash")
-    )
+    """User keys extended by the hashes of new users."""
+    return extend_keys(existing, candidates, "user_key", "mal_user_id_hash")

@@ -26,9 +26,16 @@ def date_key(ts: Column) -> Column:
     return F.date_format(ts, "yyyyMMdd").cast("int")
 
 
-def keyed_titles(titles: DataFrame) -> DataFrame:
-    """Titles with ``anime_key``: the dense rank of ``mal_id``, 1..N without gaps."""
-    return attach_dense_rank(titles, ["mal_id"], "anime_key")
+def with_keys(rows: DataFrame, id_col: str, key_col: str, keys: DataFrame | None) -> DataFrame:
+    """Rows with the key of their id: from ``keys`` if given, else the dense rank of the id, 1..N without gaps."""
+    if keys is None:
+        return attach_dense_rank(rows, [id_col], key_col)
+    return rows.join(keys.select(id_col, key_col), id_col)
+
+
+def keyed_titles(titles: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Titles with ``anime_key``."""
+    return with_keys(titles, "mal_id", "anime_key", keys)
 
 
 def dim_anime(titles_with_key: DataFrame, as_of) -> DataFrame:
@@ -44,7 +51,7 @@ def dim_anime(titles_with_key: DataFrame, as_of) -> DataFrame:
     )
 
 
-def dim_genre(titles: DataFrame, genre_mapping: DataFrame) -> DataFrame:
+def dim_genre(titles: DataFrame, genre_mapping: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per distinct (id, name, type) seen on titles, with the seed's parent category."""
     seen = (
         explode_genres(titles)
@@ -59,11 +66,11 @@ def dim_genre(titles: DataFrame, genre_mapping: DataFrame) -> DataFrame:
         F.coalesce("genre_type", F.lit("genre")).alias("genre_type"),
         F.coalesce("parent_category", F.lit("General")).alias("parent_category"),
     )
-    keyed = attach_dense_rank(enriched, ["mal_genre_id"], "genre_key")
+    keyed = with_keys(enriched, "mal_genre_id", "genre_key", keys)
     return keyed.select("genre_key", "mal_genre_id", "genre_name", "genre_type", "parent_category")
 
 
-def dim_studio(titles: DataFrame) -> DataFrame:
+def dim_studio(titles: DataFrame, keys: DataFrame | None = None) -> DataFrame:
     """One row per distinct (id, name) as written; spellings of one id share its key."""
     seen = (
         explode_studios(titles)
@@ -71,7 +78,7 @@ def dim_studio(titles: DataFrame) -> DataFrame:
         .select(F.col("studio_id").alias("mal_studio_id"), "studio_name")
         .distinct()
     )
-    keyed = attach_dense_rank(seen, ["mal_studio_id"], "studio_key")
+    keyed = with_keys(seen, "mal_studio_id", "studio_key", keys)
     return keyed.select("studio_key", "mal_studio_id", "studio_name")
 
 
@@ -79,12 +86,12 @@ def user_segment(count: Column, power: int = 100, active: int = 20) -> Column:
     return F.when(count >= power, "power").when(count >= active, "active").otherwise("casual")
 
 
-def dim_user(clean: DataFrame, power: int = 100, active: int = 20) -> DataFrame:
+def dim_user(clean: DataFrame, power: int = 100, active: int = 20, keys: DataFrame | None = None) -> DataFrame:
     """Per user hash: rating count, mean score (exact, half-up, 2 dp) and activity segment."""
     profile = clean.groupBy("user_key_hash").agg(
         F.count(F.lit(1)).alias("rating_count"), F.sum("score").alias("_total")
     )
-    keyed = rank_rows(profile, ["user_key_hash"], "user_key")
+    keyed = rank_rows(profile, ["user_key_hash"], "user_key") if keys is None else profile.join(keys, "user_key_hash")
     return keyed.select(
         "user_key",
         F.col("user_key_hash").alias("mal_user_id_hash"),
@@ -144,18 +151,22 @@ def bridge_anime_studio(titles_with_key: DataFrame, studios: DataFrame, list_col
     return linked.select("anime_key", "studio_key", F.lit(role).alias("role"))
 
 
-def fact_user_ratings(clean: DataFrame, users: DataFrame, titles_dim: DataFrame, as_of) -> DataFrame:
-    """Ratings at user x title grain with surrogate keys; ratings of unknown titles drop.
+def keyed_ratings(clean: DataFrame, users: DataFrame, titles_dim: DataFrame) -> DataFrame:
+    """Ratings under their user and title keys; ratings of unknown titles drop.
 
     The title side is broadcast when its size allows, since one title can carry a large share of
     all ratings; beyond that AQE splits the skewed join partition.
     """
-    joined = (
+    return (
         clean.join(users.select(F.col("mal_user_id_hash").alias("user_key_hash"), "user_key"), "user_key_hash")
         .join(titles_dim.select(F.col("mal_id").alias("anime_id"), "anime_key"), "anime_id")
         .select("user_key", "anime_key", "score", "watch_status", "episodes_watched")
     )
-    keyed = rank_rows(joined, ["user_key", "anime_key"], "rating_sk")
+
+
+def fact_user_ratings(clean: DataFrame, users: DataFrame, titles_dim: DataFrame, as_of) -> DataFrame:
+    """Ratings at user x title grain with surrogate keys."""
+    keyed = rank_rows(keyed_ratings(clean, users, titles_dim), ["user_key", "anime_key"], "rating_sk")
     return keyed.select(
         "rating_sk", "user_key", "anime_key", "score", "watch_status", "episodes_watched",
         as_timestamp(as_of).alias("loaded_at"),

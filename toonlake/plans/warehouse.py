@@ -33,17 +33,19 @@ class Warehouse:
 
     def __init__(self, titles: DataFrame, ratings: DataFrame | None = None,
                  genre_mapping: DataFrame | None = None, as_of=DEFAULT_AS_OF, min_votes: int = 1000,
-                 seasons: DataFrame | None = None):
+                 seasons: DataFrame | None = None, keys: dict[str, DataFrame] | None = None):
         self.titles = titles
         self.ratings = ratings
         self.genre_mapping = genre_mapping
         self.as_of = as_of
         self.min_votes = min_votes
         self.seasons = seasons
+        # Keys to use for titles, genres and studios, by key column; without them each build numbers its own.
+        self.keys = keys or {}
 
     @cached_property
     def keyed_titles(self) -> DataFrame:
-        return star.keyed_titles(self.titles)
+        return star.keyed_titles(self.titles, self.keys.get("anime_key"))
 
     @cached_property
     def stg_anime(self) -> DataFrame:
@@ -59,11 +61,11 @@ class Warehouse:
 
     @cached_property
     def dim_genre(self) -> DataFrame:
-        return star.dim_genre(self.titles, self.genre_mapping)
+        return star.dim_genre(self.titles, self.genre_mapping, self.keys.get("genre_key"))
 
     @cached_property
     def dim_studio(self) -> DataFrame:
-        return star.dim_studio(self.titles)
+        return star.dim_studio(self.titles, self.keys.get("studio_key"))
 
     @cached_property
     def dim_user(self) -> DataFrame:
