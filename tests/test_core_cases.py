@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from toonlake.functions.keys import attach_dense_rank, dense_rank_keys
-from toonlake.operators import cleaning, marts, measures, nested, quality
+from toonlake.operators import cleaning, explore, marts, measures, nested, quality
 from toonlake.operators.star import user_segment
 
 
@@ -179,3 +179,19 @@ def test_pages_and_list_length_limits(spark):
     with pytest.raises(ValueError):
         enrich_recommendations(edges, titles, 51)
     assert enrich_recommendations(edges, titles, 1).first().title == "Anime #2"
+
+
+def test_table_grain_counts_repeated_keys(spark):
+    rows = [(1, 1), (1, 1), (1, 1), (1, None), (1, None), (2, 1)]
+    table = spark.createDataFrame(rows, "a int, b int")
+    got = quality.check_table_grain(lambda _: table, {"pairs": ["a", "b"], "whole": ["a"]}).collect()
+    assert {tuple(r) for r in got} == {("pairs", 2, 3), ("whole", 1, 4)}
+    empty = quality.check_table_grain(lambda _: table.limit(0), {"pairs": ["a", "b"]}).first()
+    assert tuple(empty) == ("pairs", 0, 0)
+
+
+def test_table_sizes_list_only_tables_that_exist(spark):
+    explore.register_tables(spark, {"two_rows": spark.range(2), "no_rows": spark.range(0)})
+    sizes = explore.table_sizes(spark, ["two_rows", "no_rows", "never_registered"])
+    assert [tuple(r) for r in sizes.collect()] == [("no_rows", 0), ("two_rows", 2)]
+    assert explore.table_sizes(spark, ["never_registered"]).collect() == []
