@@ -198,6 +198,11 @@ def test_main_text_leaves_out_other_parts(spark):
     assert (texts[3], texts[4], texts[5]) == ("Hi", "", "")
 
 
+def test_main_text_of_a_page_without_the_end_of_its_head():
+    page = main_text.read_page("<html><head><title>T</title><meta name=a><body><p>All of the text</p></body></html>")
+    assert page.text(page.best_path()) == "All of the text"
+
+
 def test_license_notices_are_found_in_changed_form(spark):
     notice = licenses.NOTICES["MIT"].replace("free of charge", "entirely free of charge").upper()
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "Released under a licence"), (3, None), (4, "Released under the MIT License.")]

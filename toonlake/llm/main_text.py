@@ -16,7 +16,7 @@ from toonlake.session import stored
 from toonlake.sources.tables import read_table
 
 # Elements whose content is never text of the page.
-HIDDEN = "title script style noscript template svg math iframe object head select textarea button canvas audio video"
+HIDDEN = "title script style noscript template svg math iframe object select textarea button canvas audio video"
 # Elements that hold a page's other parts.
 OTHER_PARTS = set("nav header footer aside form dialog menu fieldset".split())
 # Words in the class, id or role of elements that hold a page's other parts.
@@ -31,7 +31,7 @@ INLINE = set(
     strike strong sub sup time tt u var wbr""".split()
 )
 # Elements that every page has, written or not.
-PAGE = {"html", "body"}
+PAGE = {"html", "head", "body"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Blocks of text, which are not part of the path of the element that holds them.
 LEAVES = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
