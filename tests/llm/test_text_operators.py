@@ -203,6 +203,20 @@ def test_main_text_of_a_page_without_the_end_of_its_head():
     assert page.text(page.best_path()) == "All of the text"
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<p class='ad'>Buy this</p>",
+        "<p class=ad>Buy this",
+        "<ul class='menu'><li>One<ul><li>Inner</ul><li>Two</ul>",
+        "<table class='promo'><tr><td><table><tr><td>Deal</table><td>More</table>",
+    ],
+)
+def test_main_text_goes_on_after_another_part_within_the_article(part):
+    page = main_text.read_page(f"<body><div><p>Before it</p>{part}<p>After it</p></div><p>At the end</p></body>")
+    assert page.text("") == "Before it\nAfter it\nAt the end"
+
+
 def test_license_notices_are_found_in_changed_form(spark):
     notice = licenses.NOTICES["MIT"].replace("free of charge", "entirely free of charge").upper()
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "Released under a licence"), (3, None), (4, "Released under the MIT License.")]

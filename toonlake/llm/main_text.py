@@ -6,6 +6,7 @@ import html
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +34,31 @@ INLINE = set(
 # Elements that every page has, written or not.
 PAGE = {"html", "head", "body"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks of text, which are not part of the path of the element that holds them.
-LEAVES = set("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
+LEAVES = HEADINGS | set("p li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
+
+# Elements whose end tag may be left out, by the start tags that end them.
+ENDED_BY = {
+    **dict.fromkeys(
+        """address article aside blockquote center details dialog div dl fieldset figcaption figure footer form header
+        hr main menu nav ol p pre section summary table ul""".split(),
+        {"p"},
+    ),
+    **dict.fromkeys(HEADINGS, {"p"}),
+    "li": {"li", "p"},
+    **dict.fromkeys(("dt", "dd"), {"dt", "dd", "p"}),
+    **dict.fromkeys(("td", "th"), {"td", "th"}),
+    "tr": {"tr"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot"}),
+}
+# Elements out of which a tag does not reach to end another element.
+CELLS = {"table", "td", "th", "caption"}
+LIMITS = {
+    "li": CELLS | {"ul", "ol", "menu"},
+    **dict.fromkeys(("dt", "dd"), CELLS | {"dl"}),
+    **dict.fromkeys("table thead tbody tfoot tr td th caption".split(), {"table"}),
+}
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -44,29 +68,65 @@ TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LINK = re.compile(r"\bhref\s*=", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 
 
+class Element(NamedTuple):
+    """An element that holds blocks: the number of the one around it, its tag and its path of tags and classes."""
+
+    parent: int
+    tag: str
+    path: str
+
+
+class Block(NamedTuple):
+    """A block of text: the number of the element that holds it, its own tag and its characters outside links."""
+
+    place: int
+    tag: str
+    text: str
+    size: int
+
+
 @dataclass
 class Page:
-    """Blocks of text by the path of the element that holds them, in page order, and all paths seen."""
+    """Elements in page order, the numbers of those that hold other parts than the article, and all blocks."""
+
+    elements: list[Element] = field(default_factory=lambda: [Element(0, "", "")])
+    others: set[int] = field(default_factory=set)
+    blocks: list[Block] = field(default_factory=list)
 
-    blocks: list[tuple[str, str]] = field(default_factory=list)
-    paths: set[str] = field(default_factory=lambda: {""})
+    def _covers(self) -> list[int]:
+        """For each element, the outermost other part that it is in; 0 if it is in none."""
+        covers = [0]
+        for number, element in enumerate(self.elements[1:], 1):
+            covers.append(covers[element.parent] or (number if number in self.others else 0))
+        return covers
+
+    def drop_other_parts(self) -> None:
+        """Leave out the blocks of other parts."""
+        covers = self._covers()
+        self.blocks = [block for block in self.blocks if not covers[block.place]]
 
     def best_path(self) -> str | None:
         """The path that holds most text outside links; of equals, the first in the alphabet."""
         sizes: dict[str, int] = {}
-        for path, block in self.blocks:
-            sizes[path] = sizes.get(path, 0) + len(block)
+        for block in self.blocks:
+            path = self.elements[block.place].path
+            sizes[path] = sizes.get(path, 0) + len(block.text)
         return min(sizes, key=lambda path: (-sizes[path], path)) if sizes else None
 
     def text(self, path: str | None) -> str:
         """The blocks within ``path``, or within the page's own best path if the page has no such element."""
-        path = path if path in self.paths else self.best_path()
+        path = path if any(path == element.path for element in self.elements) else self.best_path()
         if path is None:
             return ""
-        return "\n".join(block for place, block in self.blocks if place == path or place.startswith(path + "/"))
+        return "\n".join(block.text for block in self.blocks if _within(self.elements[block.place].path, path))
+
+
+def _within(path: str, outer: str) -> bool:
+    return path == outer or path.startswith(outer + "/")
 
 
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
@@ -75,56 +135,86 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
     classes = ""
     if attributes:
         for kind, *values in NAMES.findall(attributes):
-            value = "".join(values).lower()
-            other = other or not OTHER_WORDS.isdisjoint(WORD.findall(value))
+            names = "".join(values).lower().replace("/", " ").split()
+            other = other or not OTHER_WORDS.isdisjoint(WORD.findall(" ".join(names)))
             if kind.lower() == "class":
-                classes = "." + ".".join(re.sub(r"\d+", "N", value).split())
+                classes = "." + ".".join(re.sub(r"\d+", "N", name) for name in names)
     return tag + classes, other
 
 
+def _opened(stack: list[tuple[str, int]], tags: set[str], limits: set[str]) -> int | None:
+    """Where the innermost open element with one of ``tags`` is, unless one of ``limits`` is around the place."""
+    for at in range(len(stack) - 1, -1, -1):
+        if stack[at][0] in tags:
+            return at
+        if stack[at][0] in limits:
+            return None
+    return None
+
+
 def read_page(source: str) -> Page:
     """Read a page's blocks of text. Parts other than the article, such as menus and comments, are left out."""
-    page, parts, stack, path = Page(), [], [], ""
-    hidden, at = 0, 0
+    page, parts = Page(), []
+    # Open elements, each with the number of the element that held blocks before it.
+    stack: list[tuple[str, int]] = []
+    place, at, linked, in_link = 0, 0, 0, False
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        parts.append(piece)
+        if in_link:
+            linked += len(piece)
 
     def finish() -> None:
+        nonlocal linked
         block = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if block:
-            page.blocks.append((path, block))
+            page.blocks.append(Block(place, stack[-1][0] if stack else "", block, max(0, len(block) - linked)))
         parts.clear()
+        linked = 0
+
+    def close(tags: set[str], limits: set[str]) -> None:
+        nonlocal place
+        opened = _opened(stack, tags, limits)
+        if opened is not None:
+            place = stack[opened][1]
+            del stack[opened:]
 
     for token in TOKEN.finditer(source):
-        if token.start() > at and not hidden:
-            parts.append(source[at : token.start()])
+        if token.start() > at:
+            add(source[at : token.start()])
         at = token.end()
         tag = token["tag"]
         if not tag:
             continue
         tag = tag.lower()
-        if tag in INLINE and tag not in VOID:
-            continue
         if tag in INLINE:
-            parts.append(" " if not hidden else "")
+            if tag in VOID:
+                parts.append(" ")
+            elif tag == "a":
+                in_link = not token["end"] and LINK.search(token["attributes"]) is not None
             continue
         finish()
-        if tag in VOID or tag in PAGE or tag in LEAVES and not token["attributes"]:
+        if token["end"]:
+            close(HEADINGS if tag in HEADINGS else {tag}, LIMITS.get(tag, CELLS))
             continue
-        if not token["end"]:
-            name, other = _element(tag, token["attributes"])
-            if tag in LEAVES and not other:
-                continue
-            stack.append((tag, path, hidden))
-            hidden += other
-            path = f"{path}/{name}"
-            if not hidden:
-                page.paths.add(path)
-        elif any(tag == opened for opened, _, _ in stack):
-            opened = None
-            while opened != tag:
-                opened, path, hidden = stack.pop()
-    if not hidden:
-        parts.append(source[at:])
-        finish()
+        for ended in ENDED_BY.get(tag, ()):
+            close({ended}, LIMITS.get(ended, CELLS))
+        if tag in VOID or tag in PAGE:
+            continue
+        stack.append((tag, place))
+        if tag in LEAVES and not token["attributes"]:
+            continue
+        name, other = _element(tag, token["attributes"])
+        if tag in LEAVES and not other:
+            continue
+        page.elements.append(Element(place, tag, f"{page.elements[place].path}/{name}"))
+        place = len(page.elements) - 1
+        if other:
+            page.others.add(place)
+    add(source[at:])
+    finish()
+    page.drop_other_parts()
     return page
 
 
