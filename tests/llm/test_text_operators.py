@@ -217,6 +217,29 @@ def test_main_text_goes_on_after_another_part_within_the_article(part):
     assert page.text("") == "Before it\nAfter it\nAt the end"
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        "<div class='content with-sidebar'>",
+        "<article class='post has-comments'>",
+        "<div id='page' class='has-header-image'>",
+        "<section id='related-work'>",
+        "<div class='sidebar-wrap'>",
+        "<form id='main'>",
+    ],
+)
+def test_main_text_is_kept_in_elements_with_misleading_names(start):
+    end = f"</{start[1:].split()[0]}>"
+    page = main_text.read_page(f"<div class='site-footer'>Imprint</div>{start}<h1>Title</h1><p>The whole text</p>{end}")
+    assert page.text(page.best_path()) == "Title\nThe whole text"
+
+
+def test_main_text_leaves_out_comments_longer_than_the_article():
+    comments = f"<div class='comment-list'><p>{'I agree with that. ' * 50}</p></div>"
+    page = main_text.read_page(f"<div><h1>Title</h1><p>Short text</p>{comments}</div>")
+    assert page.text(page.best_path()) == "Title\nShort text"
+
+
 def test_license_notices_are_found_in_changed_form(spark):
     notice = licenses.NOTICES["MIT"].replace("free of charge", "entirely free of charge").upper()
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "Released under a licence"), (3, None), (4, "Released under the MIT License.")]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -27,6 +28,13 @@ OTHER_WORDS = set(
     promotion related reply replies respond share sharing sidebar social sponsor sponsored subscribe toolbar widget
     alert complementary contentinfo""".split()
 )
+# Words after which a name says what an element has, lacks or is about, not what it is.
+ABOUT = set("has have with without no category tag topic".split())
+# Words at the end of a name that say nothing about an element's content.
+HOLDERS = set(
+    """area author bar block body bottom box button buttons container content default fixed group holder icons inner
+    item items left link links list main meta outer posts right row section slot sticky text top unit wrap wrapper""".split()
+)
 INLINE = set(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span
     strike strong sub sup time tt u var wbr""".split()
@@ -37,6 +45,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Blocks of text, which are not part of the path of the element that holds them.
 LEAVES = HEADINGS | set("p li ul ol dl dt dd pre blockquote figure figcaption table thead tbody tfoot tr td th".split())
+ARTICLES = {"article", "main"}
 
 # Elements whose end tag may be left out, by the start tags that end them.
 ENDED_BY = {
@@ -104,9 +113,28 @@ class Page:
             covers.append(covers[element.parent] or (number if number in self.others else 0))
         return covers
 
+    def _article_outside(self, part: int, covers: list[int]) -> bool:
+        """Whether the page has an article that is not in ``part``."""
+        around, number = {0}, part
+        while number:
+            around.add(number)
+            number = self.elements[number].parent
+        if any(e.tag in ARTICLES and not covers[i] and i not in around for i, e in enumerate(self.elements)):
+            return True
+        seen = [block for block in self.blocks if not covers[block.place]]
+        return any(b.tag == "h1" for b in seen) and any(b.size and b.tag not in HEADINGS for b in seen)
+
     def drop_other_parts(self) -> None:
-        """Leave out the blocks of other parts."""
-        covers = self._covers()
+        """Leave out the blocks of other parts; one that holds most of the text is the article under an odd name."""
+        while True:
+            covers, sizes = self._covers(), Counter()
+            for block in self.blocks:
+                sizes[covers[block.place]] += block.size
+            part = max(sizes, key=sizes.__getitem__, default=0)
+            named = self.elements[part].tag not in OTHER_PARTS - {"form"}
+            if not part or not named or 2 * sizes[part] <= sizes.total() or self._article_outside(part, covers):
+                break
+            self.others.discard(part)
         self.blocks = [block for block in self.blocks if not covers[block.place]]
 
     def best_path(self) -> str | None:
@@ -129,6 +157,15 @@ def _within(path: str, outer: str) -> bool:
     return path == outer or path.startswith(outer + "/")
 
 
+def _names_other_part(name: str) -> bool:
+    """Whether a class, id or role says that its element is another part of the page, as ``site-footer`` does."""
+    words = WORD.findall(name)
+    words = words[: next((i for i, word in enumerate(words) if word in ABOUT), len(words))]
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return bool(words) and words[-1] in OTHER_WORDS
+
+
 def _element(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's name with its generalised classes, and whether it holds another part of the page."""
     other = tag in OTHER_PARTS
@@ -136,7 +173,7 @@ def _element(tag: str, attributes: str) -> tuple[str, bool]:
     if attributes:
         for kind, *values in NAMES.findall(attributes):
             names = "".join(values).lower().replace("/", " ").split()
-            other = other or not OTHER_WORDS.isdisjoint(WORD.findall(" ".join(names)))
+            other = other or any(map(_names_other_part, names))
             if kind.lower() == "class":
                 classes = "." + ".".join(re.sub(r"\d+", "N", name) for name in names)
     return tag + classes, other
