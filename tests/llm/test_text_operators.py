@@ -240,6 +240,22 @@ def test_main_text_leaves_out_comments_longer_than_the_article():
     assert page.text(page.best_path()) == "Title\nShort text"
 
 
+def test_main_text_has_the_heading_the_lead_and_all_sections():
+    long = "A sentence of the text. " * 30
+    for article in (
+        f"<article><h1>Title</h1><p>Lead</p><section class=body><p>{long}</p></section></article>",
+        f"<div class=story><h1>Title</h1><p>Lead</p><div class=a><p>{long}</p></div><div class=b><p>{long}</p></div></div>",
+    ):
+        page = main_text.read_page(f"<body>{article}<div class=more><a href=/x>{'Read this too ' * 200}</a></div></body>")
+        assert page.text(page.best_path()).split("\n") == ["Title", "Lead", *[long.strip()] * article.count(long)]
+
+
+def test_main_text_is_read_elsewhere_if_the_host_s_place_has_too_little_of_it():
+    long = ("A sentence of the text. " * 30).strip()
+    page = main_text.read_page(f"<div class=post>Posted today</div><div class=story><p>{long}</p></div>")
+    assert page.text("/div.post") == long
+
+
 def test_license_notices_are_found_in_changed_form(spark):
     notice = licenses.NOTICES["MIT"].replace("free of charge", "entirely free of charge").upper()
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "Released under a licence"), (3, None), (4, "Released under the MIT License.")]

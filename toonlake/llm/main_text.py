@@ -69,6 +69,11 @@ LIMITS = {
     **dict.fromkeys("table thead tbody tfoot tr td th caption".split(), {"table"}),
 }
 
+# Share of an article's text that its place holds at least.
+NEARLY_ALL = 0.9
+# A page's article lies elsewhere if the host's place has less than this share of it and it is this long.
+TOO_LITTLE, LONG = 0.1, 200
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     rf"|<(?P<hidden>{HIDDEN.replace(' ', '|')})(?=[\s/>])[^>]*>.*?(?:</(?P=hidden)\s*>|\Z)"
@@ -137,22 +142,53 @@ class Page:
             self.others.discard(part)
         self.blocks = [block for block in self.blocks if not covers[block.place]]
 
-    def best_path(self) -> str | None:
-        """The path that holds most text outside links; of equals, the first in the alphabet."""
+    def sizes(self) -> dict[str, int]:
+        """Characters outside links within each path; in a page of links only, all characters."""
         sizes: dict[str, int] = {}
+        links_only = not any(block.size for block in self.blocks)
         for block in self.blocks:
-            path = self.elements[block.place].path
-            sizes[path] = sizes.get(path, 0) + len(block.text)
-        return min(sizes, key=lambda path: (-sizes[path], path)) if sizes else None
+            number, counted = block.place, set()
+            while True:
+                element = self.elements[number]
+                if element.path not in counted:
+                    counted.add(element.path)
+                    sizes[element.path] = sizes.get(element.path, 0) + (len(block.text) if links_only else block.size)
+                if not number:
+                    break
+                number = element.parent
+        return sizes
+
+    def best_path(self) -> str | None:
+        """The deepest path that holds nearly all of the article, with its heading."""
+        sizes = self.sizes()
+        if not sizes:
+            return None
+        marked = [p for p in sizes if _tag(p) in ARTICLES and 2 * sizes[p] > sizes[""]]
+        top = max(marked, key=lambda p: p.count("/"), default="")
+        if top:
+            return top
+        path = max((p for p in sizes if sizes[p] >= NEARLY_ALL * sizes[""]), key=lambda p: (p.count("/"), p))
+        titles = [self.elements[block.place].path for block in self.blocks if block.tag == "h1"]
+        above = path
+        while titles and not any(_within(title, above) for title in titles):
+            above = above.rpartition("/")[0]
+        return above
 
     def text(self, path: str | None) -> str:
-        """The blocks within ``path``, or within the page's own best path if the page has no such element."""
-        path = path if any(path == element.path for element in self.elements) else self.best_path()
-        if path is None:
+        """The blocks within ``path``, or within the page's own best path if its article is not there."""
+        sizes, own = self.sizes(), self.best_path()
+        if own is None:
             return ""
+        size = sizes.get(path, 0)
+        if not size or sizes[own] >= LONG and size < TOO_LITTLE * sizes[own]:
+            path = own
         return "\n".join(block.text for block in self.blocks if _within(self.elements[block.place].path, path))
 
 
+def _tag(path: str) -> str:
+    return path.rpartition("/")[2].partition(".")[0]
+
+
 def _within(path: str, outer: str) -> bool:
     return path == outer or path.startswith(outer + "/")
 
