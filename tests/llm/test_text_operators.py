@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,6 +265,18 @@ def test_license_notices_are_found_in_changed_form(spark):
     assert next(r for r in found if r.doc_id == 1).matched == notice.rstrip(".")
 
 
+def _licenses(text: str) -> list[tuple[str, str]]:
+    index = licenses.NoticeIndex.of(licenses.NOTICES)
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    rows = licenses._scan(batch, index, 0.8).to_pylist()
+    return [(r["license"], r["matched"]) for r in sorted(rows, key=lambda r: r["start"])]
+
+
+def test_repeated_license_notices_have_a_row_each():
+    for name in ("MIT", "Apache-2.0", "MIT line", "CC-BY-NC-4.0 line"):
+        assert [found for found, _ in _licenses(f"{licenses.NOTICES[name]}. " * 7)] == [name] * 7
+
+
 def test_scores_tell_held_out_documents_apart(spark):
     rng = random.Random(9)
     rows, labels = [], []
