@@ -272,6 +272,30 @@ def _licenses(text: str) -> list[tuple[str, str]]:
     return [(r["license"], r["matched"]) for r in sorted(rows, key=lambda r: r["start"])]
 
 
+def test_license_lines_are_told_apart_by_name_and_version():
+    for line, name in {
+        "Licensed under CC BY 4.0": "CC-BY-4.0 line",
+        "Licensed under CC BY-SA 4.0": "CC-BY-SA-4.0 line",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0 line",
+        "Released under the BSD 3-Clause License": "BSD-3-Clause line",
+        "This work is licensed under the GNU General Public License, version 3": "GPL-3.0 line",
+        "Licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1 line",
+        "Licensed under the GNU General Public License": "GPL line",
+        "Distributed under the Mozilla Public License, version 2.0": "MPL-2.0 line",
+        "Available under the ISC License": "ISC line",
+        "Licensed under CC0 1.0": "CC0-1.0 line",
+        "SPDX-License-Identifier: AGPL-3.0": "AGPL-3.0 line",
+    }.items():
+        assert _licenses(f"Some text. {line}. More text.") == [(name, line)]
+    assert _licenses("Licensed under CC BY-XX 9.0.") == []
+
+
+def test_long_license_notices_and_texts_have_one_row_each():
+    for name, notice in licenses.NOTICES.items():
+        if " line" not in name:
+            assert [found for found, _ in _licenses(f"Some text.\n{notice}\nMore.")] == [name]
+
+
 def test_repeated_license_notices_have_a_row_each():
     for name in ("MIT", "Apache-2.0", "MIT line", "CC-BY-NC-4.0 line"):
         assert [found for found, _ in _licenses(f"{licenses.NOTICES[name]}. " * 7)] == [name] * 7

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import pkgutil
 import re
 from bisect import bisect
 from collections.abc import Iterator
@@ -15,36 +17,9 @@ from pyspark.sql import functions as F
 from toonlake.llm import text
 from toonlake.sources.tables import read_table
 
-# Notices by which documents state their license.
-NOTICES = {
-    "Apache-2.0 line": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-        "compliance with the License. You may obtain a copy of the License at "
-        "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
-        "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
-        "CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing "
-        "permissions and limitations under the License."
-    ),
-    "MIT line": "Released under the MIT License.",
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice shall be included in all "
-        "copies or substantial portions of the Software."
-    ),
-    "GPL line": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY "
-        "WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the "
-        "GNU General Public License for more details."
-    ),
-    "CC-BY-NC-4.0 line": "Licensed under CC BY-NC 4.0.",
-}
+# Notices by which documents state their license, and full texts of licenses, by name. Several wordings of
+# one notice are numbered.
+NOTICES: dict[str, str] = json.loads(pkgutil.get_data(__package__, "license_notices.json"))
 
 # Words of a fingerprint, and how many fingerprints in a row one is chosen from. A run of
 # GRAM + WINDOW - 1 words that a document shares with a notice is always found.
