@@ -321,3 +321,21 @@ def test_scores_tell_held_out_documents_apart(spark):
         assert held.where(F.col("predicted") == F.col(label)).count() >= 0.95 * held.count()
         assert score(docs, marks.where("false")).where("abs(score - 0.5) < 1e-9").count() == 902
         assert score(docs.where("false"), marks).count() == 0
+
+
+def test_two_words_that_are_toxic_only_together():
+    # Made-up texts: each of the two words is as common in clean texts as in toxic ones.
+    rng, texts, labels = random.Random(4), [], []
+    for i in range(3000):
+        words, kind = [f"w{rng.randrange(3000)}" for _ in range(rng.randint(10, 40))], i % 8
+        if kind in (0, 1, 2, 3):
+            words[1] = "vile"
+        if kind in (0, 4, 5, 6):
+            words[5] = "folk"
+        if kind == 7:
+            words[3] = "scum"
+        texts.append(" ".join(words))
+        labels.append(float(kind in (0, 7)))
+    model = toxicity.fit(np.array(labels), *toxicity._terms(pa.array(texts)))
+    both, one, other = model.score(*toxicity._terms(pa.array(["a vile folk", "a vile day", "a kind folk"])))
+    assert both > 0.7 and max(one, other) < 0.3

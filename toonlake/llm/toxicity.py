@@ -21,9 +21,15 @@ FACTORS = 4
 SAMPLE = 20_000
 # Bytes at the start of a word that are terms too, so that forms of a word share weights.
 STEMS = (5, 8)
-# Terms with a weight: those whose document frequency differs most between the two labels.
-TELLING_TERMS = 512
+# Documents in which a term occurs at least to be learned.
+LEAST_DOCUMENTS = 3
+# Rows of one gradient step.
+ROWS = 3000
+# Steps that find the terms with an effect, and steps that then fit these.
+FINDING_STEPS = 60
 STEPS = 150
+# Chance effects, in standard deviations, that a weight and a term's factors must exceed in the finding steps.
+WEIGHT_CHANCE, FACTOR_CHANCE = 4.0, 1.0
 RATE = 0.05
 PENALTY = 1e-4
 
@@ -83,50 +89,87 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _telling(labels: np.ndarray, terms: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Flags the uses of terms that occur much more, or less, often under one label than expected."""
-    width, share = 1 << BUCKET_BITS, labels.mean()
-    total, toxic = np.bincount(terms, minlength=width), np.bincount(terms, weights=labels[rows], minlength=width)
-    surprise = np.abs(toxic - share * total) / np.sqrt(total + 1)
-    best = np.zeros(width, bool)
-    best[np.argsort(-surprise, kind="stable")[:TELLING_TERMS]] = True
-    return best[terms]
+def _batches(labels: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+    """Runs of rows: labels, term places and sizes; then the rows by term, where each term starts, and its place."""
+    cuts = np.linspace(0, len(labels), -(-len(labels) // ROWS) + 1).astype(int)
+    ends = np.append(0, np.cumsum(sizes))
+    batches = []
+    for low, high in zip(cuts, cuts[1:]):
+        part = places[ends[low] : ends[high]]
+        order = np.argsort(part, kind="stable")
+        rows = np.repeat(np.arange(high - low, dtype=np.int32), sizes[low:high])[order]
+        by_term = part[order]
+        heads = np.flatnonzero(np.append(True, by_term[1:] != by_term[:-1])[: len(by_term)])
+        batches.append((labels[low:high], part, sizes[low:high], rows, heads, by_term[heads]))
+    return batches
 
 
-def fit(labels: np.ndarray, terms: np.ndarray, sizes: np.ndarray) -> FactorizationMachine:
-    """Fit by gradient steps over all rows, with a step size for each weight; labels are 0 or 1."""
-    width = 1 << BUCKET_BITS
-    model = FactorizationMachine(0.0, np.zeros(width, np.float32), np.zeros((width, FACTORS), np.float32))
-    rows = np.repeat(np.arange(len(sizes)), sizes)
-    telling = _telling(labels, terms, rows)
-    terms, rows = terms[telling], rows[telling]
-    if not len(terms) or labels.min() == labels.max():
-        model.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-        return model
-    sizes = np.bincount(rows, minlength=len(labels))
-    used, place = np.unique(terms, return_inverse=True)
-    by_term = np.argsort(place, kind="stable")
-    heads = np.searchsorted(place[by_term], np.arange(len(used)))
-    rows_by_term = rows[by_term]
-    start = np.random.default_rng(11).normal(0, 0.01, (len(used), FACTORS))
+def _descend(
+    labels: np.ndarray, terms: np.ndarray, sizes: np.ndarray, steps: int, finding: bool
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """Gradient steps with a step size for each value: the bias, the terms, and their weights and factors.
+
+    While ``finding``, values shrink by what chance would make of them, so that most terms end at zero.
+    """
+    found = np.bincount(terms, minlength=1 << BUCKET_BITS)
+    used = np.flatnonzero(found)
+    numbers = np.zeros(len(found), np.int32)
+    numbers[used] = np.arange(len(used))
+    batches = _batches(labels, numbers[terms], sizes)
     share = labels.mean()
-    values = np.column_stack([np.zeros(len(used)), start])
+    chance = (np.sqrt(found[used] * share * (1 - share)) / len(labels)).astype(np.float32)
+    least = 1e-3 if finding else 1e-6
+    start = np.random.default_rng(11).normal(0, 0.01, (len(used), FACTORS))
+    values = np.column_stack([np.zeros(len(used)), start]).astype(np.float32)
     bias = float(np.log(share / (1 - share)))
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     bias_mean = bias_spread = 0.0
-    for step in range(1, STEPS + 1):
-        single, pairs, sums = _margins(values[place, 0], values[place, 1:], sizes)
-        error = 1 / (1 + np.exp(-np.clip(bias + single + pairs, -30, 30))) - labels
-        per_term = np.add.reduceat(error[rows_by_term], heads)
-        crossed = np.add.reduceat((error[:, None] * sums)[rows_by_term], heads, axis=0)
-        gradient = np.column_stack([per_term, crossed - per_term[:, None] * values[:, 1:]]) / len(labels)
-        gradient += PENALTY * values
+    for step in range(1, steps + 1):
+        target, places, lengths, rows, heads, present = batches[step % len(batches)]
+        single, pairs, sums = _margins(values[places, 0], values[places, 1:], lengths)
+        error = 1 / (1 + np.exp(-np.clip(bias + single + pairs, -30, 30))) - target
+        slopes = np.column_stack([error, error[:, None] * sums]).astype(np.float32)
+        gradient = PENALTY * values
+        if len(heads):
+            per_term = np.add.reduceat(slopes[rows], heads, axis=0)
+            per_term[:, 1:] -= per_term[:, :1] * values[present, 1:]
+            gradient[present] += per_term / len(target)
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         fade = 1 - 0.9**step, 1 - 0.99**step
-        values -= RATE * (mean / fade[0]) / (np.sqrt(spread / fade[1]) + 1e-6)
+        pace = RATE / (np.sqrt(spread / fade[1]) + least)
+        values -= pace * (mean / fade[0])
+        if finding:
+            weights = values[:, 0]
+            values[:, 0] = np.sign(weights) * np.maximum(np.abs(weights) - pace[:, 0] * WEIGHT_CHANCE * chance, 0)
+            length = np.sqrt((values[:, 1:] ** 2).sum(axis=1)) + 1e-12
+            by_chance = pace[:, 1:].mean(axis=1) * FACTOR_CHANCE * chance * np.sqrt((sums**2).mean())
+            values[:, 1:] *= np.maximum(1 - by_chance / length, 0)[:, None]
         slope = error.mean()
         bias_mean, bias_spread = 0.9 * bias_mean + 0.1 * slope, 0.99 * bias_spread + 0.01 * slope**2
         bias -= RATE * (bias_mean / fade[0]) / (np.sqrt(bias_spread / fade[1]) + 1e-6)
+    return bias, used, values
+
+
+def fit(labels: np.ndarray, terms: np.ndarray, sizes: np.ndarray) -> FactorizationMachine:
+    """Fit weights and factors of all terms but the rarest; labels are 0 or 1.
+
+    A first fit shrinks what chance explains to zero, for single terms and for pairs. The terms that are left,
+    which may tell nothing alone, are then fitted without that loss.
+    """
+    width = 1 << BUCKET_BITS
+    model = FactorizationMachine(0.0, np.zeros(width, np.float32), np.zeros((width, FACTORS), np.float32))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    kept = np.bincount(terms, minlength=width) >= LEAST_DOCUMENTS
+    for finding in (True, False):
+        chosen = kept[terms]
+        terms, rows = terms[chosen], rows[chosen]
+        if not len(terms) or labels.min() == labels.max():
+            model.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+            return model
+        sizes = np.bincount(rows, minlength=len(labels))
+        bias, used, values = _descend(labels, terms, sizes, FINDING_STEPS if finding else STEPS, finding)
+        kept = np.zeros(width, bool)
+        kept[used] = values.any(axis=1)
     model.bias = bias
     model.weights[used], model.factors[used] = values[:, 0], values[:, 1:]
     return model
