@@ -323,7 +323,8 @@ def test_scores_tell_held_out_documents_apart(spark):
         assert score(docs.where("false"), marks).count() == 0
 
 
-def test_two_words_that_are_toxic_only_together():
+@pytest.mark.parametrize("alone", ["scum", None])
+def test_two_words_that_are_toxic_only_together(alone):
     # Made-up texts: each of the two words is as common in clean texts as in toxic ones.
     rng, texts, labels = random.Random(4), [], []
     for i in range(3000):
@@ -332,8 +333,8 @@ def test_two_words_that_are_toxic_only_together():
             words[1] = "vile"
         if kind in (0, 4, 5, 6):
             words[5] = "folk"
-        if kind == 7:
-            words[3] = "scum"
+        if kind == 7 and alone:
+            words[3] = alone
         texts.append(" ".join(words))
         labels.append(float(kind in (0, 7)))
     model = toxicity.fit(np.array(labels), *toxicity._terms(pa.array(texts)))

@@ -23,13 +23,11 @@ SAMPLE = 20_000
 STEMS = (5, 8)
 # Documents in which a term occurs at least to be learned.
 LEAST_DOCUMENTS = 3
-# Rows of one gradient step.
-ROWS = 3000
-# Steps that find the terms with an effect, and steps that then fit these.
-FINDING_STEPS = 60
+# Steps that find the terms with a weight, those that find pairs, and steps that then fit both.
+FINDING_STEPS, PAIR_STEPS = 60, 20
 STEPS = 150
-# Chance effects, in standard deviations, that a weight and a term's factors must exceed in the finding steps.
-WEIGHT_CHANCE, FACTOR_CHANCE = 4.0, 1.0
+# Chance effects, in standard deviations, that a weight and a term's part in pairs must exceed to be kept.
+WEIGHT_CHANCE, PAIR_CHANCE = 4.0, 5.0
 RATE = 0.05
 PENALTY = 1e-4
 
@@ -89,89 +87,112 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _batches(labels: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> list[tuple[np.ndarray, ...]]:
-    """Runs of rows: labels, term places and sizes; then the rows by term, where each term starts, and its place."""
-    cuts = np.linspace(0, len(labels), -(-len(labels) // ROWS) + 1).astype(int)
-    ends = np.append(0, np.cumsum(sizes))
-    batches = []
-    for low, high in zip(cuts, cuts[1:]):
-        part = places[ends[low] : ends[high]]
-        order = np.argsort(part, kind="stable")
-        rows = np.repeat(np.arange(high - low, dtype=np.int32), sizes[low:high])[order]
-        by_term = part[order]
-        heads = np.flatnonzero(np.append(True, by_term[1:] != by_term[:-1])[: len(by_term)])
-        batches.append((labels[low:high], part, sizes[low:high], rows, heads, by_term[heads]))
-    return batches
+class _Rows:
+    """Rows of terms, numbered from 0 without gaps, that sum values by row or by term."""
+
+    def __init__(self, places: np.ndarray, sizes: np.ndarray):
+        order = np.argsort(places, kind="stable")
+        self.places, self.sizes = places, sizes
+        self.owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
+        self.counts = np.bincount(places)
+        self.heads = np.cumsum(self.counts) - self.counts
+
+    def by_row(self, values: np.ndarray) -> np.ndarray:
+        """Sums over the terms of each row; one line of ``values`` for each kind of value."""
+        return np.array([_row_sums(line[self.places], self.sizes) for line in values], np.float32)
+
+    def by_term(self, values: np.ndarray) -> np.ndarray:
+        """Sums over the rows of each term."""
+        return np.array([np.add.reduceat(line[self.owners], self.heads) for line in values], np.float32)
 
 
 def _descend(
-    labels: np.ndarray, terms: np.ndarray, sizes: np.ndarray, steps: int, finding: bool
+    labels: np.ndarray, rows: _Rows, factors: np.ndarray, steps: int, chance: float = 0.0
 ) -> tuple[float, np.ndarray, np.ndarray]:
-    """Gradient steps with a step size for each value: the bias, the terms, and their weights and factors.
+    """Gradient steps from ``factors`` on: the bias, a line of weights above those of the factors, and the rows' errors.
 
-    While ``finding``, values shrink by what chance would make of them, so that most terms end at zero.
+    Weights shrink by ``chance`` standard deviations of what a term without effect would get.
     """
-    found = np.bincount(terms, minlength=1 << BUCKET_BITS)
-    used = np.flatnonzero(found)
-    numbers = np.zeros(len(found), np.int32)
-    numbers[used] = np.arange(len(used))
-    batches = _batches(labels, numbers[terms], sizes)
     share = labels.mean()
-    chance = (np.sqrt(found[used] * share * (1 - share)) / len(labels)).astype(np.float32)
-    least = 1e-3 if finding else 1e-6
-    start = np.random.default_rng(11).normal(0, 0.01, (len(used), FACTORS))
-    values = np.column_stack([np.zeros(len(used)), start]).astype(np.float32)
+    least = chance * np.sqrt(rows.counts * share * (1 - share)) / len(labels)
+    values = np.vstack([np.zeros((1, len(rows.counts))), factors]).astype(np.float32)
     bias = float(np.log(share / (1 - share)))
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     bias_mean = bias_spread = 0.0
     for step in range(1, steps + 1):
-        target, places, lengths, rows, heads, present = batches[step % len(batches)]
-        single, pairs, sums = _margins(values[places, 0], values[places, 1:], lengths)
-        error = 1 / (1 + np.exp(-np.clip(bias + single + pairs, -30, 30))) - target
-        slopes = np.column_stack([error, error[:, None] * sums]).astype(np.float32)
-        gradient = PENALTY * values
-        if len(heads):
-            per_term = np.add.reduceat(slopes[rows], heads, axis=0)
-            per_term[:, 1:] -= per_term[:, :1] * values[present, 1:]
-            gradient[present] += per_term / len(target)
+        single, *sums = rows.by_row(values)
+        margin = bias + single
+        if len(factors):
+            sums = np.array(sums)
+            margin += ((sums**2).sum(axis=0) - rows.by_row((values[1:] ** 2).sum(axis=0)[None])[0]) / 2
+        error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels).astype(np.float32)
+        gradient = rows.by_term(np.vstack([error[None], *(error * s for s in sums)]))
+        gradient[1:] -= gradient[0] * values[1:]
+        gradient = gradient / len(labels) + PENALTY * values
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
         fade = 1 - 0.9**step, 1 - 0.99**step
-        pace = RATE / (np.sqrt(spread / fade[1]) + least)
+        pace = RATE / (np.sqrt(spread / fade[1]) + 1e-6)
         values -= pace * (mean / fade[0])
-        if finding:
-            weights = values[:, 0]
-            values[:, 0] = np.sign(weights) * np.maximum(np.abs(weights) - pace[:, 0] * WEIGHT_CHANCE * chance, 0)
-            length = np.sqrt((values[:, 1:] ** 2).sum(axis=1)) + 1e-12
-            by_chance = pace[:, 1:].mean(axis=1) * FACTOR_CHANCE * chance * np.sqrt((sums**2).mean())
-            values[:, 1:] *= np.maximum(1 - by_chance / length, 0)[:, None]
+        if chance:
+            values[0] = np.sign(values[0]) * np.maximum(np.abs(values[0]) - pace[0] * least, 0)
         slope = error.mean()
         bias_mean, bias_spread = 0.9 * bias_mean + 0.1 * slope, 0.99 * bias_spread + 0.01 * slope**2
         bias -= RATE * (bias_mean / fade[0]) / (np.sqrt(bias_spread / fade[1]) + 1e-6)
-    return bias, used, values
+    return bias, values, error
+
+
+def _find_pairs(rows: _Rows, error: np.ndarray) -> np.ndarray:
+    """Factors of terms that explain together what their weights leave unexplained; zero for all others.
+
+    Each step sees another half of the rows, so that only what holds in both halves grows.
+    """
+    rng = np.random.default_rng(11)
+    factors = rng.normal(0, 1, (FACTORS, len(rows.counts))).astype(np.float32)
+    half = rng.random(len(error)) < 0.5
+    for step in range(PAIR_STEPS):
+        left = np.where(half == step % 2, -error, 0).astype(np.float32)
+        sums = rows.by_row(factors)
+        pull = rows.by_term(left * sums) - rows.by_term(left[None]) * factors
+        scores = pull / (np.sqrt(rows.by_term((left * sums) ** 2)) + 1e-6)
+        # The last step counts as much, which ends pairs that pull against each other.
+        before = factors / (np.abs(factors).max(axis=1, keepdims=True) + 1e-6)
+        factors = scores + before * np.abs(scores).max(axis=1, keepdims=True)
+        for i in range(1, FACTORS):
+            for other in factors[:i]:
+                factors[i] -= other * (other @ factors[i]) / (other @ other + 1e-6)
+        least = PAIR_CHANCE * (step + 1) / PAIR_STEPS
+        factors = np.sign(factors) * np.maximum(np.abs(factors) - least, 0)
+    factors[np.abs(scores) < PAIR_CHANCE] = 0
+    return factors / (np.abs(factors).max(axis=1, keepdims=True) + 1e-6)
 
 
 def fit(labels: np.ndarray, terms: np.ndarray, sizes: np.ndarray) -> FactorizationMachine:
     """Fit weights and factors of all terms but the rarest; labels are 0 or 1.
 
-    A first fit shrinks what chance explains to zero, for single terms and for pairs. The terms that are left,
-    which may tell nothing alone, are then fitted without that loss.
+    A first fit shrinks the weights that chance explains to zero. What it leaves unexplained shows the pairs of
+    terms with an effect, which may tell nothing alone. Both are then fitted together without that loss.
     """
     width = 1 << BUCKET_BITS
     model = FactorizationMachine(0.0, np.zeros(width, np.float32), np.zeros((width, FACTORS), np.float32))
-    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    kept = np.bincount(terms, minlength=width) >= LEAST_DOCUMENTS
-    for finding in (True, False):
+    model.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
+    owners = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+
+    def only(kept: np.ndarray) -> _Rows:
         chosen = kept[terms]
-        terms, rows = terms[chosen], rows[chosen]
-        if not len(terms) or labels.min() == labels.max():
-            model.bias = float(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 0.5)))
-            return model
-        sizes = np.bincount(rows, minlength=len(labels))
-        bias, used, values = _descend(labels, terms, sizes, FINDING_STEPS if finding else STEPS, finding)
-        kept = np.zeros(width, bool)
-        kept[used] = values.any(axis=1)
-    model.bias = bias
-    model.weights[used], model.factors[used] = values[:, 0], values[:, 1:]
+        return _Rows((np.cumsum(kept) - 1)[terms[chosen]], np.bincount(owners[chosen], minlength=len(labels)))
+
+    kept = np.bincount(terms, minlength=width) >= LEAST_DOCUMENTS
+    if not kept.any() or labels.min() == labels.max():
+        return model
+    rows = only(kept)
+    _, values, error = _descend(labels, rows, np.zeros((0, len(rows.counts))), FINDING_STEPS, WEIGHT_CHANCE)
+    factors = _find_pairs(rows, error)
+    telling = (values[0] != 0) | factors.any(axis=0)
+    if not telling.any():
+        return model
+    kept[np.flatnonzero(kept)[~telling]] = False
+    model.bias, values, _ = _descend(labels, only(kept), 0.3 * factors[:, telling], STEPS)
+    model.weights[kept], model.factors[kept] = values[0], values[1:].T
     return model
 
 
