@@ -40,8 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def encode_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token counts of the texts, with digests of their ids and of what these decode to."""
-    return encoding.encode_and_decode(docs)
+    """Token ids of the texts, packed as little-endian unsigned 32-bit numbers, with their counts and digests."""
+    return encoding.encode_with_digests(docs)
 
 
 STAGES = [

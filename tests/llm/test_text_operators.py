@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from toonlake.llm import (
     contamination,
     encoding,
@@ -145,6 +146,13 @@ def test_encoding_makes_the_library_s_ids_and_decodes_to_the_text(docs):
     assert encoding.encode(_empty(docs), ranks).count() == 0
 
 
+def test_the_corpus_pipeline_ends_in_token_ids(spark, docs):
+    ranks = encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    last = dict(corpus_pipeline.STAGES)["tokens"]
+    got = _by_id(encoding.decode(last(spark, docs, "").select("doc_id", "tokens"), ranks))
+    assert {i: bytes(row.decoded) for i, row in got.items()} == {i: (t or "").encode() for i, t in enumerate(_texts())}
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 50)
     rng = np.random.default_rng(4)

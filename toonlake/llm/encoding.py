@@ -187,14 +187,16 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.Reco
         yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
 
 
-def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
-    """Encode and decode ``docs``: ``doc_id``, ``n_tokens`` and SHA-256 digests of the ids and of the decoded bytes.
+def encode_with_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
+    """Encode ``docs`` and check them by decoding: ``doc_id``, packed ``tokens`` as ``encode`` has them, ``n_tokens``,
+    and SHA-256 digests of the ids and of the decoded bytes.
 
     ``rank_file`` defaults to the many-language vocabulary in the folder that TOKENIZER_DIR names.
     """
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     return decode(encode(docs, ranks), ranks).select(
         "doc_id",
+        "tokens",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -203,4 +205,4 @@ def encode_and_decode(docs: DataFrame, rank_file: str | None = None) -> DataFram
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the whole table ``documents``."""
-    return encode_and_decode(read_table(spark, folder, "documents"))
+    return encode_with_digests(read_table(spark, folder, "documents")).drop("tokens")
