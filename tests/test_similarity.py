@@ -107,6 +107,25 @@ def test_approximate_neighbours_meet_their_error_bounds(spark, sf001, brute):
     assert sum(recalls) / len(recalls) >= 0.9
 
 
+def test_a_title_is_compared_with_a_bounded_number_of_others(spark, sf001):
+    vec = similarity.tfidf_vectors(similarity.content_text(spark.read.parquet(f"{sf001}/anime_titles.parquet"))).checkpoint()
+    rows, _ = similarity.sparse_rows(vec)
+    index = similarity.content_index(rows.checkpoint(), listed=3, hubs_factor=0.5)
+    n = rows.count()
+    for row in rows.collect():
+        found = index.candidates(row.mal_id, np.array(row.idx), np.array(row.val), heavy=4)
+        assert 0 < len(found) <= 4 * 3 + math.ceil(0.5 * math.sqrt(n))
+        assert row.mal_id not in index.ids[found]
+
+
+def test_an_index_that_would_grow_too_large_has_shorter_lists(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, [0, 1 + i % 5], [0.6, 0.8]) for i in range(400)], "mal_id long, idx array<int>, val array<double>")
+    monkeypatch.setattr(similarity, "INDEX_ENTRIES", 60)
+    index = similarity.content_index(rows, listed=24)
+    assert 0 < len(index.idx) <= 60
+    assert set(index.lists) == set(range(6))
+
+
 def test_genre_score_similarity_matches_brute_force(spark, sf001):
     titles = spark.read.parquet(f"{sf001}/anime_titles.parquet")
     got = similarity.genre_score_similarity(titles, 50).collect()

@@ -225,47 +225,101 @@ def pair_cosine(pairs: DataFrame, vectors: DataFrame, a: str = "anime_id", b: st
     return joined.mapInPandas(dots, schema)
 
 
-def random_projection(vectors: DataFrame, dims: int, seed: int = 7) -> tuple[DataFrame, int]:
-    """TF-IDF rows projected onto ``dims`` random Gaussian directions, as unit-length rows.
+class ContentIndex:
+    """A bounded set of titles to compare with: those heaviest in each term, and the hubs.
 
-    The projection matrix (vocabulary x ``dims``) is regenerated from ``seed`` inside every task,
-    so it is never shipped; its size is bounded by the vocabulary, not by the number of titles.
-    Each Arrow batch of sparse rows is multiplied by it with NumPy.
+    Holds the titles' sparse vectors one after another, each term's list of titles, and the list of
+    hubs, the titles with the most terms. Most nearest neighbours are hubs, since a text of many
+    common words is close to every other; the rest share a term that weighs much in both.
     """
-    rows, dim = sparse_rows(vectors)
 
-    def project(batches):
-        basis = np.random.default_rng(seed).standard_normal((dim, dims))
-        for pdf in batches:
-            dense = np.zeros((len(pdf), dim))
-            for i, (idx, val) in enumerate(zip(pdf["idx"], pdf["val"])):
-                if len(idx):
-                    dense[i, np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
-            out = dense @ basis
-            norms = np.linalg.norm(out, axis=1, keepdims=True)
-            out = np.divide(out, norms, out=np.zeros_like(out), where=norms > 0)
-            yield pd.DataFrame({"mal_id": pdf["mal_id"].to_numpy(), "vec": list(out)})
+    def __init__(self, rows: pd.DataFrame, lists: dict[int, list[int]], hubs: list[int]):
+        rows = rows.sort_values("mal_id")
+        self.ids = rows["mal_id"].to_numpy()
+        self.ends = np.append(0, np.cumsum([len(i) for i in rows["idx"]])).astype(np.int64)
+        self.idx = np.concatenate([np.zeros(0, np.int32), *rows["idx"]]).astype(np.int32)
+        self.val = np.concatenate([np.zeros(0), *rows["val"]])
+        self.lists = {term: np.searchsorted(self.ids, ids) for term, ids in lists.items()}
+        self.hubs = np.searchsorted(self.ids, hubs)
+
+    def candidates(self, own: int, idx: np.ndarray, val: np.ndarray, heavy: int) -> np.ndarray:
+        """Places of the hubs and of the titles listed under the ``heavy`` heaviest terms, without ``own``."""
+        terms = idx[np.argsort(-val, kind="stable")[:heavy]]
+        found = np.unique(np.concatenate([self.hubs, *(self.lists[t] for t in terms.tolist())]))
+        return found[self.ids[found] != own]
 
-    projected = rows.mapInPandas(project, "mal_id long, vec array<double>")
-    return dense_rows(projected, "mal_id", "vec", dims)
+    def cosines(self, places: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """Dot products of a dense vector with the titles at ``places``."""
+        starts, sizes = self.ends[places], self.ends[places + 1] - self.ends[places]
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
+        return np.add.reduceat(vector[self.idx[at]] * self.val[at], ends - sizes) if len(at) else np.zeros(0)
 
 
-def approx_content_neighbours(vectors: DataFrame, k: int = 10, dims: int = 1024, candidates: int = 100) -> DataFrame:
-    """Approximate top-``k`` content neighbours: candidates from cosine in a random ``dims``-dim
-    projection (cost grows with ``dims``, not the vocabulary), re-scored exactly on TF-IDF.
+# Vector entries of an index, which every task holds: about 200 MB.
+INDEX_ENTRIES = 1 << 24
 
-    Reported cosines are exact for the pairs returned; a neighbour whose projected cosine falls
-    outside the ``candidates`` best can be missed, which is the approximation.
+
+def content_index(rows: DataFrame, listed: int = 24, hubs_factor: float = 2.0) -> ContentIndex:
+    """Index of the ``listed`` heaviest titles of each term and ``hubs_factor * sqrt(n)`` hubs.
+
+    The lists cover at most the vocabulary times ``listed`` titles, however many there are. They and the
+    hubs are shortened alike if their vectors would exceed :data:`INDEX_ENTRIES`.
     """
-    rows, dim = random_projection(vectors, dims)
-    cands = block_topk(rows, dim, candidates, include_zero=False).select(
-        F.col("a").alias("anime_id"), F.col("b").alias("recommended_anime_id")
-    )
-    scored = pair_cosine(cands, vectors).filter(F.col("content") > 0)
-    w = Window.partitionBy("anime_id").orderBy(F.round("content", 9).desc(), F.col("recommended_anime_id"))
-    return scored.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k).select(
-        "anime_id", F.col("position").cast("int"), "recommended_anime_id", F.round("content", 4).alias("cosine")
-    )
+    entries = rows.select("mal_id", F.size("idx").alias("size"), F.explode(F.arrays_zip("idx", "val")).alias("e"))
+    order = Window.partitionBy("term").orderBy(F.round("weight", 9).desc(), "mal_id")
+    heads = entries.select("mal_id", "size", F.col("e.idx").alias("term"), F.col("e.val").alias("weight")).select(
+        "term", "mal_id", "size", F.row_number().over(order).alias("place")
+    ).filter(F.col("place") <= listed)
+    longest = rows.select(F.lit(-1).alias("term"), "mal_id", F.size("idx").alias("size")).orderBy(F.desc("size"), "mal_id")
+    hubs = longest.limit(math.ceil(hubs_factor * math.sqrt(rows.count()))).withColumn("place", F.lit(0))
+    chosen = heads.unionByName(hubs).toPandas().sort_values(["term", "place", "size", "mal_id"], ascending=[True, True, False, True])
+    while len(chosen) and chosen.drop_duplicates("mal_id")["size"].sum() > INDEX_ENTRIES:
+        place = chosen.groupby("term").cumcount()
+        chosen = chosen[place < chosen.groupby("term")["term"].transform("size") // 2]
+    ids = rows.sparkSession.createDataFrame(chosen[["mal_id"]].drop_duplicates(), "mal_id long")
+    lists = {int(t): g.to_list() for t, g in chosen.groupby("term")["mal_id"]}
+    return ContentIndex(rows.join(F.broadcast(ids), "mal_id", "left_semi").toPandas(), lists, lists.pop(-1, []))
+
+
+def approx_content_neighbours(vectors: DataFrame, k: int = 10, heavy: int = 12, listed: int = 24) -> DataFrame:
+    """Approximate top-``k`` content neighbours, at a cost per title that grows with the square root of their number.
+
+    Each title is compared with the hubs and with the titles listed under its ``heavy`` heaviest
+    terms (see :class:`ContentIndex`), at most ``heavy * listed + 2 * sqrt(n)`` others. The index is
+    bounded and goes to every task, so no title moves. Reported cosines are exact; a neighbour that is
+    no hub and in none of the lists can be missed, which is the approximation.
+    """
+    spark = vectors.sparkSession
+    # As many parts as a shuffle has: the comparisons, not the vectors' bytes, take the time.
+    rows, dim = sparse_rows(vectors.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "mal_id"))
+    rows = checkpointed(rows)
+    index = spark.sparkContext.broadcast(content_index(rows, listed))
+
+    def search(batches):
+        found = index.value
+        vector = np.zeros(dim)
+        for pdf in batches:
+            near, values = [], []
+            for own, idx, val in zip(pdf["mal_id"], pdf["idx"], pdf["val"]):
+                places = found.candidates(own, idx, val, heavy)
+                vector[idx] = val
+                cosines = found.cosines(places, vector)
+                vector[idx] = 0
+                best = np.argsort(-np.round(cosines, 9), kind="stable")[:k]
+                best = best[cosines[best] > 0]
+                near.append(found.ids[places[best]])
+                values.append(cosines[best])
+            sizes = np.array([len(v) for v in values], dtype=np.int64)
+            if sizes.sum():
+                yield pd.DataFrame({
+                    "anime_id": np.repeat(pdf["mal_id"].to_numpy(), sizes),
+                    "position": np.concatenate([np.arange(1, n + 1) for n in sizes]),
+                    "recommended_anime_id": np.concatenate(near), "cosine": np.concatenate(values),
+                })
+
+    schema = "anime_id long, position int, recommended_anime_id long, cosine double"
+    return rows.mapInPandas(search, schema).withColumn("cosine", F.round("cosine", 4))
 
 
 def _score_parts(ga: str, ra: str, gb: str, rb: str) -> tuple:

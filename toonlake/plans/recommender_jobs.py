@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toonlake.operators import als, cleaning, evaluation, incremental, recommend, similarity
+from toonlake.operators import als, cleaning, evaluation, forecast, incremental, recommend, semantics, similarity
 from toonlake.plans.warehouse import DEFAULT_AS_OF
 from toonlake.session import checkpointed, run_folder
 from toonlake.sources.tables import read_table
@@ -44,6 +44,25 @@ def approx_content_neighbours(spark, folder, k: int = 10):
     return similarity.approx_content_neighbours(_vectors(spark, folder), k)
 
 
+# Requests for a first look at the search by meaning; any others can be given.
+SAMPLE_REQUESTS = (
+    "a young pilot leaves home for a war among the stars",
+    "school club friends who train to win a contest",
+    "an old king, a hidden princess and a broken empire",
+)
+
+
+def semantic_synopsis_search(spark, folder, requests=SAMPLE_REQUESTS, k: int = 10):
+    """The ``k`` titles closest in meaning to each request, over all synopses."""
+    asked = spark.createDataFrame(list(enumerate(requests, 1)), "request_id long, request string")
+    return semantics.semantic_search(_titles(spark, folder), asked, k)
+
+
+def forecast_title_scores(spark, folder):
+    """Every title's score as forecast by a model that has not seen it."""
+    return forecast.forecast_title_scores(_titles(spark, folder))
+
+
 def genre_score_similarity(spark, folder, k: int = 50):
     return similarity.genre_score_similarity(_titles(spark, folder), k)
 
