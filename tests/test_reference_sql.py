@@ -40,6 +40,9 @@ JOBS = {
     "studio_genre_matrix": cat.studio_genre_matrix,
     "season_competition": cat.season_competition,
     "crowded_out_titles": cat.crowded_out_titles,
+    "report_measures_by_filter": cat.report_measures_by_filter,
+    "studio_outperformance": cat.studio_outperformance,
+    "title_drop_rates": cat.title_drop_rates,
     "genre_popularity_history": cat.genre_popularity_history,
     "genre_score_volume": cat.genre_score_volume,
     "genre_share_by_year": cat.genre_share_by_year,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from toonlake.functions.exact import WHOLE, cents, truncate_ratio
 from toonlake.functions.keys import dense_rank_keys
+from toonlake.operators.cleaning import dedupe_latest
 from toonlake.operators.marts import _mean_score, _mean_weighted, _score_sums, _weighted_sums, top_by
 from toonlake.operators.nested import entity_names, explode_genres
+from toonlake.session import checkpointed
 
 
 def catalogue_kpis(scorecard: DataFrame, ratings_fact: DataFrame) -> DataFrame:
@@ -223,6 +225,111 @@ def genre_share_by_year(bridge: DataFrame, genres: DataFrame, scorecard: DataFra
     )
 
 
+def report_measures(scorecard: DataFrame, bridge: DataFrame, genres: DataFrame, min_votes: int = 1000) -> DataFrame:
+    """All measures of the report for every choice of genre, format and release year.
+
+    Each of the three is fixed to one value, null included, or left open; ``by_genre``, ``by_type`` and
+    ``by_year`` say which are fixed. A title counts once per choice, however often it is linked, and one
+    without a genre under no genre. The prior of ``dynamic_score`` is the mean score of the whole
+    catalogue. ``growth`` is against the year before under the same genre and format.
+    """
+
+    def mean(column, unit):
+        """Taken from whole numbers, so it does not depend on the order of addition."""
+        return F.sum(F.round(F.col(column) * unit).cast(WHOLE)).cast("double") / F.count(column) / unit
+
+    scorecard = checkpointed(scorecard.select("anime_key", "type", "season_year", "members", "mal_score", "scored_by",
+                                              "bayesian_weighted_score"))
+    prior = scorecard.agg(F.avg("mal_score")).scalar()
+    links = bridge.join(genres.select("genre_key", "genre_name"), "genre_key").select("anime_key", "genre_name").distinct()
+    linked = links.select("anime_key", F.lit(True).alias("linked")).distinct()
+    figures = [
+        F.count(F.lit(1)).alias("titles"), F.coalesce(F.sum("members"), F.lit(0)).cast("long").alias("total_members"),
+        mean("mal_score", 100).alias("avg_mal_score"), mean("bayesian_weighted_score", 10000).alias("avg_bayesian_score"),
+        F.coalesce(F.sum("scored_by"), F.lit(0)).cast("double").alias("_votes"),
+    ]
+    by_type, by_year = (F.grouping("type") == 0).alias("by_type"), (F.grouping("season_year") == 0).alias("by_year")
+    kinds = [("type", "season_year"), ("type",), ("season_year",), ()]
+    all_titles = scorecard.join(linked, "anime_key", "left").groupingSets(kinds, "type", "season_year").agg(
+        by_type, by_year, *figures, F.count("linked").alias("_linked")
+    )
+    of_genre = scorecard.join(links, "anime_key").groupingSets([("genre_name", *k) for k in kinds], "genre_name", "type", "season_year").agg(
+        by_type, by_year, *figures
+    )
+    rows = all_titles.withColumn("by_genre", F.lit(False)).unionByName(of_genre.withColumn("by_genre", F.lit(True)), allowMissingColumns=True)
+    # The table of choices is small: it has a row per genre, format and year, not per title.
+    same_titles = Window.partitionBy("by_type", "by_year", "type", "season_year")
+    years = Window.partitionBy("by_genre", "by_type", "by_year", "genre_name", "type").orderBy("season_year").rangeBetween(-1, -1)
+    before = F.sum("titles").over(years)
+    growth = F.coalesce((F.col("titles") - before) / before, F.lit(0.0))
+    v, m = F.col("_votes"), F.lit(float(min_votes))
+    dynamic = v / (v + m) * F.col("avg_mal_score") + m / (v + m) * prior
+    return rows.select(
+        "by_genre", "by_type", "by_year", "genre_name", "type", "season_year", "titles", "total_members", "avg_mal_score",
+        "avg_bayesian_score", dynamic.alias("dynamic_score"),
+        F.coalesce(F.try_divide(F.col("total_members").cast("double"), F.col("avg_mal_score")), F.lit(0.0)).alias("popularity_ratio"),
+        F.when(F.col("season_year").isNotNull(), growth).alias("growth"),
+        F.when(F.col("by_genre"), F.col("titles") / F.max("_linked").over(same_titles)).alias("genre_share"),
+    ).where("titles > 0")
+
+
+def studio_outperformance(bridge: DataFrame, studios: DataFrame, scorecard: DataFrame, recent_years: int = 10) -> DataFrame:
+    """By how much each studio's titles beat the mean score of their release year, lately and before.
+
+    A title's lead is its score less the mean of all rated titles of its year. The last
+    ``recent_years`` end with the latest year that has a rated title. Figures within 1e-9 of zero are zero.
+    """
+
+    def settled(x):
+        return F.when(F.abs(x) < 1e-9, 0.0).otherwise(x)
+
+    rated = scorecard.where("season_year is not null and mal_score > 0").select("anime_key", "season_year", "mal_score")
+    year = Window.partitionBy("season_year")
+    # The year's mean is taken from whole hundredths, so it does not depend on the order of addition.
+    year_mean = F.sum(cents("mal_score")).over(year).cast("double") / F.count("*").over(year) / 100
+    lately = F.col("season_year") > rated.agg(F.max("season_year")).scalar() - recent_years
+    leads = rated.select("anime_key", settled(F.col("mal_score") - year_mean).alias("lead"), lately.alias("recent"))
+    names = studios.groupBy("studio_key").agg(F.min("studio_name").alias("studio_name"))
+    per = bridge.select("studio_key", "anime_key").distinct().join(leads, "anime_key").groupBy("studio_key").agg(
+        F.count("*").alias("rated_titles"), settled(F.avg("lead")).alias("avg_lead"),
+        (F.count_if(F.col("lead") > 0) / F.count("*")).alias("share_ahead"),
+        settled(F.avg(F.when(F.col("recent"), F.col("lead")))).alias("recent_lead"),
+        settled(F.avg(F.when(~F.col("recent"), F.col("lead")))).alias("earlier_lead"),
+    )
+    return per.join(names, "studio_key").select(
+        "studio_key", "studio_name", *per.columns[1:], settled(F.col("recent_lead") - F.col("earlier_lead")).alias("lead_change")
+    )
+
+
+def title_drop_rates(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+    """How many viewers finished or dropped each title, and how far those who dropped it got.
+
+    Only a viewer's current row for a title counts, whatever its rating. Progress is the share of the
+    title's episodes, within 0 and 1, over viewers whose progress is known.
+    """
+    current = dedupe_latest(ratings.where("user_id is not null and anime_id is not null"))
+    status = F.lower(F.trim("watch_status"))
+    seen = current.select(F.col("anime_id").alias("mal_id"), status.alias("status"), "episodes_watched").where(
+        F.col("status").isin("completed", "dropped")
+    )
+    # Counted by progress first, so a title's many viewers are few rows when they meet its episode count.
+    counts = seen.groupBy("mal_id", "status", "episodes_watched").agg(F.count("*").alias("n"))
+    dropped = F.col("status") == "dropped"
+    progress = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("episodes_watched") / F.col("episodes")))
+    known = dropped & F.col("episodes_watched").isNotNull() & (F.col("episodes") >= 1)
+    return (
+        counts.join(titles.select("mal_id", "title", "episodes"), "mal_id")
+        .groupBy("mal_id", "title")
+        .agg(
+            F.coalesce(F.sum(F.when(~dropped, F.col("n"))), F.lit(0)).alias("completed"),
+            F.coalesce(F.sum(F.when(dropped, F.col("n"))), F.lit(0)).alias("dropped"),
+            (F.sum(F.when(known, progress * F.col("n"))) / F.sum(F.when(known, F.col("n")))).alias("avg_progress_at_drop"),
+        )
+        .select("mal_id", "title", "completed", "dropped",
+                (F.col("dropped") / (F.col("completed") + F.col("dropped"))).alias("drop_rate"), "avg_progress_at_drop")
+    )
+
+
 def crowded_out_titles(scorecard: DataFrame, strong_score: float = 7.8) -> DataFrame:
     """How much of its season's audience each strong title drew: its share of members, and its rank by them.
 

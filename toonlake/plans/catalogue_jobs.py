@@ -157,6 +157,20 @@ def season_competition(spark, folder):
     return measures.season_competition(title_scores(spark, folder))
 
 
+def report_measures_by_filter(spark, folder):
+    w = warehouse(spark, folder)
+    return measures.report_measures(w.agg_anime_scorecard, w.bridge_anime_genre, w.dim_genre)
+
+
+def studio_outperformance(spark, folder):
+    w = warehouse(spark, folder)
+    return measures.studio_outperformance(w.bridge_anime_studio, w.dim_studio, w.agg_anime_scorecard)
+
+
+def title_drop_rates(spark, folder):
+    return measures.title_drop_rates(read_table(spark, folder, "anime_ratings"), read_table(spark, folder, "anime_titles"))
+
+
 def crowded_out_titles(spark, folder):
     return measures.crowded_out_titles(title_scores(spark, folder))
 

@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toonlake.operators import cleaning, incremental, nested
+from toonlake.operators import cleaning, history, incremental, nested
+from toonlake.operators.history import TitleHistory
 from toonlake.plans.catalogue_jobs import warehouse
 from toonlake.plans.warehouse import DEFAULT_AS_OF, EXPORTED_TABLES
 from toonlake.session import run_folder
@@ -131,6 +132,19 @@ def scd2_titles(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.scd2_history(stats)
 
 
+def title_dimension_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Bring the stored title history under ``root`` up to date with the saved responses, and return it."""
+    table = TitleHistory(spark, root or run_folder(spark, "title-history"))
+    table.start(read_table(spark, folder, "anime_titles"))
+    table.extend(read_table(spark, folder, "api_responses"))
+    return table.read()
+
+
+def ratings_with_title_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current rating with the title's status and score at the time it was given."""
+    return history.ratings_with_title_version(read_table(spark, folder, "anime_ratings"), title_dimension_history(spark, folder))
+
+
 def _await(query) -> None:
     """Wait until a stream has caught up, however long that takes."""
     query.awaitTermination()
