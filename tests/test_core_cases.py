@@ -195,3 +195,14 @@ def test_table_sizes_list_only_tables_that_exist(spark):
     sizes = explore.table_sizes(spark, ["two_rows", "no_rows", "never_registered"])
     assert [tuple(r) for r in sizes.collect()] == [("no_rows", 0), ("two_rows", 2)]
     assert explore.table_sizes(spark, ["never_registered"]).collect() == []
+
+
+def test_text_lists_end_with_their_bracket_and_decode_every_escape(spark):
+    """Cells made up for this test, written as a script would print them."""
+    cells = {
+        "[{'mal_id': 1, 'name': 'A'}] junk": None, "[{'mal_id': 1, 'name': 'A'}]]": None, "[{'mal_id': 1, 'name': 'A'}]} ]": None,
+        "[{'mal_id': 1, 'name': 'x\\U000e0001\\U0001F600'}]": ["x\U000e0001\U0001F600"], "[{'mal_id': 1, 'name': '\\U00000041\\xe9'}]": ["A\xe9"],
+        "[{'mal_id': 1, 'name': 'A', 'url': None, 'new': True}, {'name': None}]": ["A", None],
+    }
+    rows = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", nested.parse_entity_list(F.col("cell"))["name"].alias("names"))
+    assert {r.cell: r.names for r in rows.collect()} == cells

@@ -86,8 +86,12 @@ def test_audit_row_counts_titles_and_ratings(spark, sf0001, tmp_path):
 def test_seeds_and_own_sql_over_registered_tables(spark, sf0001):
     seeds = pipeline_jobs.load_seeds(spark, sf0001)
     assert seeds.count() == spark.table("genre_mapping").count() > 0 and spark.table("season_calendar").count() == 12
-    sizes = {r.table_name: r.row_count for r in catalogue_jobs.adhoc_sql(spark, sf0001).collect()}
-    assert sizes["anime_titles"] == read_table(spark, sf0001, "anime_titles").count() and sizes["season_calendar"] == 12
+    spark.range(1).createOrReplaceTempView("somebody_elses_view")
+    sizes = {r.table_name: r.total_rows for r in catalogue_jobs.adhoc_sql(spark, sf0001).collect()}
+    assert sizes["dim_anime"] == read_table(spark, sf0001, "anime_titles").count() and sizes["agg_genre_trends"] > 0
+    assert "somebody_elses_view" not in sizes
+    joined = "SELECT count(*) AS n FROM dim_anime JOIN bridge_anime_genre USING (anime_key) WHERE is_primary_genre"
+    assert 0 < catalogue_jobs.adhoc_sql(spark, sf0001, joined).first().n <= sizes["dim_anime"]
     own = catalogue_jobs.adhoc_sql(spark, sf0001, "SELECT max(id) AS top FROM sync_log")
     assert own.first().top == read_table(spark, sf0001, "sync_log").agg({"id": "max"}).first()[0]
 

@@ -3,6 +3,8 @@ recommendations, pages and the sync log."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -82,10 +84,6 @@ def register_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def registered_tables(spark: SparkSession) -> list[str]:
-    return sorted(t.name for t in spark.catalog.listTables() if t.isTemporary)
-
-
 def table_sizes(spark: SparkSession, names: list[str]) -> DataFrame:
     """Name and row count of those of the named tables that SQL can find, by name."""
     there = sorted(name for name in names if spark.catalog.tableExists(name))
@@ -95,11 +93,7 @@ def table_sizes(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.sql(" UNION ALL ".join(counts)).orderBy("table_name")
 
 
-def adhoc_sql(spark: SparkSession, tables: dict[str, DataFrame], sql: str | None = None) -> DataFrame:
-    """Run an analyst's Spark SQL over the given tables, registered as views.
-
-    Without SQL, the answer lists the session's registered tables with their row counts.
-    """
-    register_tables(spark, tables)
-    sizes = (f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM `{name}`" for name in registered_tables(spark))
-    return spark.sql(sql or " UNION ALL ".join(sizes))
+def named_tables(sql: str, names: list[str]) -> list[str]:
+    """Those of the given tables that a query mentions as a word."""
+    words = set(re.findall(r"\w+", sql.lower()))
+    return [name for name in names if name.lower() in words]

@@ -51,20 +51,36 @@ def explode_producers(titles: DataFrame) -> DataFrame:
     return explode_companies(titles, "producers", "producer")
 
 
+# An escape counts unless its backslash is itself escaped.
+_ESCAPED = r"(?<=(?<!\\)(?:\\\\){0,9})\\"
+
+
+def _long_escapes(text: Column) -> Column:
+    """Eight-digit escapes replaced: by a four-digit one where that holds the character, else by the character."""
+    text = F.regexp_replace(text, _ESCAPED + "U0000([0-9a-fA-F]{4})", r"\\u$1")
+    codes = F.regexp_extract_all(text, F.lit(_ESCAPED + "U([0-9a-fA-F]{8})"), 1)
+    between = F.split(text, _ESCAPED + "U[0-9a-fA-F]{8}")
+    joined = F.zip_with(between, codes, lambda part, code: F.concat(part, F.coalesce(F.decode(F.unhex(code), "UTF-32"), F.lit(""))))
+    return F.when(F.size(codes) > 0, F.array_join(joined, "")).otherwise(text)
+
+
 def parse_entity_list(text: Column) -> Column:
     """Parse a list of ``{mal_id, name}`` objects written as JSON or as a Python literal.
 
-    Single quotes and ``\\xNN`` escapes are accepted, and ``None`` as the value of a key becomes JSON null. A cell that does not
-    start with ``[`` or does not parse gives null, so it contributes no rows.
+    Single quotes, ``\\xNN`` and ``\\UNNNNNNNN`` escapes are accepted, and ``None``, ``True`` and ``False`` as the value of any
+    key. A cell that does not start with ``[``, does not parse or goes on after the list gives null, so it contributes no rows.
     """
-    as_json = F.regexp_replace(text, r"(?<=(mal_id|name|type)['\"]\s{0,8}:\s{0,8})None(?=\s*[,}])", "null")
-    as_json = F.regexp_replace(as_json, r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})", r"$1\\u00$2")
+    as_json = text
+    for python, json in (("None", "null"), ("True", "true"), ("False", "false")):
+        as_json = F.regexp_replace(as_json, rf"(?<=['\"]\s{{0,8}}:\s{{0,8}}){python}(?=\s*[,}}])", json)
+    as_json = F.regexp_replace(as_json, _ESCAPED + "x([0-9a-fA-F]{2})", r"\\u00$1")
+    # As the only value of an object, the list must end where the object does.
     parsed = F.from_json(
-        as_json,
-        ENTITY_LIST_SCHEMA,
+        F.concat(F.lit('{"list":'), _long_escapes(as_json), F.lit("}")),
+        f"struct<list:{ENTITY_LIST_SCHEMA}>",
         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"},
     )
-    return F.when(text.startswith("["), parsed)
+    return F.when(text.startswith("[") & F.rtrim(text).endswith("]"), parsed["list"])
 
 
 def parse_entity_bridge(sheet: DataFrame, text_col: str, id_name: str, name_name: str, flag_name: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from toonlake.functions.keys import dense_rank_keys
 from toonlake.operators import cleaning, explore, marts, measures, nested, quality
-from toonlake.plans.warehouse import CHECKED_TABLES, DEFAULT_AS_OF, MART_TABLES, Warehouse, store_tables
+from toonlake.plans.warehouse import (
+    CHECKED_TABLES, DEFAULT_AS_OF, MART_TABLES, WAREHOUSE_TABLES, Warehouse, mart, store_tables,
+)
 from toonlake.sources.tables import read_table
 
 
@@ -94,7 +96,7 @@ def genre_cooccurrence(spark, folder):
 
 def catalogue_kpis(spark, folder):
     w = warehouse(spark, folder)
-    return measures.catalogue_kpis(w.agg_anime_scorecard, w.fact_user_ratings)
+    return measures.catalogue_kpis(w.title_scores, w.known_ratings)
 
 
 def dynamic_bayesian_score(spark, folder):
@@ -115,11 +117,11 @@ def popularity_score_ratio(spark, folder):
 
 
 def format_split(spark, folder):
-    return measures.format_split(dim_anime(spark, folder))
+    return measures.format_split(title_scores(spark, folder))
 
 
 def score_histogram(spark, folder):
-    return measures.score_histogram(dim_anime(spark, folder))
+    return measures.score_histogram(title_scores(spark, folder))
 
 
 def score_percentile_rank(spark, folder):
@@ -187,7 +189,8 @@ def genre_score_volume(spark, folder):
 
 
 def releases_per_year(spark, folder):
-    return measures.releases_per_year(dim_anime(spark, folder))
+    titles = read_table(spark, folder, "anime_titles")
+    return measures.releases_per_year(titles.select(F.col("year").alias("season_year"), "status"))
 
 
 def check_not_null(spark, folder):
@@ -219,12 +222,18 @@ def check_table_grain(spark, folder):
     return quality.check_table_grain(w.table)
 
 
+# Tables open to SQL beside those of the warehouse, and the source table that each is read from.
+OPEN_SOURCES = {"sync_log": "sync_log", "recommendation_similarity": "published_similarity",
+                "anime_titles": "anime_titles", "anime_ratings": "anime_ratings"}
+OPEN_TABLES = tuple(name for name in WAREHOUSE_TABLES if not name.startswith("stg_"))
+
+
 def list_warehouse_tables(spark, folder):
     """Build the warehouse, open its tables, the sync log and the stored recommendations to SQL, and list them."""
     tables = store_tables(warehouse(spark, folder))
-    tables = {name: df for name, df in tables.items() if not name.startswith("stg_")}
-    tables["sync_log"] = read_table(spark, folder, "sync_log")
-    tables["recommendation_similarity"] = read_table(spark, folder, "published_similarity")
+    tables = {name: tables[name] for name in OPEN_TABLES}
+    for name in ("sync_log", "recommendation_similarity"):
+        tables[name] = read_table(spark, folder, OPEN_SOURCES[name])
     explore.register_tables(spark, tables)
     return explore.table_sizes(spark, list(tables))
 
@@ -272,7 +281,7 @@ def surrogate_keys(spark, folder):
 
 
 def search_titles(spark, folder, q: str = "ka no", limit: int = 10):
-    return explore.search_titles(dim_anime(spark, folder), q, limit)
+    return explore.search_titles(read_table(spark, folder, "anime_titles"), q, limit)
 
 
 def lookup_titles(spark, folder, ids: DataFrame):
@@ -280,7 +289,8 @@ def lookup_titles(spark, folder, ids: DataFrame):
 
 
 def lookup_recommendations(spark, folder, n: int = 10):
-    return explore.lookup_recommendations(read_table(spark, folder, "published_similarity"), dim_anime(spark, folder), n)
+    return explore.lookup_recommendations(read_table(spark, folder, "published_similarity"),
+                                          read_table(spark, folder, "anime_titles"), n)
 
 
 def enrich_recommendations(spark, folder, top_n: int = 10):
@@ -298,8 +308,18 @@ def recent_syncs(spark, folder, n: int = 10):
 
 
 def adhoc_sql(spark, folder, sql: str | None = None):
-    names = ["anime_titles", "anime_ratings", "sync_log", "published_similarity"]
-    return explore.adhoc_sql(spark, {n: read_table(spark, folder, n) for n in names}, sql)
+    """Run an analyst's Spark SQL over the warehouse tables; without SQL, list the tables with their sizes.
+
+    Only the tables that the query names are built, each when it is read. ``anime_titles``,
+    ``anime_ratings``, ``sync_log`` and ``recommendation_similarity`` can be queried as well.
+    """
+    if sql is None:
+        return list_warehouse_tables(spark, folder)
+    w = warehouse(spark, folder)
+    tables = {n: mart(w, n) if n in MART_TABLES else w.table(n) for n in explore.named_tables(sql, list(OPEN_TABLES))}
+    tables |= {n: read_table(spark, folder, OPEN_SOURCES[n]) for n in explore.named_tables(sql, list(OPEN_SOURCES))}
+    explore.register_tables(spark, tables)
+    return spark.sql(sql)
 
 
 def build_warehouse(spark, folder, out_root: str | None = None):

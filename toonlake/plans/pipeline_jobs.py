@@ -110,7 +110,7 @@ def refresh_snapshot_audit(spark: SparkSession, folder: str, root: str | None =
     root = root or run_folder(spark, "audit")
     w = warehouse(spark, folder, as_of)
     restamped, row = incremental.refresh_snapshot_audit(
-        read_table(spark, folder, "sync_log"), w.dim_anime, w.fact_user_ratings, w.fact_anime_stats, as_of
+        read_table(spark, folder, "sync_log"), w.titles, w.known_ratings, w.fact_anime_stats, as_of
     )
     VersionedTable(spark, f"{root}/fact_anime_stats").publish(restamped)
     row.write.mode("append").parquet(f"{root}/sync_log_appended")

@@ -105,6 +105,11 @@ class Warehouse:
         )
         return marts.anime_scorecard(titles, self.min_votes)
 
+    @cached_property
+    def known_ratings(self) -> DataFrame:
+        """The rows of the ratings fact without its keys, for jobs that only count them."""
+        return self.stg_ratings.join(self.titles.select(F.col("mal_id").alias("anime_id")), "anime_id", "left_semi")
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
