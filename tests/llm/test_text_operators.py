@@ -265,6 +265,22 @@ def test_main_text_is_read_elsewhere_if_the_host_s_place_has_too_little_of_it():
     assert page.text("/div.post") == long
 
 
+def test_main_text_is_read_elsewhere_if_the_host_s_place_would_lose_much_of_it():
+    long, short = ("A sentence of the text. " * 50).strip(), ("A word or two. " * 11).strip()
+    page = main_text.read_page(f"<div class=post><p>{short}</p></div><div class=story><p>{long}</p></div>")
+    assert page.text("/div.post") == f"{short}\n{long}"
+
+
+@pytest.mark.parametrize(
+    "name",
+    """newsletter-signup nav-primary ad-leaderboard ad-300x250 advertisement-label cookie-law-info comments-thread
+    related-articles share-this""".split(),
+)
+def test_main_text_leaves_out_parts_by_the_word_that_says_what_they_are(name):
+    page = main_text.read_page(f"<article><h1>Title</h1><p>Start</p><div class='{name}'><p>Other</p></div><p>End</p></article>")
+    assert page.text(page.best_path()) == "Title\nStart\nEnd"
+
+
 def test_license_notices_are_found_in_changed_form(spark):
     notice = licenses.NOTICES["MIT"].replace("free of charge", "entirely free of charge").upper()
     rows = [(1, f"Some text.\n{notice}\nMore."), (2, "Released under a licence"), (3, None), (4, "Released under the MIT License.")]
@@ -280,6 +296,19 @@ def _licenses(text: str) -> list[tuple[str, str]]:
     return [(r["license"], r["matched"]) for r in sorted(rows, key=lambda r: r["start"])]
 
 
+@pytest.mark.parametrize("inserted", [[(60, 20)], [(60, 60)], [(20, 12), (50, 30)]])
+def test_a_license_notice_with_many_words_put_in_is_found_as_a_whole(inserted):
+    words = licenses.NOTICES["MIT"].split()
+    for place, count in sorted(inserted, reverse=True):
+        words[place:place] = [f"new{i}" for i in range(count)]
+    assert _licenses(f"Some text. {' '.join(words)} More.") == [("MIT", " ".join(words).rstrip("."))]
+
+
+def test_a_license_notice_is_not_pieced_together_where_it_stands_whole():
+    notice = licenses.NOTICES["MIT"]
+    assert _licenses(f"{notice[:300]} {notice}") == [("MIT", notice.rstrip("."))]
+
+
 def test_license_lines_are_told_apart_by_name_and_version():
     for line, name in {
         "Licensed under CC BY 4.0": "CC-BY-4.0 line",

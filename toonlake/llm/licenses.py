@@ -115,12 +115,48 @@ def _align(notice: np.ndarray, words: np.ndarray, offset: int) -> tuple[int, int
     return count, start, end
 
 
+def _pieces(places: np.ndarray, diagonals: np.ndarray, offset: int, size: int) -> list[tuple[int, int]]:
+    """Parts of a notice that lie on different diagonals of a document: the first word and the diagonal of each.
+
+    Follows the shared fingerprints from the diagonal ``offset`` on. Where words were put in or left out, they go on on
+    another diagonal; two of them in a row there begin a new part. A gap is no longer than the notice.
+    """
+    band = _band(size)
+    order = np.lexsort((places, places + diagonals))
+    parts, last, last_at, waiting = [(0, offset)], -1, offset, None
+    for place, diagonal in zip(places[order].tolist(), diagonals[order].tolist()):
+        at = place + diagonal
+        if at < offset or place <= last:
+            continue
+        if at - last_at > size:
+            break
+        if abs(diagonal - parts[-1][1]) <= band:
+            last, last_at, waiting = place, at, None
+        elif waiting and diagonal == waiting[1] and place > waiting[0]:
+            parts.append(waiting)
+            last, last_at, waiting = place, at, None
+        else:
+            waiting = (place, diagonal)
+    return parts
+
+
+def _align_pieces(notice: np.ndarray, words: np.ndarray, parts: list[tuple[int, int]]) -> tuple[int, int, int]:
+    """Like :func:`_align`, for a notice whose parts are apart in the document."""
+    total, start, end = 0, -1, -1
+    for (first, offset), (stop, _) in zip(parts, [*parts[1:], (len(notice), 0)]):
+        after = end + 1
+        count, begin, finish = _align(notice[first:stop], words[after:], offset + first - after)
+        if count:
+            total, start, end = total + count, begin + after if start < 0 else start, finish + after
+    return total, start, end
+
+
 def find_notices(docs: DataFrame, notices: dict[str, str], coverage: float = 0.8) -> DataFrame:
     """License notices in documents: ``doc_id``, ``license``, ``coverage``, ``start``, ``end`` and ``matched``.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. ``notices`` are texts by name. A notice is
-    found where at least the share ``coverage`` of its words stands in the same order, with at most a
-    few words gained or lost on the way, and where the words and versions that name a license are the same.
+    found where at least the share ``coverage`` of its words stands in the same order, with no
+    more words put in at one place than it has itself, and where the words and versions that name a license are the same.
     A line such as "under the MIT License" includes the words "This work is licensed" before it. ``start`` and ``end`` count the document's words, which are runs of
     letters and digits with A-Z lower-cased, and ``matched`` is the text between them. A notice that occurs
     several times has a row for each, under its name without the number of its wording; of notices that overlap,
@@ -143,10 +179,10 @@ def find_notices(docs: DataFrame, notices: dict[str, str], coverage: float = 0.8
 
 
 def _apart(found: list[tuple]) -> list[tuple]:
-    """Of spans that overlap in a document, those with most words of their notice, then with the larger share."""
+    """Of spans that overlap in a document, those with most words of their notice, then with the larger share, then the shorter."""
     kept: list[tuple] = []
     taken: dict[int, list[tuple[int, int]]] = {}
-    for one in sorted(found, key=lambda one: (one[0], -one[1], -one[3], one[4], one[2])):
+    for one in sorted(found, key=lambda one: (one[0], -one[1], -one[3], one[5] - one[4], one[4], one[2])):
         spans = taken.setdefault(one[0], [])
         at = bisect(spans, (one[4], one[5]))
         if (not at or spans[at - 1][1] <= one[4]) and (at == len(spans) or one[5] <= spans[at][0]):
@@ -174,6 +210,8 @@ def _scan(batch: pa.RecordBatch, index: NoticeIndex, coverage: float) -> pa.Reco
     number = group % len(lengths)
     near = np.searchsorted(keys, places + bands[number], side="right") - np.searchsorted(keys, places - bands[number])
     enough = near >= np.maximum(1, lengths[number] // 12 - BAND)
+    by_notice = np.argsort(row * len(lengths) + notices, kind="stable")
+    of_notice = (row * len(lengths) + notices)[by_notice]
     result = []
     # The last reported span of each document and notice: its diagonal and its last word.
     done: dict[tuple[int, int], tuple[int, int]] = {}
@@ -185,6 +223,13 @@ def _scan(batch: pa.RecordBatch, index: NoticeIndex, coverage: float) -> pa.Reco
         first = found.first[r]
         words = found.hashes[first : found.first[r + 1]]
         count, start, end = _align(index.notice(notice), words, offset)
+        whole = count / size >= coverage
+        if not whole:
+            # Its parts may lie further apart than a band is wide.
+            shared = by_notice[slice(*np.searchsorted(of_notice, [place >> 32, (place >> 32) + 1]))]
+            parts = _pieces(index.places[entries[shared]], diagonal[shared], offset, size)
+            if len(parts) > 1:
+                count, start, end = _align_pieces(index.notice(notice), words, parts)
         if count / size < coverage or start <= last_end:
             continue
 
@@ -197,7 +242,8 @@ def _scan(batch: pa.RecordBatch, index: NoticeIndex, coverage: float) -> pa.Reco
         rest = REST.match(after)
         if _naming(matched + (rest[0] if rest else "")) != index.naming[notice]:
             continue
-        done[r, notice] = offset, end
+        if whole:
+            done[r, notice] = offset, end
         while index.lines[notice] and start > last_end + 1:
             if between(start - 1, start).lower().partition(" ")[0] not in LEAD:
                 break

@@ -32,8 +32,9 @@ OTHER_WORDS = set(
 ABOUT = set("has have with without no category tag topic".split())
 # Words at the end of a name that say nothing about an element's content.
 HOLDERS = set(
-    """area author bar block body bottom box button buttons container content default fixed group holder icons inner
-    item items left link links list main meta outer posts right row section slot sticky text top unit wrap wrapper""".split()
+    """area articles author bar block body bottom box button buttons container content default fixed group holder icons
+    info inner item items label law leaderboard left link links list main meta outer posts primary right row secondary
+    section signup slot sticky stories text this thread top unit wrap wrapper x""".split()
 )
 INLINE = set(
     """a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small span
@@ -71,8 +72,8 @@ LIMITS = {
 
 # Share of an article's text that its place holds at least.
 NEARLY_ALL = 0.9
-# A page's article lies elsewhere if the host's place has less than this share of it and it is this long.
-TOO_LITTLE, LONG = 0.1, 200
+# A page's article is read at its own place if the host's place would lose more than this many characters of it.
+LONG = 200
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -175,12 +176,12 @@ class Page:
         return above
 
     def text(self, path: str | None) -> str:
-        """The blocks within ``path``, or within the page's own best path if its article is not there."""
+        """The blocks within ``path``, or within the page's own best path if ``path`` does not hold nearly all of its article."""
         sizes, own = self.sizes(), self.best_path()
         if own is None:
             return ""
         size = sizes.get(path, 0)
-        if not size or sizes[own] >= LONG and size < TOO_LITTLE * sizes[own]:
+        if not size or size < NEARLY_ALL * sizes[own] and size + LONG < sizes[own]:
             path = own
         return "\n".join(block.text for block in self.blocks if _within(self.elements[block.place].path, path))
 
