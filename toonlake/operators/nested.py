@@ -74,13 +74,13 @@ def parse_entity_list(text: Column) -> Column:
     for python, json in (("None", "null"), ("True", "true"), ("False", "false")):
         as_json = F.regexp_replace(as_json, rf"(?<=['\"]\s{{0,8}}:\s{{0,8}}){python}(?=\s*[,}}])", json)
     as_json = F.regexp_replace(as_json, _ESCAPED + "x([0-9a-fA-F]{2})", r"\\u00$1")
-    # As the only value of an object, the list must end where the object does.
+    # The value behind the list is found only if the list ends where the cell does.
     parsed = F.from_json(
-        F.concat(F.lit('{"list":'), _long_escapes(as_json), F.lit("}")),
-        f"struct<list:{ENTITY_LIST_SCHEMA}>",
+        F.concat(F.lit('{"list":'), _long_escapes(as_json), F.lit(',"end":1}')),
+        f"struct<list:{ENTITY_LIST_SCHEMA},end:int>",
         {"allowSingleQuotes": "true", "allowBackslashEscapingAnyCharacter": "true", "mode": "PERMISSIVE"},
     )
-    return F.when(text.startswith("[") & F.rtrim(text).endswith("]"), parsed["list"])
+    return F.when(text.startswith("[") & (parsed["end"] == 1), parsed["list"])
 
 
 def parse_entity_bridge(sheet: DataFrame, text_col: str, id_name: str, name_name: str, flag_name: str) -> DataFrame:
