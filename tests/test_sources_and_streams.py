@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from toonlake.operators import cleaning
 from toonlake.operators.incremental import incremental_title_sync
 from toonlake.sources import api, bulk, export
-from toonlake.sources.versioned import VersionedTable
+from toonlake.plans.pipeline_jobs import publish_merged_ratings
+from toonlake.sources.versioned import KeyedTable
 from toonlake.streaming.ratings import compact_ratings, silver_ratings, start_ratings_stream
-from toonlake.streaming.titles import start_titles_stream
+from toonlake.streaming.titles import current_titles, start_titles_stream
 
 # made-up titles with quotes, commas, line breaks, non-ASCII text and an empty title
 ROWS = [
@@ -130,9 +131,24 @@ def test_titles_stream_equals_batch_upsert(spark, sf001, tmp_path):
     feed = str(tmp_path / "feed")
     _split_into_files(responses, feed, 3)
     root = str(tmp_path / "state")
-    _wait(start_titles_stream(spark, feed, responses.schema, catalogue, root))
-    got = VersionedTable(spark, f"{root}/catalogue").current()
+    _wait(start_titles_stream(spark, feed, responses.schema, catalogue, root, max_files_per_trigger=1))
+    got = current_titles(spark, root)
     want = api.upsert_titles(catalogue, api.normalize_records(api.title_documents(responses)))
     assert sorted(got.collect()) == sorted(want.collect())
     set_aside = spark.read.option("recursiveFileLookup", True).parquet(f"{root}/quarantine")
     assert set_aside.select("response_id").distinct().count() == api.unparseable_responses(responses).count()
+
+
+def test_a_small_merge_leaves_the_files_of_other_users_unwritten(spark, tmp_path):
+    schema = "raw_user_id long, anime_id long, score int"
+    root = str(tmp_path / "fact")
+    existing = spark.createDataFrame([(user, title, 5) for user in range(200) for title in range(3)], schema)
+    incoming = spark.createDataFrame([(7, 1, 9), (7, 8, 2)], schema)
+    publish_merged_ratings(existing, incoming.limit(0), root)
+    groups = KeyedTable(spark, root, "raw_user_id").groups
+    before = set(groups._latest_paths())
+    merged = {(r.raw_user_id, r.anime_id): r.score for r in publish_merged_ratings(existing, incoming, root).collect()}
+    assert len(before) == 16 and len(before - set(groups._latest_paths())) == 1
+    assert len(merged) == 601 and (merged[7, 1], merged[7, 8], merged[7, 0]) == (9, 2, 5)
+    again = publish_merged_ratings(existing, incoming, root).collect()
+    assert {(r.raw_user_id, r.anime_id): r.score for r in again} == merged and len(again) == 601

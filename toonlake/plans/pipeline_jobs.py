@@ -14,9 +14,9 @@ from toonlake.plans.warehouse import DEFAULT_AS_OF, EXPORTED_TABLES
 from toonlake.session import run_folder
 from toonlake.sources import api, export, seeds
 from toonlake.sources.tables import read_table
-from toonlake.sources.versioned import VersionedTable
+from toonlake.sources.versioned import KeyedTable, VersionedTable
 from toonlake.streaming.ratings import silver_ratings, start_ratings_stream
-from toonlake.streaming.titles import start_titles_stream
+from toonlake.streaming.titles import current_titles, start_titles_stream
 
 
 def write_flattened(titles: DataFrame, silver_dir: str) -> DataFrame:
@@ -99,10 +99,15 @@ def export_csv(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 
 
 def publish_merged_ratings(existing: DataFrame, incoming: DataFrame, root: str) -> DataFrame:
-    """Merge incoming cleaned ratings into the fact and publish the result as a new version."""
-    table = VersionedTable(existing.sparkSession, root)
-    table.publish(incremental.merge_by_key(existing, incoming, ["raw_user_id", "anime_id"]))
-    return table.current()
+    """Merge incoming cleaned ratings into the fact kept under ``root``, and return it.
+
+    The first merge stores ``existing``; later ones go on from what is stored, and rewrite only the
+    groups of users who have new ratings.
+    """
+    fact = KeyedTable(existing.sparkSession, root, "raw_user_id")
+    fact.start(existing)
+    fact.update(incoming, lambda old, new: new if old is None else incremental.merge_by_key(old, new, ["raw_user_id", "anime_id"]))
+    return fact.read()
 
 
 def refresh_snapshot_audit(spark: SparkSession, folder: str, root: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -167,4 +172,4 @@ def stream_refresh_titles(spark: SparkSession, folder: str, root: str | None = N
     responses = read_table(spark, folder, "api_responses")
     _await(start_titles_stream(spark, folder, responses.schema, read_table(spark, folder, "anime_titles"), root,
                                file_glob="api_responses.parquet"))
-    return VersionedTable(spark, f"{root}/catalogue").current()
+    return current_titles(spark, root)

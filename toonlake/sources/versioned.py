@@ -11,6 +11,7 @@ before logging leaves an unreferenced folder and nothing else.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -113,3 +114,35 @@ class PartitionedHistory:
         """The latest copy of every partition (or of the given partition values)."""
         paths = self._latest_paths(values)
         return self.spark.read.parquet(*paths) if paths else None
+
+
+class KeyedTable:
+    """A table that is changed a few keys at a time: an update rewrites only the groups its keys fall in.
+
+    Rows are kept in ``buckets`` groups by a hash of ``key``. What an update writes counts once it is
+    logged, so one that fails half-way changes nothing, and the files of all other groups stay as they are.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 16):
+        self.groups = PartitionedHistory(spark, root, "_bucket")
+        self.bucket = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(buckets)).cast("int")
+
+    def read(self) -> DataFrame | None:
+        """All rows; null if nothing was ever written."""
+        rows = self.groups.read()
+        return None if rows is None else rows.drop("_bucket")
+
+    def start(self, rows: DataFrame) -> None:
+        """Store the first rows; a table that has some is left as it is."""
+        if self.groups.read() is None:
+            self.groups.write_partitions(rows.withColumn("_bucket", self.bucket))
+
+    def update(self, incoming: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame], tag: int | None = None) -> None:
+        """Replace the groups of ``incoming`` by ``merge(their rows so far, incoming)``; a ``tag`` is applied once."""
+        if tag is not None and self.groups.has_tag(tag):
+            return
+        touched = [str(row[0]) for row in incoming.select(self.bucket).distinct().collect()]
+        if touched:
+            old = self.groups.read(touched)
+            merged = merge(None if old is None else old.drop("_bucket"), incoming)
+            self.groups.write_partitions(merged.withColumn("_bucket", self.bucket), tag)
