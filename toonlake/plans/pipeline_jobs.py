@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from toonlake.operators import cleaning, history, incremental, nested
+from toonlake.operators import blend, cleaning, history, incremental, nested
 from toonlake.operators.history import TitleHistory
 from toonlake.plans.catalogue_jobs import warehouse
-from toonlake.plans.warehouse import DEFAULT_AS_OF, EXPORTED_TABLES
+from toonlake.plans.warehouse import DEFAULT_AS_OF, EXPORTED_TABLES, Warehouse, build_warehouse
 from toonlake.session import run_folder
 from toonlake.sources import api, export, seeds
 from toonlake.sources.tables import read_table
@@ -137,6 +137,26 @@ def scd2_titles(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.scd2_history(stats)
 
 
+def load_both_sources(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Blend the export and the fetched records into one catalogue, and build and check the warehouse from it.
+
+    Under ``root``: both sources unchanged (``bronze``), response bodies that do not parse (``quarantine``), the
+    cleaned ratings and the catalogue (``silver``), and the warehouse with its quality report. Returns the catalogue.
+    """
+    root = root or run_folder(spark, "both-sources")
+    for name in ("title_sheet", "api_responses"):
+        read_table(spark, folder, name).write.parquet(f"{root}/bronze/{name}")
+    sheet, responses = (spark.read.parquet(f"{root}/bronze/{name}") for name in ("title_sheet", "api_responses"))
+    api.unparseable_responses(responses).write.parquet(f"{root}/quarantine")
+    write_clean_ratings(read_table(spark, folder, "anime_ratings"), f"{root}/silver")
+    blend.blend_sources(sheet, responses).write.parquet(f"{root}/silver/titles")
+    titles = spark.read.parquet(f"{root}/silver/titles")
+    tables = Warehouse(titles, read_table(spark, folder, "anime_ratings"), read_table(spark, folder, "genre_mapping"),
+                       seasons=read_table(spark, folder, "season_calendar"))
+    build_warehouse(tables, f"{root}/warehouse")
+    return blend.blended_catalogue(titles)
+
+
 def title_dimension_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bring the stored title history under ``root`` up to date with the saved responses, and return it."""
     table = TitleHistory(spark, root or run_folder(spark, "title-history"))

@@ -97,10 +97,13 @@ def explain_recommendation(spark, folder):
     return recommend.explain_recommendation(pairs, recommend_similar(spark, folder, 50), collaborative_loaded=True)
 
 
-def _candidates(spark, folder, ratings: DataFrame | None = None) -> DataFrame:
+def _factors(ratings: DataFrame) -> DataFrame:
+    return checkpointed(fit_factors(checkpointed(als.interaction_matrix(ratings))))
+
+
+def _candidates(spark, folder, ratings: DataFrame | None = None, factors: DataFrame | None = None) -> DataFrame:
     valid = _valid(spark, folder) if ratings is None else ratings
-    matrix = checkpointed(als.interaction_matrix(valid))
-    factors = checkpointed(fit_factors(matrix))
+    factors = _factors(valid) if factors is None else factors
     cands = recommend.hybrid_candidates(_vectors(spark, folder), factors, recommend.rating_counts(valid))
     return checkpointed(cands)
 
@@ -150,6 +153,27 @@ def _evaluation(spark, folder, recs: DataFrame, k: int = 10) -> DataFrame:
     return evaluation.evaluate_recommender(split, first, evaluation.popularity_baseline(split, k), k)
 
 
+def compare_recommendation_strategies(spark, folder, k: int = 10) -> DataFrame:
+    """Popularity, content, collaborative and blended lists side by side on held-out ratings.
+
+    All but the popular titles start from each user's most recent title before the held-out ones. Nothing is
+    learned or counted from a held-out rating.
+    """
+    split = _split(spark, folder)
+    train = split.filter(F.col("split") == "train").select("user_id", "anime_id", F.col("score").alias("rating"))
+    factors = _factors(train)
+    similar = {
+        "content": recommend.recommend_similar(_vectors(spark, folder), _titles(spark, folder), None, k),
+        "collaborative": recommend.collaborative_topk(factors, k),
+        "hybrid": recommend.hybrid_blend(_candidates(spark, folder, train, factors), n=k),
+    }
+    tested = split.filter(F.col("split") == "test").select("user_id")
+    start = checkpointed(evaluation.last_train_title(split).join(tested, "user_id", "left_semi"))
+    lists = {name: checkpointed(evaluation.lists_from_title(start, edges)) for name, edges in similar.items()}
+    lists["popularity"] = checkpointed(evaluation.popularity_baseline(split, k))
+    return evaluation.compare_strategies(split, lists, _titles(spark, folder), "popularity", k)
+
+
 def coverage_novelty(spark, folder, k: int = 10):
     split = _split(spark, folder)
     lists = evaluation.popularity_baseline(split, k)
