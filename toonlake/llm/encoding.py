@@ -59,9 +59,11 @@ def _word_encoder(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=merges, special_tokens={})
 
 
-def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, decoded: bool = False) -> DataFrame:
     """Token ids of each whole text: ``doc_id`` and ``tokens``, packed little-endian unsigned 32-bit ids.
 
+    With ``decoded``, the bytes that these ids stand for are added under that name, as :func:`decode` gives them.
+
     Takes ``doc_id`` and ``text``; other columns are ignored, repeated rows stay repeated. Null and
     empty texts have no tokens. Strings of special tokens are ordinary text.
 
@@ -83,7 +85,14 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataF
         return _encode_words(table, ranks)
 
     ids = pieces.groupBy("key").applyInArrow(encode_words, "block long, share long, packed binary")
-    return pieces.groupBy("key").cogroup(ids.groupBy("block")).applyInArrow(_assemble, "doc_id long, tokens binary")
+
+    def assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
+        texts = _assemble(blocks, words)
+        # Decoded where they are put together, so that a task needs no second Python process.
+        return texts.append_column("decoded", _token_texts(texts.column("tokens"), ranks)) if decoded else texts
+
+    schema = "doc_id long, tokens binary" + ", decoded binary" * decoded
+    return pieces.groupBy("key").cogroup(ids.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
@@ -176,15 +185,18 @@ def _assemble(blocks: pa.Table, words: pa.Table) -> pa.Table:
     return pa.table({"doc_id": doc_ids, "tokens": packed.cast(pa.binary())})
 
 
-def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
+def _token_texts(packed: pa.Array | pa.ChunkedArray, ranks: bytes) -> pa.Array:
     table = _token_bytes(ranks)
+    decoded = (
+        None if t is None else b"".join(map(table.__getitem__, np.frombuffer(t, "<u4").tolist()))
+        for t in (value.as_py() for value in packed)
+    )
+    return pa.array(decoded, pa.binary())
+
+
+def _decode(batches: Iterator[pa.RecordBatch], ranks: bytes) -> Iterator[pa.RecordBatch]:
     for batch in text.slices(batches, "tokens"):
-        packed = batch.column("tokens")
-        decoded = [
-            None if t is None else b"".join(map(table.__getitem__, np.frombuffer(t, "<u4").tolist()))
-            for t in packed.to_pylist()
-        ]
-        yield batch.append_column("decoded", pa.array(decoded, pa.binary()))
+        yield batch.append_column("decoded", _token_texts(batch.column("tokens"), ranks))
 
 
 def encode_with_digests(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
@@ -194,7 +206,7 @@ def encode_with_digests(docs: DataFrame, rank_file: str | None = None) -> DataFr
     ``rank_file`` defaults to the many-language vocabulary in the folder that TOKENIZER_DIR names.
     """
     ranks = read_ranks(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id",
         "tokens",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
