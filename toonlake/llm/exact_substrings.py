@@ -19,7 +19,7 @@ from toonlake.sources.tables import read_table
 # Each string is sent where its anchor leads: the part of this many bytes with the least hash.
 ANCHOR = 32
 # Bytes sorted in one suffix array.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 # An anchor with more distinct surroundings than this is split by whole strings, so no group grows with the corpus.
 SURROUNDINGS = 20_000
 
