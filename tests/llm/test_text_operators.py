@@ -360,6 +360,21 @@ def test_scores_tell_held_out_documents_apart(spark):
         assert score(docs.where("false"), marks).count() == 0
 
 
+def test_quality_tells_texts_apart_that_differ_in_wording_only(spark):
+    # Made-up texts: words of both kinds are equally long and equally often repeated.
+    rng, rows, labels = random.Random(2), [], []
+    plain, worthless = ["river", "stone", "cloud", "north", "field"], ["cheap", "click", "bonus", "prize", "deals"]
+    for i in range(1500):
+        poor = i % 3 == 0
+        words = [rng.choice(worthless if poor and rng.random() < 0.5 else plain) for _ in range(rng.randint(20, 60))]
+        rows.append((i, " ".join(words)))
+        labels.append((i, int(not poor)))
+    marks = spark.createDataFrame(labels, "doc_id long, quality int")
+    result = quality.score_quality(spark.createDataFrame(rows, "doc_id long, text string"), marks, threshold=0.5)
+    held = result.join(marks, "doc_id").where("held_out")
+    assert held.where("predicted = quality").count() >= 0.97 * held.count()
+
+
 @pytest.mark.parametrize("alone", ["scum", None])
 def test_two_words_that_are_toxic_only_together(alone):
     # Made-up texts: each of the two words is as common in clean texts as in toxic ones.

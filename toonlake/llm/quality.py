@@ -7,7 +7,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toonlake.llm import text
@@ -31,18 +32,89 @@ BYTE_KINDS = (
 )
 STEPS = 15
 RIDGE = 1e-4
+# Words, and runs of so many bytes, are hashed into this many places, each with a weight of its own.
+TERM_BITS = 16
+RUN_BYTES = 4
+# Documents whose wording is learned, at most: as many positives, and as many of all. A hash of their ids picks them.
+WORDING_SAMPLE = 50_000
+# Documents added to both sides of a term's odds, so that rare terms say little.
+SMOOTHING = 5.0
+
+
+def _terms(data: np.ndarray, offsets: np.ndarray, found: text.Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Place and row of every word, then of every run of bytes within a row."""
+    yield (found.hashes >> np.uint64(64 - TERM_BITS)).astype(np.int64), np.repeat(np.arange(len(found.counts)), found.counts)
+    runs = np.zeros(0, np.uint64)
+    if len(data) >= RUN_BYTES:
+        runs = text.gram_hashes(text.ASCII_LOWER[data], RUN_BYTES)
+    rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    whole = rows[: len(runs)] == rows[RUN_BYTES - 1 :][: len(runs)]
+    yield (text.mix(runs[whole]) >> np.uint64(64 - TERM_BITS)).astype(np.int64), rows[: len(runs)][whole]
+
+
+def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents of a task that hold each term, by half and class; one row more for each half and class counts them all."""
+    width = (2 << TERM_BITS) + 1
+    counts = np.zeros((4, width), np.int64)
+    for batch in text.slices(batches, "text"):
+        data, offsets = text.utf8(batch.column("text"))
+        group = np.asarray(batch.column("half")) * 2 + np.asarray(batch.column("positive"))
+        counts[:, -1] += np.bincount(group, minlength=4)
+        for kind, (places, rows) in enumerate(_terms(data, offsets, text.words(data, offsets, text.NOT_SPACE))):
+            keys = np.unique((rows << TERM_BITS) | places)
+            cells = group[keys >> TERM_BITS] * width + (kind << TERM_BITS) + (keys & ((1 << TERM_BITS) - 1))
+            counts += np.bincount(cells, minlength=4 * width).reshape(4, width)
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts.ravel()[cells])], names=["cell", "documents"])
+
+
+def learn_wording(docs: DataFrame, marks: DataFrame, sample: int = WORDING_SAMPLE) -> np.ndarray:
+    """How much more often positives hold a term than other documents do, as log odds by half of the texts.
+
+    ``docs`` are the documents to learn from and ``marks`` their positives' ids. A text belongs to a half by its
+    own hash, and its score uses the odds of the other half: no text, nor an exact copy, is scored by odds that
+    it helped to make. The size of the result does not depend on the corpus.
+    """
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ids = docs.select("doc_id")
+    positives = ids.join(marks, "doc_id", "left_semi").orderBy(*order).limit(sample).withColumn("positive", F.lit(1))
+    others = ids.orderBy(*order).limit(sample).withColumn("positive", F.lit(0))
+    chosen = F.broadcast(positives.unionAll(others))  # at most twice ``sample`` ids
+    counts = (
+        docs.join(chosen, "doc_id")
+        .select("text", _half().alias("half"), "positive")
+        .mapInArrow(_term_documents, "cell long, documents long")
+        .groupBy("cell")
+        .agg(F.sum("documents").alias("documents"))
+        .toArrow()
+    )
+    width = (2 << TERM_BITS) + 1
+    table = np.zeros(4 * width)
+    table[np.asarray(counts.column("cell"))] = np.asarray(counts.column("documents"))
+    table = table.reshape(2, 2, width)
+    totals = np.maximum(table[:, :, -1:], 1)
+    rates = table[:, :, :-1] / totals + SMOOTHING / totals.min(axis=1, keepdims=True)
+    return np.log(rates[:, 1] / rates[:, 0]).astype(np.float32)
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """Measures of each whole text's form: adds ``features`` to ``doc_id``; all are 0 for a text without words.
+def _half() -> Column:
+    return F.xxhash64("text").bitwiseAND(1).cast("int")
 
-    They are shares of kinds of bytes, the length, the mean word length, and how much of the text
-    repeats: words equal to the one before, distinct words, distinct runs of three words.
+
+def text_features(docs: DataFrame, wording: np.ndarray) -> DataFrame:
+    """Measures of each whole text's form and wording: adds ``features`` to ``doc_id``; all are 0 without words.
+
+    They are shares of kinds of bytes, the length, the mean word length, how much of the text repeats
+    (words equal to the one before, distinct words, distinct runs of three words), and the mean odds
+    of its words and of its runs of bytes, from ``learn_wording``.
     """
-    return docs.select("doc_id", "text").mapInArrow(_features, "doc_id long, features array<double>")
+    odds = docs.sparkSession.sparkContext.broadcast(wording)
+    return docs.select("doc_id", "text", _half().alias("half")).mapInArrow(
+        partial(_features, wording=odds), "doc_id long, features array<double>"
+    )
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], wording: Broadcast) -> Iterator[pa.RecordBatch]:
     kinds = np.full(256, len(BYTE_KINDS))
     for kind, members in enumerate(BYTE_KINDS):
         kinds[np.frombuffer(members, np.uint8)] = kind
@@ -64,6 +136,10 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _distinct(found.hashes, rows, n) / count,
             _distinct(runs, run_rows, n) / np.maximum(np.bincount(run_rows, minlength=n), 1),
         ]
+        other = 1 - np.asarray(batch.column("half"))
+        for kind, (places, owners) in enumerate(_terms(data, offsets, found)):
+            odds = wording.value[other[owners], (kind << TERM_BITS) + places]
+            measures.append(np.bincount(owners, weights=odds, minlength=n) / np.maximum(np.bincount(owners, minlength=n), 1))
         table = np.column_stack([np.sqrt(shares), *measures]) * (found.counts > 0)[:, None]
         ends = (np.arange(n + 1) * table.shape[1]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -143,10 +219,12 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, threshold:
     their texts nor their labels are learned from. Of the others, all texts are the unlabelled
     sample, those labelled 1 the trusted positives, and their share of the labels the class prior.
     Null and empty texts score like any text without words. Without labels every score is 0.5.
+    A text is never cut; one task holds it whole, with about forty times its size in memory.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % folds == 0
-    features = stored(text_features(docs).withColumn("held_out", held_out), "quality-features")
     marks = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    wording = learn_wording(docs.where(~held_out), marks.where("quality = 1"))
+    features = stored(text_features(docs, wording).withColumn("held_out", held_out), "quality-features")
     rows = stored(
         features.where("not held_out")
         .join(marks, "doc_id", "left")
