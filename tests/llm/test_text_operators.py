@@ -153,6 +153,35 @@ def test_the_corpus_pipeline_ends_in_token_ids(spark, docs):
     assert {i: bytes(row.decoded) for i, row in got.items()} == {i: (t or "").encode() for i, t in enumerate(_texts())}
 
 
+def test_the_corpus_pipeline_keeps_clean_documents_and_cuts_the_rest(spark, tmp_path):
+    # Made-up documents: clean ones, a worthless kind, copies, a passage that two share, and one with a benchmark item.
+    rng = random.Random(12)
+
+    def prose(n: int) -> str:
+        return " ".join(rng.choice(WORDS) + str(rng.randrange(900)) for _ in range(n))
+
+    texts: dict[int, str | None] = {i: prose(rng.randint(60, 90)) for i in range(300)}
+    poor = range(300, 400)
+    texts |= {i: " | ".join("###" for _ in range(rng.randint(20, 60))) for i in poor}
+    passage, item = prose(60), prose(20)
+    texts |= {400: texts[7], 401: texts[8] + " more", 402: f"{prose(70)} {passage}", 403: f"{prose(70)} {passage}"}
+    texts |= {404: f"{prose(30)} {item} {prose(30)}", 405: None, 406: ""}
+    rows = [(i, t, "en", "made up", len(t or "")) for i, t in texts.items()]
+    tables = {
+        "documents": spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"),
+        "labels": spark.createDataFrame([(i, int(i not in poor)) for i in range(400)], "doc_id long, quality int"),
+        "benchmark": spark.createDataFrame([(1, item), (2, None)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    ranks = encoding.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    got = _by_id(encoding.decode(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "tokens"), ranks))
+    kept = {i: bytes(row.decoded).decode() for i, row in got.items()}
+    assert {i: kept.get(i) for i in range(300)} == {i: texts[i] for i in range(300)}
+    assert not {*poor, 400, 401, 404} & set(kept)
+    assert kept[402] == texts[402] and kept[403].strip() == texts[403].removesuffix(passage).strip()
+
+
 def test_nearest_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CANDIDATE_BLOCK", 50)
     rng = np.random.default_rng(4)

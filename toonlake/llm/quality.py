@@ -36,7 +36,7 @@ RIDGE = 1e-4
 TERM_BITS = 16
 RUN_BYTES = 4
 # Documents whose wording is learned, at most: as many positives, and as many of all. A hash of their ids picks them.
-WORDING_SAMPLE = 50_000
+WORDING_SAMPLE = 20_000
 # Documents added to both sides of a term's odds, so that rare terms say little.
 SMOOTHING = 5.0
 
@@ -49,7 +49,7 @@ def _terms(data: np.ndarray, offsets: np.ndarray, found: text.Words) -> Iterator
         runs = text.gram_hashes(text.ASCII_LOWER[data], RUN_BYTES)
     rows = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     whole = rows[: len(runs)] == rows[RUN_BYTES - 1 :][: len(runs)]
-    yield (text.mix(runs[whole]) >> np.uint64(64 - TERM_BITS)).astype(np.int64), rows[: len(runs)][whole]
+    yield (runs[whole] >> np.uint64(64 - TERM_BITS)).astype(np.int64), rows[: len(runs)][whole]
 
 
 def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +61,8 @@ def _term_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         group = np.asarray(batch.column("half")) * 2 + np.asarray(batch.column("positive"))
         counts[:, -1] += np.bincount(group, minlength=4)
         for kind, (places, rows) in enumerate(_terms(data, offsets, text.words(data, offsets, text.NOT_SPACE))):
-            keys = np.unique((rows << TERM_BITS) | places)
+            keys = np.sort((rows << TERM_BITS) | places)
+            keys = keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
             cells = group[keys >> TERM_BITS] * width + (kind << TERM_BITS) + (keys & ((1 << TERM_BITS) - 1))
             counts += np.bincount(cells, minlength=4 * width).reshape(4, width)
     cells = np.flatnonzero(counts)
@@ -75,10 +76,9 @@ def learn_wording(docs: DataFrame, marks: DataFrame, sample: int = WORDING_SAMPL
     own hash, and its score uses the odds of the other half: no text, nor an exact copy, is scored by odds that
     it helped to make. The size of the result does not depend on the corpus.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
     ids = docs.select("doc_id")
-    positives = ids.join(marks, "doc_id", "left_semi").orderBy(*order).limit(sample).withColumn("positive", F.lit(1))
-    others = ids.orderBy(*order).limit(sample).withColumn("positive", F.lit(0))
+    positives = _sample(ids.join(marks, "doc_id", "left_semi"), sample).withColumn("positive", F.lit(1))
+    others = _sample(ids, sample).withColumn("positive", F.lit(0))
     chosen = F.broadcast(positives.unionAll(others))  # at most twice ``sample`` ids
     counts = (
         docs.join(chosen, "doc_id")
@@ -97,6 +97,14 @@ def learn_wording(docs: DataFrame, marks: DataFrame, sample: int = WORDING_SAMPL
     return np.log(rates[:, 1] / rates[:, 0]).astype(np.float32)
 
 
+def _sample(ids: DataFrame, size: int) -> DataFrame:
+    """The ``size`` ids with the least hashes; a first cut by hash leaves about twice as many to sort in one task."""
+    span = 1 << 31
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(span))
+    cut = span * min(1.0, 2 * size / max(ids.count(), 1))
+    return ids.where(place < F.lit(cut)).orderBy(place, "doc_id").limit(size)
+
+
 def _half() -> Column:
     return F.xxhash64("text").bitwiseAND(1).cast("int")
 
