@@ -102,3 +102,31 @@ def test_warehouse_build_stores_every_table(spark, sf0001, tmp_path):
     stored = {name: VersionedTable(spark, f"{tmp_path}/{name}").current() for name in (*BUILD_ORDER, *MART_TABLES, "dim_date")}
     assert all(table is not None for table in stored.values())
     assert stored["dim_anime"].count() == read_table(spark, sf0001, "anime_titles").count()
+
+
+def test_the_alpha_with_the_most_held_out_hits_is_chosen(spark, monkeypatch):
+    # User 1 goes on from title 10 to 11, which only the ratings suggest; title 12 is nearer in content.
+    day = dt.datetime(2026, 1, 1)
+    split = spark.createDataFrame(
+        [(1, 10, 8, day, "train"), (1, 11, 9, day + dt.timedelta(1), "test")],
+        "user_id long, anime_id long, score int, updated_at timestamp, split string",
+    )
+    candidates = spark.createDataFrame(
+        [(10, 11, 0.1, 0.9, 50), (10, 12, 0.8, 0.2, 50)],
+        "anime_id long, recommended_anime_id long, content double, collab double, _ratings long",
+    )
+    monkeypatch.setattr(recommender_jobs, "_split", lambda *_: split)
+    monkeypatch.setattr(recommender_jobs, "_candidates", lambda *_: candidates)
+    rows = recommender_jobs.tune_hybrid_alpha(spark, "", alphas=(0.0, 0.3, 0.6, 1.0), k=1).collect()
+    assert {r.alpha: (r.precision_at_10, r.chosen) for r in rows} == {
+        0.0: (0.0, False), 0.3: (0.0, False), 0.6: (1.0, True), 1.0: (1.0, False),
+    }
+    few = recommender_jobs.tune_hybrid_alpha(spark, "", alphas=(0.0, 1.0), min_ratings=51, k=1).collect()
+    assert {r.alpha: (r.precision_at_10, r.chosen) for r in few} == {0.0: (0.0, True), 1.0: (0.0, False)}
+
+
+def test_studio_titles_add_up_to_the_leaderboard(spark, sf0001):
+    titles = catalogue_jobs.studio_titles(spark, sf0001).groupBy("studio_key").agg({"*": "count", "members": "sum"})
+    board = catalogue_jobs.studio_leaderboard(spark, sf0001).select("studio_key", "total_titles", "total_members")
+    expected = {tuple(r) for r in board.collect()}
+    assert expected and {(r.studio_key, r["count(1)"], r["sum(members)"]) for r in titles.collect()} == expected
