@@ -7,10 +7,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import assert_same_rows
 from toonlake.operators import cleaning
 from toonlake.operators.incremental import incremental_title_sync
 from toonlake.sources import api, bulk, export
+from toonlake.plans import pipeline_jobs
 from toonlake.plans.pipeline_jobs import publish_merged_ratings
+from toonlake.sources.tables import read_table
 from toonlake.sources.versioned import KeyedTable
 from toonlake.streaming.ratings import compact_ratings, silver_ratings, start_ratings_stream
 from toonlake.streaming.titles import current_titles, start_titles_stream
@@ -152,3 +155,10 @@ def test_a_small_merge_leaves_the_files_of_other_users_unwritten(spark, tmp_path
     assert len(merged) == 601 and (merged[7, 1], merged[7, 8], merged[7, 0]) == (9, 2, 5)
     again = publish_merged_ratings(existing, incoming, root).collect()
     assert {(r.raw_user_id, r.anime_id): r.score for r in again} == merged and len(again) == 601
+
+
+def test_stream_jobs_read_tables_of_many_files(spark, sf0001, tmp_path):
+    for name in ("anime_ratings", "api_responses", "anime_titles"):
+        read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    for job in (pipeline_jobs.stream_clean_ratings, pipeline_jobs.stream_refresh_titles):
+        assert_same_rows(job(spark, str(tmp_path)).collect(), job(spark, sf0001).collect())

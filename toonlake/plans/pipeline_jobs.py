@@ -13,7 +13,7 @@ from toonlake.plans.catalogue_jobs import warehouse
 from toonlake.plans.warehouse import DEFAULT_AS_OF, EXPORTED_TABLES, Warehouse, build_warehouse
 from toonlake.session import run_folder
 from toonlake.sources import api, export, seeds
-from toonlake.sources.tables import read_table
+from toonlake.sources.tables import read_table, stream_path
 from toonlake.sources.versioned import KeyedTable, VersionedTable
 from toonlake.streaming.ratings import silver_ratings, start_ratings_stream
 from toonlake.streaming.titles import current_titles, start_titles_stream
@@ -181,8 +181,7 @@ def stream_clean_ratings(spark: SparkSession, folder: str, root: str | None = No
     """Run the ratings stream over the feed until it has caught up; return the silver table."""
     root = root or run_folder(spark, "ratings-stream")
     schema = read_table(spark, folder, "anime_ratings").schema
-    _await(start_ratings_stream(spark, folder, schema, f"{root}/silver", f"{root}/checkpoint",
-                                file_glob="anime_ratings.parquet"))
+    _await(start_ratings_stream(spark, stream_path(folder, "anime_ratings"), schema, f"{root}/silver", f"{root}/checkpoint"))
     return silver_ratings(spark, f"{root}/silver")
 
 
@@ -190,6 +189,6 @@ def stream_refresh_titles(spark: SparkSession, folder: str, root: str | None = N
     """Run the catalogue stream over the saved responses until caught up; return the catalogue."""
     root = root or run_folder(spark, "titles-stream")
     responses = read_table(spark, folder, "api_responses")
-    _await(start_titles_stream(spark, folder, responses.schema, read_table(spark, folder, "anime_titles"), root,
-                               file_glob="api_responses.parquet"))
+    _await(start_titles_stream(spark, stream_path(folder, "api_responses"), responses.schema,
+                               read_table(spark, folder, "anime_titles"), root))
     return current_titles(spark, root)
