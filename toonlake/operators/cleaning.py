@@ -48,10 +48,17 @@ def user_hash(user_id: Column) -> Column:
     return F.sha2(user_id.cast("string"), 256)
 
 
+def _latest_by_user(ratings: DataFrame) -> DataFrame:
+    """The valid, current ratings, those of a user one after another.
+
+    A user's long hash then repeats from row to row, so files and shuffles hold little more than one copy of it.
+    """
+    return dedupe_latest(filter_valid_ratings(_with_defaults(ratings)).repartition("user_id"))
+
+
 def clean_ratings(ratings: DataFrame) -> DataFrame:
     """Valid, deduplicated ratings with a pseudonymous user hash (the silver ratings dataset)."""
-    valid = filter_valid_ratings(_with_defaults(ratings))
-    latest = dedupe_latest(valid)
+    latest = _latest_by_user(ratings)
     return latest.select(
         F.col("user_id").alias("raw_user_id"),
         user_hash(F.col("user_id")).alias("user_key_hash"),
@@ -64,7 +71,7 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
 
 def clean_ratings_with_time(ratings: DataFrame) -> DataFrame:
     """As :func:`clean_ratings` but keeping ``updated_at``, for time-based splits."""
-    latest = dedupe_latest(filter_valid_ratings(_with_defaults(ratings)))
+    latest = _latest_by_user(ratings)
     return latest.select(
         F.col("user_id").alias("raw_user_id"),
         user_hash(F.col("user_id")).alias("user_key_hash"),
