@@ -202,3 +202,38 @@ def test_block_size_does_not_change_results(spark, sf001):
     a = recommend_similar(vec, titles, None, 10, block_size=40).collect()
     b = recommend_similar(vec, titles, None, 10).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_best_lists_over_many_tiles_equal_a_full_sort(monkeypatch):
+    import pyarrow as pa
+
+    from toonlake.operators import blocks
+
+    monkeypatch.setattr(blocks, "TILE", 64)
+    rng = np.random.default_rng(7)
+    n, dim, keep = 500, 30, 5
+    # made-up vectors, many of them equal and some empty, so that ties are common
+    dense = rng.integers(0, 3, (n, dim)) * (rng.random((n, dim)) < np.linspace(0.5, 0.004, dim)) / 8
+    dense[n // 2:] = dense[rng.integers(0, 20, n - n // 2)]
+    ids = rng.permutation(n).astype(np.int64)
+    rows = pa.table({"mal_id": ids, "idx": [np.flatnonzero(v).astype(np.int32) for v in dense], "val": [v[v > 0] for v in dense]})
+    similar = dense @ dense.T
+    for parts, include_zero in ((1, True), (2, True), (2, False)):
+        numbers = np.arange(n, dtype=np.int32) % parts
+        table = rows.append_column("block", pa.array(numbers))
+        table = table.append_column("lo", pa.array(np.zeros(n, np.int32))).append_column("hi", pa.array(np.full(n, parts - 1, np.int32)))
+        got = {}
+        for r in blocks._pair_kernel(keep, dim, include_zero, "mal_id", None, ())(table).to_pylist():
+            got.setdefault(r["a"], []).append(r["b"])
+        for i, a in enumerate(ids.tolist()):
+            others = [j for j in range(n) if j != i and (parts == 1 or numbers[j] != numbers[i])]
+            want = _ranked(similar[i, others], ids[others].tolist(), a, keep, include_zero)
+            assert got.get(a, []) == want
+
+
+def test_blocks_grow_with_the_table():
+    from toonlake.operators.blocks import BLOCK_ENTRIES, MAX_BLOCK, default_block_size
+
+    # A row is copied once per block: 1.2 million titles of 80 terms make few blocks.
+    assert default_block_size(80 * 1_200_000, 1_200_000, 12) == MAX_BLOCK
+    assert 400 * default_block_size(400 * 1_200_000, 1_200_000, 12) <= BLOCK_ENTRIES
