@@ -59,3 +59,32 @@ def test_cooccurrence_counts_every_near_pair_in_both_orders(spark):
 
 def test_empty_catalogue(spark, titles):
     assert _search(spark, titles.limit(0), "starship") == []
+
+
+def test_a_task_counts_neighbours_in_small_lots(spark, monkeypatch):
+    import pandas as pd
+
+    class Texts:
+        """Stands for a table and keeps the function that its tasks would run."""
+
+        def select(self, *_):
+            return self
+
+        groupBy = agg = select
+
+        def mapInPandas(self, count, _):
+            self.count = count
+            return self
+
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(20)]
+    batch = pd.DataFrame({"tokens": [rng.choices(words, k=15) for _ in range(200)]})  # made-up texts
+    totals = []
+    for held in (10**9, 500):
+        monkeypatch.setattr(semantics, "PAIRS_HELD", held)
+        semantics.cooccurrence(texts := Texts(), {w: i for i, w in enumerate(words)}, 8)
+        lots = list(texts.count([batch]))
+        # One text has fewer than 2 * 8 * 15 pairs.
+        assert max(lot["n"].sum() for lot in lots) <= held + 2 * 8 * 15
+        totals.append(pd.concat(lots).groupby(["a", "b"])["n"].sum())
+    assert totals[0].equals(totals[1])

@@ -15,6 +15,8 @@ from toonlake.session import checkpointed
 
 # Directions beyond the wanted ones, and rounds of multiplication, that make the random subspace settle.
 SPARE_DIMS, ROUNDS = 16, 6
+# Pairs of neighbouring terms that a task holds before it counts them.
+PAIRS_HELD = 1 << 22
 
 
 class TermSpace(NamedTuple):
@@ -43,17 +45,24 @@ def cooccurrence(texts: DataFrame, numbers: dict[str, int], window: int) -> Data
     """How often two terms stand within ``window`` words of each other: ``a``, ``b``, ``n``, in both orders."""
     size = len(numbers)
 
+    def counted(keys: list[np.ndarray]) -> pd.DataFrame:
+        pairs, n = np.unique(np.concatenate(keys), return_counts=True)
+        return pd.DataFrame({"a": pairs // size, "b": pairs % size, "n": n})
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys = [np.zeros(0, np.int64)]
+            keys, held = [np.zeros(0, np.int64)], 0
             for words in batch["tokens"]:
                 at = np.fromiter((numbers.get(w, -1) for w in words), np.int64, len(words))
                 for gap in range(1, min(window, len(at) - 1) + 1):
                     a, b = at[:-gap], at[gap:]
                     near = (a >= 0) & (b >= 0) & (a != b)
                     keys += [a[near] * size + b[near], b[near] * size + a[near]]
-            pairs, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pd.DataFrame({"a": pairs // size, "b": pairs % size, "n": n})
+                    held += 2 * len(keys[-1])
+                if held > PAIRS_HELD:
+                    yield counted(keys)
+                    keys, held = [np.zeros(0, np.int64)], 0
+            yield counted(keys)
 
     return texts.select("tokens").mapInPandas(count, "a int, b int, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
 
