@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from toonlake.functions.keys import attach_dense_rank, dense_rank_keys
 from toonlake.operators import cleaning, explore, marts, measures, nested, quality
 from toonlake.operators.star import user_segment
+from toonlake.plans.warehouse import Warehouse
 
 
 def test_distributed_dense_rank_equals_window_rank(spark):
@@ -206,3 +207,13 @@ def test_text_lists_end_with_their_bracket_and_decode_every_escape(spark):
     }
     rows = spark.createDataFrame([(c,) for c in cells], "cell string").select("cell", nested.parse_entity_list(F.col("cell"))["name"].alias("names"))
     assert {r.cell: r.names for r in rows.collect()} == cells
+
+
+def test_ratings_of_a_user_lie_together_in_the_warehouse(spark):
+    rows = [(user, title, 5, "completed", 1, None) for title in range(40) for user in range(30)]
+    ratings = spark.createDataFrame(rows, "user_id long, anime_id long, rating int, watch_status string, episodes_watched int, updated_at timestamp")
+    kept = Warehouse(None, ratings.repartition(4)).stg_ratings
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, cleaning.clean_ratings(ratings).collect()))
+    parts = kept.select("user_key_hash").rdd.glom().collect()
+    runs = [row.user_key_hash for part in parts for i, row in enumerate(part) if i == 0 or part[i - 1] != row]
+    assert len(runs) == len(set(runs)) == 30

@@ -62,6 +62,16 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
+def kept_by_user(clean: DataFrame) -> DataFrame:
+    """Cleaned ratings with those of a user one after another.
+
+    The user's long hash, worked out only then, repeats from row to row, so that files and later shuffles hold
+    little more than one copy of it.
+    """
+    moved = clean.drop("user_key_hash").repartition("raw_user_id").sortWithinPartitions("raw_user_id", "anime_id")
+    return moved.withColumn("user_key_hash", user_hash(F.col("raw_user_id"))).select(*clean.columns)
+
+
 def clean_ratings_with_time(ratings: DataFrame) -> DataFrame:
     """As :func:`clean_ratings` but keeping ``updated_at``, for time-based splits."""
     latest = dedupe_latest(filter_valid_ratings(_with_defaults(ratings)))

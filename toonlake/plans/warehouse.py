@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toonlake.operators import marts, star
-from toonlake.operators.cleaning import clean_ratings
+from toonlake.operators.cleaning import clean_ratings, kept_by_user
 from toonlake.operators.nested import project_metadata
 from toonlake.operators.quality import quality_report
 from toonlake.session import stored
@@ -53,7 +53,7 @@ class Warehouse:
 
     @cached_property
     def stg_ratings(self) -> DataFrame:
-        return clean_ratings(self.ratings)
+        return kept_by_user(clean_ratings(self.ratings))
 
     @cached_property
     def dim_anime(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Warehouse:
     @cached_property
     def known_ratings(self) -> DataFrame:
         """The rows of the ratings fact without its keys, for jobs that only count them."""
-        return self.stg_ratings.join(self.titles.select(F.col("mal_id").alias("anime_id")), "anime_id", "left_semi")
+        return clean_ratings(self.ratings).join(self.titles.select(F.col("mal_id").alias("anime_id")), "anime_id", "left_semi")
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
