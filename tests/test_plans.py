@@ -43,3 +43,8 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(cat.releases_per_year(spark, sf001))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and all("synopsis" not in line and "genres" not in line for line in scan)
+
+
+@pytest.mark.parametrize("job", [cat.check_not_null, cat.check_relationships])
+def test_checks_read_tables_that_were_computed_once(spark, sf0001, job):
+    assert "Window" not in _plan(job(spark, sf0001))

@@ -193,8 +193,15 @@ def releases_per_year(spark, folder):
     return measures.releases_per_year(titles.select(F.col("year").alias("season_year"), "status"))
 
 
+def _checked(spark, folder) -> Warehouse:
+    """The warehouse with the tables that several checks read, or that others are built from, computed only once."""
+    w = warehouse(spark, folder)
+    store_tables(w, names=CHECKED_TABLES)
+    return w
+
+
 def check_not_null(spark, folder):
-    return quality.check_not_null(warehouse(spark, folder).table)
+    return quality.check_not_null(_checked(spark, folder).table)
 
 
 def check_unique(spark, folder):
@@ -202,7 +209,7 @@ def check_unique(spark, folder):
 
 
 def check_relationships(spark, folder):
-    return quality.check_relationships(warehouse(spark, folder).table)
+    return quality.check_relationships(_checked(spark, folder).table)
 
 
 def check_titles_have_genre(spark, folder):
@@ -211,9 +218,7 @@ def check_titles_have_genre(spark, folder):
 
 
 def quality_report(spark, folder):
-    w = warehouse(spark, folder)
-    store_tables(w, names=CHECKED_TABLES)
-    return quality.quality_report(w.table)
+    return quality.quality_report(_checked(spark, folder).table)
 
 
 def check_table_grain(spark, folder):
