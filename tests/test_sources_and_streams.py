@@ -157,6 +157,14 @@ def test_a_small_merge_leaves_the_files_of_other_users_unwritten(spark, tmp_path
     assert {(r.raw_user_id, r.anime_id): r.score for r in again} == merged and len(again) == 601
 
 
+def test_merged_ratings_are_stored_without_the_hash_that_follows_from_the_user(spark, tmp_path):
+    ratings = spark.createDataFrame([(user, title, 5) for user in range(9) for title in range(3)], "user_id long, anime_id long, rating int")
+    clean = cleaning.clean_ratings(ratings)
+    merged = publish_merged_ratings(clean.filter("anime_id < 2"), clean.filter("anime_id > 0"), str(tmp_path / "fact"))
+    assert merged.columns == clean.columns and sorted(merged.collect()) == sorted(clean.collect())
+    assert "user_key_hash" not in KeyedTable(spark, str(tmp_path / "fact"), "raw_user_id").read().columns
+
+
 def test_stream_jobs_read_tables_of_many_files(spark, sf0001, tmp_path):
     for name in ("anime_ratings", "api_responses", "anime_titles"):
         read_table(spark, sf0001, name).repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
