@@ -209,7 +209,7 @@ def test_text_lists_end_with_their_bracket_and_decode_every_escape(spark):
     assert {r.cell: r.names for r in rows.collect()} == cells
 
 
-def test_ratings_of_a_user_lie_together_in_the_warehouse(spark):
+def test_ratings_of_a_user_lie_together_in_the_warehouse(spark, capsys):
     rows = [(user, title, 5, "completed", 1, None) for title in range(40) for user in range(30)]
     ratings = spark.createDataFrame(rows, "user_id long, anime_id long, rating int, watch_status string, episodes_watched int, updated_at timestamp")
     kept = Warehouse(None, ratings.repartition(4)).stg_ratings
@@ -217,3 +217,5 @@ def test_ratings_of_a_user_lie_together_in_the_warehouse(spark):
     parts = kept.select("user_key_hash").rdd.glom().collect()
     runs = [row.user_key_hash for part in parts for i, row in enumerate(part) if i == 0 or part[i - 1] != row]
     assert len(runs) == len(set(runs)) == 30
+    Warehouse(None, ratings).stg_ratings.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1

@@ -62,14 +62,13 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
     )
 
 
-def kept_by_user(clean: DataFrame) -> DataFrame:
-    """Cleaned ratings with those of a user one after another.
+def clean_ratings_by_user(ratings: DataFrame) -> DataFrame:
+    """As :func:`clean_ratings`, with the ratings of a user one after another.
 
-    The user's long hash, worked out only then, repeats from row to row, so that files and later shuffles hold
-    little more than one copy of it.
+    The user's long hash repeats from row to row, so that files and later shuffles hold little more than one copy
+    of it. Ratings are dealt out by user at first, and the latest of each title is chosen where they then are.
     """
-    moved = clean.drop("user_key_hash").repartition("raw_user_id").sortWithinPartitions("raw_user_id", "anime_id")
-    return moved.withColumn("user_key_hash", user_hash(F.col("raw_user_id"))).select(*clean.columns)
+    return clean_ratings(ratings.repartition("user_id"))
 
 
 def clean_ratings_with_time(ratings: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toonlake.operators import marts, star
-from toonlake.operators.cleaning import clean_ratings, kept_by_user
+from toonlake.operators.cleaning import clean_ratings, clean_ratings_by_user
 from toonlake.operators.nested import project_metadata
 from toonlake.operators.quality import quality_report
 from toonlake.session import stored
@@ -53,7 +53,7 @@ class Warehouse:
 
     @cached_property
     def stg_ratings(self) -> DataFrame:
-        return kept_by_user(clean_ratings(self.ratings))
+        return clean_ratings_by_user(self.ratings)
 
     @cached_property
     def dim_anime(self) -> DataFrame:
